@@ -71,3 +71,33 @@ def write_quarantine(df: DataFrame, path: str, reason: object = None) -> None:
 
 def read_table_at(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def merge_by_key(
+    updates: DataFrame, target: str, keys: Sequence[str], buckets: int = 64
+) -> None:
+    """Upsert ``updates`` into the table at ``target`` by ``keys``.
+
+    Matched rows take the new values, new keys are inserted, and keys absent
+    from ``updates`` stay.  The table is partitioned by a hash bucket of the
+    key, and only the buckets the update touches are read and rewritten:
+    their merged rows are first materialised in the reliable checkpoint
+    folder, then written back with dynamic partition overwrite.  Merging the
+    same update again leaves the table as it was.
+    """
+    from tallyframe.session import checkpoint_dir
+
+    spark = updates.sparkSession
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    incoming = updates.withColumn("key_bucket", bucket)
+    if not path_exists(spark, target):
+        write_partitions(incoming, target, ["key_bucket"])
+        return
+    checkpoint_dir(spark)
+    current = spark.read.parquet(target)
+    touched = incoming.select("key_bucket").distinct()
+    kept = current.join(touched, "key_bucket", "left_semi").join(
+        incoming.select(*keys), list(keys), "left_anti"
+    )
+    merged = kept.unionByName(incoming.select(*current.columns)).checkpoint(eager=True)
+    write_partitions(merged, target, ["key_bucket"])
