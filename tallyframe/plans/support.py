@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import day_of, minutes_between, period_start
 from tallyframe.functions.text import drop_suffix, normalised_code, starts_with, strip_domains, whole_number
 from tallyframe.operators.attribution import allocate_proportionally, credit_events, weighted_score
-from tallyframe.operators.calendar import densify_periods
+from tallyframe.operators.calendar import densify_periods, period_spine
 from tallyframe.operators.text import classify_by_rules
 from tallyframe.operators.worktime import code_lookup, deduct_capped, remove_overlap, split_at_midnight, union_minutes
 from tallyframe.plans import rules
@@ -863,3 +863,65 @@ WHERE upper(state) IN ('RESOLVED', 'REJECTED')
 def tasks_unknown_resolver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return tasks_unknown_resolver(read_table(spark, data_dir, "support_tasks"), read_table(spark, data_dir, "gusers"))
+
+
+def agent_weekly_activity_grid(
+    agents: DataFrame,
+    admins: DataFrame,
+    ticket_messages: DataFrame,
+    task_logs: DataFrame,
+    start_date: date | str,
+    end_date: date | str,
+) -> DataFrame:
+    """Every agent by every Monday-based week touching the range, with activity counts.
+
+    ``messages_sent`` counts distinct messages written under the admin
+    account whose email equals the agent's; ``task_logs`` counts log rows
+    (repeats kept) by the agent's email, ignoring case.  Both only count
+    activity dated within the range and are NULL for a week without any.
+    The grid is generated per agent with ``sequence`` (no cross join).
+    """
+    lo = F.lit(start_date).cast("date").cast("timestamp_ntz")
+    hi = F.date_add(F.lit(end_date).cast("date"), 1).cast("timestamp_ntz")
+    team = distinct_agents(agents).select("login", "email").dropDuplicates(["login"])
+    grid = period_spine(
+        team.select("login"), F.lit(start_date).cast("date"), F.lit(end_date).cast("date"), "week", "week_"
+    )
+    sent = (
+        ticket_messages.filter((F.col("message_created_at") >= lo) & (F.col("message_created_at") < hi))
+        .join(admins.select(F.col("admin_id").alias("__admin"), F.col("email")), whole_number("author_id") == F.col("__admin"))
+        .join(team, "email")
+        .groupBy("login", period_start("message_created_at", "week").alias("week_"))
+        .agg(F.count_distinct("message_id").alias("messages_sent"))
+    )
+    logged = (
+        task_logs.filter((F.col("created") >= lo) & (F.col("created") < hi))
+        .select(F.lower("author_email").alias("__email"), "created")
+        .join(team.select("login", F.lower("email").alias("__email")), "__email")
+        .groupBy("login", period_start("created", "week").alias("week_"))
+        .agg(F.count(F.lit(1)).alias("task_logs"))
+    )
+    return (
+        grid.join(sent, ["login", "week_"], "left")
+        .join(logged, ["login", "week_"], "left")
+        .select("login", "week_", "messages_sent", "task_logs")
+    )
+
+
+def agent_weekly_activity_grid_job(
+    spark: SparkSession, data_dir: str, start_date: date | str | None = None, end_date: date | str | None = None
+) -> DataFrame:
+    """The weekly grid over the given range, by default the span of the task logs."""
+    prepare(spark)
+    logs = read_table(spark, data_dir, "task_logs")
+    if start_date is None or end_date is None:
+        row = logs.agg(F.min(day_of("created")), F.max(day_of("created"))).first()
+        start_date, end_date = start_date or row[0], end_date or row[1]
+    return agent_weekly_activity_grid(
+        read_table(spark, data_dir, "agents"),
+        read_table(spark, data_dir, "admins"),
+        read_table(spark, data_dir, "ticket_messages"),
+        logs,
+        start_date,
+        end_date,
+    )

@@ -6,59 +6,100 @@ never depend on inference and a changed file layout is caught on entry.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+BIGINT, INT, STRING, BOOLEAN = LongType(), IntegerType(), StringType(), BooleanType()
+DATE, TS = DateType(), TimestampNTZType()
+
+
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    """A ``StructType`` of nullable columns from ``(name, type)`` pairs."""
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
 
-PRINT_ORDERS = StructType.fromDDL(
-    "order_id bigint, merchant_id bigint, total_cost decimal(18,2), order_dt timestamp_ntz, "
-    "fulfilled_dt timestamp_ntz, merchant_registered_dt timestamp_ntz, "
-    "sales_channel_type_id int, shipment_carrier string"
+PRINT_ORDERS = _schema(
+    ("order_id", BIGINT),
+    ("merchant_id", BIGINT),
+    ("total_cost", DecimalType(18, 2)),
+    ("order_dt", TS),
+    ("fulfilled_dt", TS),
+    ("merchant_registered_dt", TS),
+    ("sales_channel_type_id", INT),
+    ("shipment_carrier", STRING),
 )
-PRINT_ITEMS = StructType.fromDDL(
-    "order_id bigint, print_provider_id bigint, quantity int, reprint_flag boolean"
+PRINT_ITEMS = _schema(
+    ("order_id", BIGINT), ("print_provider_id", BIGINT), ("quantity", INT), ("reprint_flag", BOOLEAN)
 )
-AGENTS = StructType.fromDDL("login string, email string, end_date date")
-AGENT_SHIFTS = StructType.fromDDL("date date, agent_email string, shift_type string")
-CALENDAR_EVENTS = StructType.fromDDL(
-    "email string, summary string, start_at timestamp_ntz, end_at timestamp_ntz, "
-    "user_confirmation string, event_status string"
+AGENTS = _schema(("login", STRING), ("email", STRING), ("end_date", DATE))
+AGENT_SHIFTS = _schema(("date", DATE), ("agent_email", STRING), ("shift_type", STRING))
+CALENDAR_EVENTS = _schema(
+    ("email", STRING),
+    ("summary", STRING),
+    ("start_at", TS),
+    ("end_at", TS),
+    ("user_confirmation", STRING),
+    ("event_status", STRING),
 )
-GUSERS = StructType.fromDDL("id bigint, email string")
-SUPPORT_TASKS = StructType.fromDDL(
-    "id bigint, type string, state string, resolver_id bigint, resolved_at timestamp_ntz"
+GUSERS = _schema(("id", BIGINT), ("email", STRING))
+SUPPORT_TASKS = _schema(
+    ("id", BIGINT), ("type", STRING), ("state", STRING), ("resolver_id", BIGINT), ("resolved_at", TS)
 )
-TASK_LOGS = StructType.fromDDL(
-    "task_id bigint, author_email string, created timestamp_ntz, action string, extra_info string"
+TASK_LOGS = _schema(
+    ("task_id", BIGINT), ("author_email", STRING), ("created", TS), ("action", STRING), ("extra_info", STRING)
 )
-ADMINS = StructType.fromDDL("admin_id bigint, email string")
-TICKETS = StructType.fromDDL("ticket_id bigint, source_delivered_as string")
-TICKET_MESSAGES = StructType.fromDDL(
-    "message_id bigint, ticket_id bigint, author_id string, type string, "
-    "message_body string, message_created_at timestamp_ntz"
+ADMINS = _schema(("admin_id", BIGINT), ("email", STRING))
+TICKETS = _schema(("ticket_id", BIGINT), ("source_delivered_as", STRING))
+TICKET_MESSAGES = _schema(
+    ("message_id", BIGINT),
+    ("ticket_id", BIGINT),
+    ("author_id", STRING),
+    ("type", STRING),
+    ("message_body", STRING),
+    ("message_created_at", TS),
 )
-FLAG_EVENTS = StructType.fromDDL(
-    "user_id bigint, event_at timestamp_ntz, feature_flag_type string, feature_flag_value string"
+FLAG_EVENTS = _schema(
+    ("user_id", BIGINT), ("event_at", TS), ("feature_flag_type", STRING), ("feature_flag_value", STRING)
 )
 
-# Brokerage inputs: stock orders, instruments, users, price alerts, filled orders
-# and daily portfolio snapshots (money in cents where noted).
-TRADE_ORDERS = StructType.fromDDL(
-    "id bigint, instrument_id bigint, filled_at timestamp_ntz, side string, order_value decimal(18,2)"
+# Brokerage inputs: stock orders, instruments, users, price alerts (price in
+# cents), filled orders (price in cents) and daily portfolio snapshots (value
+# in cents); and device-permission events of experiment users.
+TRADE_ORDERS = _schema(
+    ("id", BIGINT), ("instrument_id", BIGINT), ("filled_at", TS), ("side", STRING), ("order_value", DecimalType(18, 2))
 )
-INSTRUMENTS = StructType.fromDDL("id bigint, symbol string, company_name string")
-USERS = StructType.fromDDL("id bigint")
-PRICE_ALERTS = StructType.fromDDL(
-    "user_id bigint, instrument_id bigint, price bigint, type string, status string"
+INSTRUMENTS = _schema(("id", BIGINT), ("symbol", STRING), ("company_name", STRING))
+USERS = _schema(("id", BIGINT))
+PRICE_ALERTS = _schema(
+    ("user_id", BIGINT), ("instrument_id", BIGINT), ("price", BIGINT), ("type", STRING), ("status", STRING)
 )
-AL_ORDERS = StructType.fromDDL(
-    "user_id bigint, symbol string, side string, status string, "
-    "filled_qty decimal(18,6), filled_avg_price decimal(14,2)"
+AL_ORDERS = _schema(
+    ("user_id", BIGINT),
+    ("symbol", STRING),
+    ("side", STRING),
+    ("status", STRING),
+    ("filled_qty", DecimalType(18, 6)),
+    ("filled_avg_price", DecimalType(14, 2)),
 )
-TOTAL_INVESTED = StructType.fromDDL(
-    "user_id bigint, date date, portfolio_value decimal(18,2), symbols_count int"
+TOTAL_INVESTED = _schema(
+    ("user_id", BIGINT), ("date", DATE), ("portfolio_value", DecimalType(18, 2)), ("symbols_count", INT)
 )
-USER_PERMISSIONS_GRANTED = StructType.fromDDL(
-    "user_id bigint, event_at timestamp_ntz, ad_tracking_enabled string, "
-    "contacts_permissions string, notifications_permissions string"
+USER_PERMISSIONS_GRANTED = _schema(
+    ("user_id", BIGINT),
+    ("event_at", TS),
+    ("ad_tracking_enabled", STRING),
+    ("contacts_permissions", STRING),
+    ("notifications_permissions", STRING),
 )
 
 RAW_TABLES: dict[str, StructType] = {
