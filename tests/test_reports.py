@@ -210,3 +210,56 @@ def test_ticket_status_and_reply_checks(spark):
     admins = spark.createDataFrame([(5001, "agent.one@corp.test")], ADMINS)
     credit = support.ticket_credits(tickets_df, msgs, admins).collect()
     assert [(r.ticket_id, r.login, r.productivity) for r in credit] == [(1, "agent.one", 1.0)]
+
+
+def test_top_instruments_ties_null_first_and_inclusive_end(spark):
+    from tallyframe.plans import brokerage
+    from tallyframe.sources.schemas import INSTRUMENTS, TRADE_ORDERS
+
+    inst = spark.createDataFrame([(i, f"S{i}", f"Co {i}") for i in range(1, 6)], INSTRUMENTS)
+    day = T(2024, 1, 10, 12)
+    orders = spark.createDataFrame([
+        (1, 1, day, "buy", None), (2, 2, day, "buy", Decimal("9")), (3, 3, day, "buy", Decimal("9")),
+        (4, 4, day, "buy", Decimal("5")), (5, 5, T(2024, 2, 1), "buy", Decimal("1")),
+        (6, 5, T(2024, 2, 1, 0, 0, 1), "buy", Decimal("1")), (7, 4, day, "sell", Decimal("100")),
+    ], TRADE_ORDERS)
+    out = brokerage.top_instruments(orders, inst, "month", "2024-01-01", "2024-01-31", "BUY", n=2).collect()
+    jan = sorted((r.symbol, r.rank_) for r in out if r.date_ == date(2024, 1, 1))
+    assert jan == [("S1", 1), ("S2", 2), ("S3", 2)]
+    feb = [(r.symbol, r.orders_count) for r in out if r.date_ == date(2024, 2, 1)]
+    assert feb == [("S5", 1)]
+    fixed = brokerage.top_instruments(orders, inst, "month", "2024-01-01", "2024-01-31", "buy", n=2, corrected=True)
+    assert fixed.filter(F.col("date_") == date(2024, 2, 1)).count() == 0
+
+
+def test_alert_trade_profile_nulls_an_empty_side(spark):
+    from tallyframe.plans import brokerage
+    from tallyframe.sources.schemas import AL_ORDERS, INSTRUMENTS, PRICE_ALERTS, USERS
+
+    inst = spark.createDataFrame([(1, "S1", "Co")], INSTRUMENTS)
+    users = spark.createDataFrame([(7,), (8,)], USERS)
+    alerts = spark.createDataFrame([(7, 1, 150, "above", "active"), (7, 1, 99, "below", None), (9, 1, 1, "above", None)],
+                                   PRICE_ALERTS)
+    trades = spark.createDataFrame([
+        (7, "S1", "buy", "filled", Decimal("1.5"), Decimal("1001")),
+        (7, "S1", "sell", "canceled", Decimal("1"), Decimal("1")),
+        (7, "S2", "buy", "filled", Decimal("1"), Decimal("1")),
+    ], AL_ORDERS)
+    out = brokerage.alert_trade_profile(alerts, users, inst, trades).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.user_id, r.alerts_count, r.total_buy_usd, r.total_sell_usd) == (7, 2, Decimal("15.02"), Decimal("0.00"))
+    assert [tuple(a) for a in r.price_alerts] == [("S1", Decimal("0.99"), "below", None), ("S1", Decimal("1.50"), "above", "active")]
+    assert r.buy_trades_count == 1 and r.sell_trades_count is None and r.sell_trades is None
+
+
+def test_portfolio_distribution_bands_and_shares(spark):
+    from tallyframe.plans import brokerage
+    from tallyframe.sources.schemas import TOTAL_INVESTED
+
+    day = date(2024, 1, 30)
+    rows = [(i, day, Decimal(v), 1) for i, v in enumerate(["0", "5000", "5000.5", "5001", "-1"])]
+    rows += [(10, day, Decimal("10"), 0), (11, date(2024, 1, 29), Decimal("10"), 3)]
+    out = brokerage.portfolio_distribution(spark.createDataFrame(rows, TOTAL_INVESTED), date(2024, 1, 31)).collect()
+    assert [(r.portfolio_bin, r.users_count, round(r.perc_of_all, 6)) for r in out] == [
+        ("0-50", 2, round(2 / 3, 6)), ("50-100", 1, round(1 / 3, 6))]
