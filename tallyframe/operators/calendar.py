@@ -92,3 +92,39 @@ def densify_periods(
     entities = df.select(*keys).distinct()
     grid = period_spine(entities, F.lit(start).cast("date"), F.lit(end).cast("date"), period, period_col)
     return grid.join(df, [*keys, period_col], "left")
+
+
+def previous_in_time(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: str,
+    bucket: str = "hour",
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add the previous row's ``ts`` and ``tiebreak`` within ``keys``, ordered by both.
+
+    Equivalent to ``lag`` over ``Window.partitionBy(keys).orderBy(ts,
+    tiebreak)``, but the row window only spans one key and one time
+    ``bucket`` (an hour by default), so a key holding a large share of all
+    rows is spread over many tasks.  The first row of each bucket takes the
+    last row of the key's previous non-empty bucket, found on a summary with
+    one row per key and bucket.
+    """
+    b = "__bucket"
+    rows = df.withColumn(b, F.date_trunc(bucket, F.col(ts)))
+    point = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k"))
+    in_bucket = Window.partitionBy(*keys, b).orderBy(ts, tiebreak)
+    rows = rows.withColumn("__prev", F.lag(point).over(in_bucket))
+    last = rows.groupBy(*keys, b).agg(F.max(point).alias("__last"))
+    carried = last.select(
+        *keys, b, F.lag("__last").over(Window.partitionBy(*keys).orderBy(b)).alias("__carry")
+    )
+    firsts = rows.filter(F.col("__prev").isNull()).drop("__prev").join(carried, [*keys, b], "left")
+    rest = rows.filter(F.col("__prev").isNotNull()).withColumnRenamed("__prev", "__carry")
+    out = rest.unionByName(firsts)
+    return out.select(
+        *[c for c in df.columns],
+        F.col("__carry.t").alias(f"{prefix}{ts}"),
+        F.col("__carry.k").alias(f"{prefix}{tiebreak}"),
+    )

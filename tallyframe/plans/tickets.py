@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import day_of, minutes_between, seconds_between
 from tallyframe.functions.text import split_field, starts_with
+from tallyframe.operators.calendar import previous_in_time
 from tallyframe.operators.text import explode_matches
 from tallyframe.plans import rules
 from tallyframe.plans.support import is_agent_reply
@@ -119,16 +120,19 @@ def ticket_first_response_minutes_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def ticket_message_gaps(ticket_messages: DataFrame) -> DataFrame:
-    """For each distinct message, the previous message of its ticket and the gap in seconds."""
+    """For each distinct message, the previous message of its ticket and the gap in seconds.
+
+    The previous message is found within the ticket's hour first and across
+    hours from a per-hour summary, so one very busy ticket does not sort all
+    of its messages in a single task.
+    """
     msgs = distinct_messages(ticket_messages).select("message_id", "ticket_id", "message_created_at")
-    w = Window.partitionBy("ticket_id").orderBy("message_created_at", "message_id")
-    prev_id = F.lag("message_id").over(w)
-    prev_at = F.lag("message_created_at").over(w)
-    return msgs.select(
+    prev = previous_in_time(msgs, ["ticket_id"], "message_created_at", "message_id")
+    return prev.select(
         "message_id",
         "ticket_id",
-        prev_id.alias("prev_message_id"),
-        seconds_between(prev_at, F.col("message_created_at")).alias("gap_seconds"),
+        "prev_message_id",
+        seconds_between("prev_message_created_at", "message_created_at").alias("gap_seconds"),
     )
 
 

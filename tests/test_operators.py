@@ -163,3 +163,17 @@ def test_credit_events_suppresses_fallback_already_credited(spark):
     fallback = spark.createDataFrame([("x", 1), ("y", 1), (None, 1)], "login string, task_id int")
     out = credit_events([primary], fallback, ["login", "task_id"]).collect()
     assert sorted((r.login or "", r.task_id) for r in out) == [("", 1), ("x", 1), ("y", 1)]
+
+
+def test_previous_in_time_equals_a_plain_lag_on_a_hot_key(spark):
+    from tallyframe.operators.calendar import previous_in_time
+
+    rnd = random.Random(3)
+    base = datetime(2024, 1, 1)
+    rows = [(0 if i % 3 else rnd.randint(1, 5), base + timedelta(minutes=rnd.randint(0, 600)), i) for i in range(400)]
+    rows.append((0, rows[1][1], 1000))  # same instant as another row of the hot key
+    df = spark.createDataFrame(rows, "k int, ts timestamp_ntz, id int")
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = df.select("id", F.lag("id").over(w).alias("p"), F.lag("ts").over(w).alias("pt"))
+    got = previous_in_time(df, ["k"], "ts", "id").select("id", F.col("prev_id").alias("p"), F.col("prev_ts").alias("pt"))
+    assert sorted(map(tuple, want.collect())) == sorted(map(tuple, got.collect()))
