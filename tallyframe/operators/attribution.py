@@ -10,22 +10,31 @@ from pyspark.sql import functions as F
 
 
 def credit_events(
-    primary: Sequence[DataFrame],
-    fallback: DataFrame,
+    primary: DataFrame,
+    secondary: DataFrame,
     suppress_on: Sequence[str],
+    suppressible: Column | None = None,
 ) -> DataFrame:
-    """Union credit sources, dropping fallback credits already earned in ``primary[0]``.
+    """Union credit sources, dropping secondary credits already earned in ``primary``.
 
-    A fallback row is kept only when no row of the first primary source shares
-    its ``suppress_on`` columns.  The suppression is a ``left_anti`` join on
-    non-NULL keys, which Spark can broadcast or shuffle as sizes dictate.
+    A secondary row (only those where ``suppressible`` holds, all by default)
+    is dropped when a primary row shares its ``suppress_on`` columns; rows
+    with a NULL key never match.  The check is one window over the union
+    partitioned by those columns, so neither source is computed twice and
+    no anti-join side is materialised.
     """
-    earned = primary[0].select(*suppress_on).dropna().distinct()
-    kept = fallback.join(earned, list(suppress_on), "left_anti")
-    out = primary[0]
-    for extra in primary[1:]:
-        out = out.unionByName(extra)
-    return out.unionByName(kept)
+    tag, may_drop = "__primary", "__suppressible"
+    first = primary.withColumn(tag, F.lit(True)).withColumn(may_drop, F.lit(False))
+    flag = F.lit(True) if suppressible is None else F.coalesce(suppressible, F.lit(False))
+    second = secondary.withColumn(tag, F.lit(False)).withColumn(may_drop, flag)
+    rows = first.unionByName(second)
+    keyed = F.lit(True)
+    for k in suppress_on:
+        keyed = keyed & F.col(k).isNotNull()
+    earned = F.max(F.when(F.col(tag) & keyed, F.lit(True))).over(Window.partitionBy(*suppress_on))
+    rows = rows.withColumn("__earned", earned)
+    keep = ~F.col(may_drop) | ~keyed | F.col("__earned").isNull()
+    return rows.filter(keep).drop(tag, may_drop, "__earned")
 
 
 def allocate_proportionally(

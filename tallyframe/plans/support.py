@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import day_of, minutes_between, period_start
 from tallyframe.functions.text import drop_suffix, normalised_code, starts_with, strip_domains, whole_number
-from tallyframe.operators.attribution import allocate_proportionally, credit_events, weighted_score
+from tallyframe.operators.attribution import credit_events, weighted_score
 from tallyframe.operators.calendar import densify_periods, period_spine
 from tallyframe.operators.text import classify_by_rules
 from tallyframe.operators.worktime import code_lookup, deduct_capped, remove_overlap, split_at_midnight, union_minutes
@@ -425,31 +425,53 @@ def task_credits(
             day_of("resolved_at").alias("date_"),
             F.col("id").alias("task_id"),
             "type",
-            F.lit(1).alias("productivity"),
         )
     )
-    logs = task_logs.join(
-        support_tasks.select(F.col("id").alias("task_id"), "type"), "task_id"
-    ).select(
+    logs = task_logs.join(support_tasks.select(F.col("id").alias("task_id"), "type"), "task_id")
+    review = (F.col("type") == "uar") & (
+        F.col("action").isin("create", "resolve", "reject")
+        | ((F.col("action") == "assign") & F.col("extra_info").ilike("bo-compliance%"))
+    )
+    awaiting = (F.col("author_email") != "system") & F.col("extra_info").ilike("%awaiting%")
+    # One pass over the logs: each log yields zero, one or two candidate credits.
+    candidates = logs.select(
         strip_domains("author_email", domains).alias("login"),
         day_of("created").alias("date_"),
         "task_id",
-        "type",
-        "author_email",
-        "action",
-        "extra_info",
-    )
-    review = logs.filter(
-        (F.col("type") == "uar")
-        & (
-            F.col("action").isin("create", "resolve", "reject")
-            | ((F.col("action") == "assign") & F.col("extra_info").ilike("bo-compliance%"))
-        )
-    ).select("login", "date_", "task_id", F.lit("uar").alias("type"), F.lit(1).alias("productivity"))
-    awaiting = logs.filter(
-        (F.col("author_email") != "system") & F.col("extra_info").ilike("%awaiting%")
-    ).select("login", "date_", "task_id", "type", F.lit(1).alias("productivity"))
-    return credit_events([resolved, review], awaiting, ["login", "task_id"])
+        F.explode(
+            F.array(
+                F.when(review, F.struct(F.lit("uar").alias("type"), F.lit(False).alias("awaiting"))),
+                F.when(awaiting, F.struct(F.col("type").alias("type"), F.lit(True).alias("awaiting"))),
+            )
+        ).alias("c"),
+    ).filter(F.col("c").isNotNull())
+    logged = candidates.select("login", "date_", "task_id", F.col("c.type").alias("type"), F.col("c.awaiting").alias("__awaiting"))
+    credits = credit_events(
+        resolved.withColumn("__awaiting", F.lit(False)), logged, ["login", "task_id"], F.col("__awaiting")
+    )
+    return credits.select("login", "date_", "task_id", "type", F.lit(1).alias("productivity"))
+
+
+TASK_CREDITS_SQL = """
+WITH r AS (
+  SELECT replace(replace(g.email, '@corp.test', ''), '@desk.test', '') AS login,
+         CAST(t.resolved_at AS DATE) AS date_, t.id AS task_id, t.type
+  FROM support_tasks t JOIN gusers g ON t.resolver_id = g.id
+  WHERE t.type <> 'uar' AND t.state IN ('RESOLVED', 'REJECTED')),
+l AS (
+  SELECT replace(replace(l.author_email, '@corp.test', ''), '@desk.test', '') AS login,
+         CAST(l.created AS DATE) AS date_, l.task_id, t.type, l.author_email, l.action, l.extra_info
+  FROM task_logs l JOIN support_tasks t ON l.task_id = t.id)
+SELECT login, date_, task_id, type, 1 AS productivity FROM r
+UNION ALL
+SELECT login, date_, task_id, 'uar', 1 FROM l
+WHERE type = 'uar' AND (action IN ('create', 'resolve', 'reject')
+                        OR (action = 'assign' AND extra_info ILIKE 'bo-compliance%'))
+UNION ALL
+SELECT login, date_, task_id, type, 1 FROM l
+WHERE author_email <> 'system' AND extra_info ILIKE '%awaiting%'
+  AND NOT EXISTS (SELECT 1 FROM r WHERE r.login = l.login AND r.task_id = l.task_id)
+"""
 
 
 def task_credits_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,24 +492,25 @@ def is_agent_reply(author_id: Column, body: Column, msg_type: Column) -> Column:
     )
 
 
-def ticket_weights(tickets: DataFrame, ticket_messages: DataFrame) -> DataFrame:
-    """Weight of each ticket: 1 unless automated without any customer message, then 0.1.
+def ticket_weight(source: Column, has_customer: Column) -> Column:
+    """Weight of a ticket: 1 unless automated without any customer message, then 0.1.
 
     A NULL source weighs 0.1.
     """
-    with_customer = (
-        ticket_messages.filter(starts_with(F.col("author_id"), rules.CUSTOMER_PREFIX))
-        .select("ticket_id")
-        .distinct()
-        .withColumn("__customer", F.lit(True))
-    )
-    src = F.col("source_delivered_as")
-    weight = (
-        F.when(src.isNotNull() & (src != "automated"), F.lit(1.0))
-        .when((src == "automated") & F.col("__customer").isNotNull(), F.lit(1.0))
+    return (
+        F.when(source.isNotNull() & (source != "automated"), F.lit(1.0))
+        .when((source == "automated") & F.coalesce(has_customer, F.lit(False)), F.lit(1.0))
         .otherwise(F.lit(0.1))
     )
-    return tickets.join(with_customer, "ticket_id", "left").select("ticket_id", weight.alias("weight"))
+
+
+def ticket_weights(tickets: DataFrame, ticket_messages: DataFrame) -> DataFrame:
+    """Weight of each ticket in ``tickets`` (see :func:`ticket_weight`)."""
+    customers = ticket_messages.groupBy("ticket_id").agg(
+        F.max(starts_with(F.col("author_id"), rules.CUSTOMER_PREFIX)).alias("__customer")
+    )
+    joined = tickets.join(customers, "ticket_id", "left")
+    return joined.select("ticket_id", ticket_weight(F.col("source_delivered_as"), F.col("__customer")).alias("weight"))
 
 
 def ticket_credits(
@@ -501,18 +524,31 @@ def ticket_credits(
     Shares are counted over all agent message rows of the ticket (repeats
     included, unknown authors too); only authors that are known admins get
     a row.  Messages of unknown tickets get a NULL weight.
+
+    One partially aggregated pass counts agent messages per ticket, day and
+    author and notes customer authors; a window over those small groups
+    gives each ticket's total and whether a customer wrote, so the messages
+    are read once.
     """
-    replies = ticket_messages.filter(
-        is_agent_reply(F.col("author_id"), F.col("message_body"), F.col("type"))
-    ).select("ticket_id", day_of("message_created_at").alias("date_"), "author_id")
-    weights = ticket_weights(tickets, ticket_messages)
-    weighted = replies.join(weights, "ticket_id", "left")
-    shares = allocate_proportionally(
-        weighted, ["ticket_id"], ["date_", "author_id"], "weight", out="productivity"
+    reply = is_agent_reply(F.col("author_id"), F.col("message_body"), F.col("type"))
+    groups = ticket_messages.groupBy("ticket_id", day_of("message_created_at").alias("date_"), "author_id").agg(
+        F.count(F.when(reply, F.lit(1))).alias("__n")
+    )
+    per_ticket = Window.partitionBy("ticket_id")
+    groups = groups.select(
+        "*",
+        F.max(starts_with(F.col("author_id"), rules.CUSTOMER_PREFIX)).over(per_ticket).alias("__customer"),
+        F.sum("__n").over(per_ticket).alias("__total"),
+    ).filter(F.col("__n") > 0)
+    known = tickets.select("ticket_id", "source_delivered_as", F.lit(True).alias("__known"))
+    weighted = groups.join(known, "ticket_id", "left").withColumn(
+        "__weight",
+        F.when(F.col("__known"), ticket_weight(F.col("source_delivered_as"), F.col("__customer"))),
     )
     team = admins.select(F.col("admin_id").alias("__admin"), drop_suffix("email", suffix_length).alias("login"))
-    credited = shares.join(team, whole_number("author_id") == F.col("__admin"))
-    return credited.select("date_", "ticket_id", "author_id", "login", F.col("productivity").cast("double"))
+    credited = weighted.join(team, whole_number("author_id") == F.col("__admin"))
+    share = F.col("__n") / F.col("__total") * F.col("__weight")
+    return credited.select("date_", "ticket_id", "author_id", "login", share.cast("double").alias("productivity"))
 
 
 TICKET_CREDITS_SQL = """

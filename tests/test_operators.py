@@ -161,7 +161,7 @@ def test_allocate_proportionally_shares_sum_to_the_weight(spark):
 def test_credit_events_suppresses_fallback_already_credited(spark):
     primary = spark.createDataFrame([("x", 1)], "login string, task_id int")
     fallback = spark.createDataFrame([("x", 1), ("y", 1), (None, 1)], "login string, task_id int")
-    out = credit_events([primary], fallback, ["login", "task_id"]).collect()
+    out = credit_events(primary, fallback, ["login", "task_id"]).collect()
     assert sorted((r.login or "", r.task_id) for r in out) == [("", 1), ("x", 1), ("y", 1)]
 
 
