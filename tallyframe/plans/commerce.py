@@ -87,18 +87,21 @@ def _items_per_order(items: DataFrame) -> DataFrame:
     )
 
 
-def merchant_sales(print_orders: DataFrame, print_items: DataFrame, more_than: int = 5) -> DataFrame:
+def merchant_sales(
+    print_orders: DataFrame, print_items: DataFrame, more_than: int = 5, *, corrected: bool = False
+) -> DataFrame:
     """Merchants with more than ``more_than`` orders that have items.
 
     Sales and quantity are summed over order-item rows, so an order's cost
-    counts once per item row.  Items are first reduced to one row per order
-    (their count and quantity), which gives the same sums without
-    materialising the order x item rows.
+    counts once per item row (``corrected=True`` counts it once per order).
+    Items are first reduced to one row per order (their count and
+    quantity), which gives the same sums without materialising the order x
+    item rows.
     """
     per_order = _items_per_order(print_items)
     joined = print_orders.select("order_id", "merchant_id", "total_cost").join(per_order, "order_id")
     out = joined.groupBy("merchant_id").agg(
-        F.sum(F.col("total_cost") * F.col("item_rows")).alias("total_sales"),
+        F.sum(F.col("total_cost") * (F.lit(1) if corrected else F.col("item_rows"))).alias("total_sales"),
         F.sum("quantity_sum").alias("products_count"),
         F.count("order_id").alias("total_orders"),
     )

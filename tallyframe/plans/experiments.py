@@ -207,13 +207,16 @@ def experiment_permissions_daily(
     user_permissions_granted: DataFrame,
     flag: str,
     as_of: date | str | None = None,
+    *,
+    seed_from_history: bool = False,
 ) -> DataFrame:
     """Per enrolled user, arm label and day since first exposure: three permissions as 0/1.
 
     The state on day one is that day's latest event, else 0 (earlier events
-    are ignored).  Later days take their own latest event, else the value
-    carried forward within the same user and arm.  Several events in a day
-    resolve to the latest one (ties: the greatest flags).
+    are ignored; with ``seed_from_history=True`` the latest event on or
+    before day one seeds it).  Later days take their own latest event, else
+    the value carried forward within the same user and arm.  Several events
+    in a day resolve to the latest one (ties: the greatest flags).
     """
     users = enrolment(flag_events, flag)
     days = date_spine(users, F.col("experiment_start"), _as_of(as_of))
@@ -224,6 +227,23 @@ def experiment_permissions_daily(
         .select("user_id", "date_", *[F.col(f"__p.{p}").alias(p) for p in PERMISSIONS])
     )
     joined = days.join(per_day, ["user_id", "date_"], "left")
+    if seed_from_history:
+        history = (
+            users.join(per_day.withColumnRenamed("date_", "__day"), "user_id")
+            .filter(F.col("__day") <= F.col("experiment_start"))
+            .groupBy("user_id", "experiment_group")
+            .agg(F.max(F.struct("__day", *PERMISSIONS)).alias("__seed"))
+        )
+        joined = joined.join(history, ["user_id", "experiment_group"], "left").select(
+            "date_",
+            "user_id",
+            "experiment_group",
+            "experiment_start",
+            *[
+                F.when(F.col("date_") == F.col("experiment_start"), F.col(f"__seed.{p}")).otherwise(F.col(p)).alias(p)
+                for p in PERMISSIONS
+            ],
+        )
     seeded = joined.select(
         "date_",
         "user_id",

@@ -25,7 +25,7 @@ from tallyframe.operators.calendar import densify_periods, period_spine
 from tallyframe.operators.text import classify_by_rules
 from tallyframe.operators.worktime import code_lookup, deduct_capped, remove_overlap, split_at_midnight, union_minutes
 from tallyframe.plans import rules
-from tallyframe.session import fresh_run_dir, prepare
+from tallyframe.session import checkpoint_dir, fresh_run_dir, prepare
 from tallyframe.sources.sinks import write_partitions
 from tallyframe.sources.tables import read_table
 
@@ -652,6 +652,8 @@ def productivity_report(
     start_date: date | str,
     end_date: date | str,
     meeting_cap: Decimal = rules.MEETING_CAP_HOURS,
+    *,
+    corrected: bool = False,
 ) -> DataFrame:
     """Per agent and period: score, hours worked net of meetings, score per hour.
 
@@ -661,6 +663,10 @@ def productivity_report(
     that remains gets every period of the range, NULL where empty.  Scores
     on days without a roster row do not count, as the rostered hours drive
     the report.
+
+    With ``corrected=True`` scores on unrostered days count too (the day's
+    rows are matched on date and login from either side) and a day's work
+    hours never go below 0.
     """
     lo, hi = F.lit(start_date).cast("date"), F.lit(end_date).cast("date")
     shifts = shift_hours.filter(F.col("date").between(lo, hi)).select(
@@ -678,8 +684,10 @@ def productivity_report(
     )
     scores = daily_scores.filter(F.col("date_").between(lo, hi)).select("date_", "login", "prod_score_day")
     team = distinct_agents(agents).select("login").distinct()
+    if corrected:
+        work = work.withColumn("work_hours", F.greatest(F.col("work_hours"), F.lit(0.0)))
     daily = (
-        work.join(scores, ["date_", "login"], "left")
+        work.join(scores, ["date_", "login"], "full" if corrected else "left")
         .join(team, "login", "left_semi")
         .select(
             "date_",
@@ -714,7 +722,16 @@ def productivity_report_job(
     period: str = "week",
     start_date: date | str | None = None,
     end_date: date | str | None = None,
+    *,
+    checkpoint_scores: bool = True,
 ) -> DataFrame:
+    """The period report from the raw tables (weekly over the roster's span by default).
+
+    The daily scores, the longest branch of the plan (task and ticket
+    credits), are checkpointed to the session's reliable checkpoint folder
+    first, so a lost executor late in the report recomputes from there
+    rather than from the raw logs.
+    """
     prepare(spark)
     shifts = read_table(spark, data_dir, "agent_shifts")
     agents = read_table(spark, data_dir, "agents")
@@ -722,10 +739,14 @@ def productivity_report_job(
     if start_date is None or end_date is None:
         lo, hi = data_date_range(shifts)
         start_date, end_date = start_date or lo, end_date or hi
+    scores = _daily_productivity_from(spark, data_dir)
+    if checkpoint_scores:
+        checkpoint_dir(spark)
+        scores = scores.checkpoint(eager=True)
     return productivity_report(
         agent_shift_hours(shifts, agents),
         agent_meeting_hours(calendar, agents),
-        _daily_productivity_from(spark, data_dir),
+        scores,
         agents,
         period,
         start_date,

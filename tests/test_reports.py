@@ -263,3 +263,15 @@ def test_portfolio_distribution_bands_and_shares(spark):
     out = brokerage.portfolio_distribution(spark.createDataFrame(rows, TOTAL_INVESTED), date(2024, 1, 31)).collect()
     assert [(r.portfolio_bin, r.users_count, round(r.perc_of_all, 6)) for r in out] == [
         ("0-50", 2, round(2 / 3, 6)), ("50-100", 1, round(1 / 3, 6))]
+
+
+def test_corrected_variants(spark):
+    orders = [_order(i, 1, "10.00", T(2024, 1, 1)) for i in range(6)]
+    items = [(i, 3, 1, False) for i in range(6) for _ in range(2)]
+    fixed = commerce.merchant_sales(_orders(spark, orders), spark.createDataFrame(items, PRINT_ITEMS), corrected=True)
+    assert [tuple(r) for r in fixed.collect()] == [(1, Decimal("60.00"), 12, 6)]
+    flags = spark.createDataFrame([(1, T(2024, 1, 2, 9), "AB_PROMPT", "2")], FLAG_EVENTS)
+    perms = spark.createDataFrame([(1, T(2024, 1, 1, 8), "authorized", "granted", "granted"),
+                                   (1, T(2024, 1, 4, 9), "authorized", None, "denied")], USER_PERMISSIONS_GRANTED)
+    out = experiments.experiment_permissions_daily(flags, perms, "AB_PROMPT", date(2024, 1, 5), seed_from_history=True)
+    assert [r.ad_tracking for r in out.orderBy("date_").collect()] == [1, 1, 1, 1]
