@@ -24,6 +24,33 @@ def code_lookup(code: Column, table: Mapping[str, Decimal], default: Decimal, dt
     return expr.otherwise(F.lit(default)).cast(dtype)
 
 
+def hours_with_carry(
+    roster: DataFrame,
+    entity: str,
+    date: str,
+    code: Column,
+    same_day: Mapping[str, Decimal],
+    carry: Mapping[str, Decimal],
+    dtype: str = "decimal(3,1)",
+) -> DataFrame:
+    """Each roster row's hours: its code's same-day hours plus the previous day's carry.
+
+    A row meets every row of the same ``entity`` on the previous day (one
+    output row per pair, or the row alone when there is none); codes map
+    through the small literal tables, unknown codes giving 0.  The previous
+    day is found by an equi-join on the entity and the shifted date, which
+    Spark partitions by both keys.
+    """
+    zero = Decimal("0")
+    today = roster.withColumn("__same", code_lookup(code, same_day, zero, dtype))
+    yesterday = roster.select(
+        F.date_add(F.col(date), 1).alias(date), F.col(entity), code_lookup(code, carry, zero, dtype).alias("__carry")
+    )
+    joined = today.join(yesterday, [date, entity], "left")
+    hours = (F.col("__same") + F.coalesce(F.col("__carry"), F.lit(zero))).cast(dtype)
+    return joined.withColumn("hours", hours).drop("__same", "__carry")
+
+
 def split_at_midnight(
     df: DataFrame,
     start: str,

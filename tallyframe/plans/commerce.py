@@ -706,14 +706,13 @@ def validate_print_orders(print_orders: DataFrame) -> tuple[DataFrame, DataFrame
     )
     tagged = print_orders.withColumn("reason", reason)
     rejected = tagged.filter(F.col("reason").isNotNull())
-    accepted = (
-        tagged.filter(F.col("reason").isNull())
-        .drop("reason")
-        .withColumn("shipment_carrier", clean_lower("shipment_carrier"))
-    )
-    accepted = first_per_group(
-        accepted, ["order_id"], [F.col("order_dt").desc(), F.col("total_cost").desc_nulls_last()]
-    )
+    passing = tagged.filter(F.col("reason").isNull()).drop("reason")
+    # The kept row per order_id is the greatest (order_dt, total_cost, ...) record:
+    # a hash aggregate that combines map-side, instead of sorting every order.
+    others = [c for c in passing.columns if c not in ("order_id", "order_dt", "total_cost")]
+    best = passing.groupBy("order_id").agg(F.max(F.struct("order_dt", "total_cost", *others)).alias("__r"))
+    accepted = best.select("order_id", *[F.col(f"__r.{c}").alias(c) for c in passing.columns if c != "order_id"])
+    accepted = accepted.select(*passing.columns).withColumn("shipment_carrier", clean_lower("shipment_carrier"))
     return accepted, rejected
 
 

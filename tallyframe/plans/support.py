@@ -23,7 +23,7 @@ from tallyframe.functions.text import drop_suffix, normalised_code, starts_with,
 from tallyframe.operators.attribution import credit_events, weighted_score
 from tallyframe.operators.calendar import densify_periods, period_spine
 from tallyframe.operators.text import classify_by_rules
-from tallyframe.operators.worktime import code_lookup, deduct_capped, remove_overlap, split_at_midnight, union_minutes
+from tallyframe.operators.worktime import code_lookup, deduct_capped, hours_with_carry, remove_overlap, split_at_midnight, union_minutes
 from tallyframe.plans import rules
 from tallyframe.session import checkpoint_dir, fresh_run_dir, prepare
 from tallyframe.sources.sinks import write_partitions
@@ -59,16 +59,12 @@ def agent_shift_hours(
     edited day appears once per earlier row.  Only agents with an end date
     keep their rows, up to that date.
     """
-    code = F.upper(F.col("shift_type"))
-    today = agent_shifts.select("date", "agent_email", "shift_type", same_day_hours(code, shift_hours).alias("__same"))
-    yesterday = agent_shifts.select(
-        F.date_add("date", 1).alias("date"), "agent_email", carry_hours(code, carry).alias("__carry")
+    hours = hours_with_carry(
+        agent_shifts, "agent_email", "date", F.upper(F.col("shift_type")), shift_hours, carry
     )
     team = distinct_agents(agents).filter(F.col("end_date").isNotNull()).select("login", "email", "end_date")
-    rows = today.join(team, (today.agent_email == team.email) & (today.date <= team.end_date))
-    with_carry = rows.join(yesterday, ["date", "agent_email"], "left")
-    hours = (F.col("__same") + F.coalesce(F.col("__carry"), F.lit(Decimal("0")))).cast("decimal(3,1)")
-    return with_carry.select("date", "login", "shift_type", hours.alias("shift_hours"))
+    rows = hours.join(team, (hours.agent_email == team.email) & (hours.date <= team.end_date))
+    return rows.select("date", "login", "shift_type", F.col("hours").alias("shift_hours"))
 
 
 def agent_shift_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
