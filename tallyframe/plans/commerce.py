@@ -273,6 +273,26 @@ def order_merchant_context(print_orders: DataFrame) -> DataFrame:
     )
 
 
+ORDER_MERCHANT_CONTEXT_SQL = """
+WITH o AS (SELECT *, CAST(date_trunc('month', order_dt) AS DATE) AS month_ FROM print_orders),
+m AS (SELECT merchant_id, month_, count(*) AS n FROM o GROUP BY 1, 2),
+r AS (SELECT merchant_id, month_, rank() OVER (PARTITION BY month_ ORDER BY n DESC) AS rnk FROM m),
+c AS (SELECT merchant_id, month_, sales_channel_type_id AS ch,
+             row_number() OVER (PARTITION BY merchant_id, month_
+                                ORDER BY count(*) DESC, sales_channel_type_id ASC NULLS LAST) AS rn
+      FROM o GROUP BY 1, 2, 3)
+SELECT o.order_id, o.merchant_id,
+       {'years': CAST(datepart('year', age(CAST(o.order_dt AS DATE), CAST(o.merchant_registered_dt AS DATE))) AS INTEGER),
+        'months': CAST(datepart('month', age(CAST(o.order_dt AS DATE), CAST(o.merchant_registered_dt AS DATE))) AS INTEGER),
+        'days': CAST(datepart('day', age(CAST(o.order_dt AS DATE), CAST(o.merchant_registered_dt AS DATE))) AS INTEGER)}
+         AS merchant_active_for,
+       CAST(r.rnk AS INTEGER) AS prev_month_merchant_rank, c.ch AS prev_month_primary_channel
+FROM o
+LEFT JOIN r ON r.merchant_id = o.merchant_id AND r.month_ = CAST(o.month_ - INTERVAL 1 MONTH AS DATE)
+LEFT JOIN c ON c.merchant_id = o.merchant_id AND c.month_ = CAST(o.month_ - INTERVAL 1 MONTH AS DATE) AND c.rn = 1
+"""
+
+
 def order_merchant_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return order_merchant_context(read_table(spark, data_dir, "print_orders"))
@@ -449,6 +469,27 @@ def provider_scorecard(print_orders: DataFrame, print_items: DataFrame) -> DataF
     )
 
 
+PROVIDER_SCORECARD_SQL = """
+WITH i AS (SELECT * FROM print_items WHERE print_provider_id IS NOT NULL AND print_provider_id <> 0),
+u AS (SELECT DISTINCT i.print_provider_id, o.order_id, o.order_dt, o.fulfilled_dt, o.shipment_carrier
+      FROM i JOIN print_orders o USING (order_id)),
+p AS (SELECT print_provider_id, sum(date_sub('minute', order_dt, fulfilled_dt)) AS s, count(*) AS c
+      FROM u WHERE fulfilled_dt IS NOT NULL GROUP BY 1),
+r AS (SELECT print_provider_id, coalesce(sum(CASE WHEN reprint_flag THEN quantity END), 0) AS f, sum(quantity) AS q
+      FROM i GROUP BY 1),
+k AS (SELECT print_provider_id, shipment_carrier,
+             row_number() OVER (PARTITION BY print_provider_id ORDER BY count(*) DESC, shipment_carrier) AS rn
+      FROM u WHERE shipment_carrier IS NOT NULL GROUP BY 1, 2)
+SELECT r.print_provider_id,
+       CAST(sign(p.s) * ((200 * abs(p.s) + 60 * p.c) // (120 * p.c)) / 100 AS DECIMAL(20,2)) AS avg_prod_time_hrs,
+       CAST(CASE WHEN r.q = 0 OR r.q IS NULL THEN NULL ELSE ((20000 * r.f + r.q) // (2 * r.q)) / 100 END
+            AS DECIMAL(20,2)) AS reprint_percent,
+       k.shipment_carrier AS primary_carrier
+FROM r LEFT JOIN p USING (print_provider_id)
+LEFT JOIN k ON k.print_provider_id = r.print_provider_id AND k.rn = 1
+"""
+
+
 def provider_scorecard_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Compute the scorecard and save it as a new table (failing if it exists)."""
     prepare(spark)
@@ -491,6 +532,29 @@ def provider_monthly_scorecard(print_orders: DataFrame, print_items: DataFrame)
     )
 
 
+PROVIDER_MONTHLY_SCORECARD_SQL = """
+WITH j AS (SELECT i.*, o.order_dt, o.fulfilled_dt, o.shipment_carrier,
+                  CAST(date_trunc('month', o.order_dt) AS DATE) AS month_
+           FROM print_items i JOIN print_orders o USING (order_id)
+           WHERE i.print_provider_id IS NOT NULL AND i.print_provider_id <> 0),
+u AS (SELECT DISTINCT print_provider_id, month_, order_id, order_dt, fulfilled_dt, shipment_carrier FROM j),
+p AS (SELECT print_provider_id, month_, sum(date_sub('minute', order_dt, fulfilled_dt)) AS s, count(*) AS c
+      FROM u WHERE fulfilled_dt IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT print_provider_id, month_, coalesce(sum(CASE WHEN reprint_flag THEN quantity END), 0) AS f,
+             sum(quantity) AS q, max(order_dt) AS last_order_at FROM j GROUP BY 1, 2),
+k AS (SELECT print_provider_id, month_, shipment_carrier,
+             row_number() OVER (PARTITION BY print_provider_id, month_ ORDER BY count(*) DESC, shipment_carrier) AS rn
+      FROM u WHERE shipment_carrier IS NOT NULL GROUP BY 1, 2, 3)
+SELECT r.print_provider_id, r.month_,
+       CAST(sign(p.s) * ((200 * abs(p.s) + 60 * p.c) // (120 * p.c)) / 100 AS DECIMAL(20,2)) AS avg_prod_time_hrs,
+       CAST(CASE WHEN r.q = 0 OR r.q IS NULL THEN NULL ELSE ((20000 * r.f + r.q) // (2 * r.q)) / 100 END
+            AS DECIMAL(20,2)) AS reprint_percent,
+       k.shipment_carrier AS primary_carrier, r.last_order_at
+FROM r LEFT JOIN p USING (print_provider_id, month_)
+LEFT JOIN k ON k.print_provider_id = r.print_provider_id AND k.month_ = r.month_ AND k.rn = 1
+"""
+
+
 def provider_monthly_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return provider_monthly_scorecard(
@@ -553,6 +617,15 @@ def carrier_fulfilment_hours(print_orders: DataFrame) -> DataFrame:
     return out.withColumn("avg_hours", F.col("avg_hours").cast("double"))
 
 
+CARRIER_FULFILMENT_HOURS_SQL = """
+WITH f AS (SELECT lower(trim(shipment_carrier)) AS carrier, date_sub('minute', order_dt, fulfilled_dt) AS m
+           FROM print_orders WHERE fulfilled_dt IS NOT NULL)
+SELECT carrier, CAST(count(*) AS BIGINT) AS orders_count,
+       CAST(sign(sum(m)) * ((200 * abs(sum(m)) + 60 * count(*)) // (120 * count(*))) / 100 AS DOUBLE) AS avg_hours
+FROM f GROUP BY 1
+"""
+
+
 def carrier_fulfilment_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return carrier_fulfilment_hours(read_table(spark, data_dir, "print_orders"))
@@ -736,6 +809,16 @@ def load_print_orders(spark: SparkSession, source_dir: str, target_dir: str) ->
     return spark.read.parquet(orders_path).select(*cols)
 
 
+LOAD_PRINT_ORDERS_SQL = """
+SELECT order_id, merchant_id, total_cost, order_dt, fulfilled_dt, merchant_registered_dt, sales_channel_type_id,
+       nullif(lower(trim(shipment_carrier)), '') AS shipment_carrier
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_dt DESC, total_cost DESC NULLS LAST) AS rn
+      FROM print_orders
+      WHERE (total_cost IS NULL OR total_cost >= 0) AND (fulfilled_dt IS NULL OR fulfilled_dt >= order_dt))
+WHERE rn = 1
+"""
+
+
 def load_print_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_print_orders(spark, data_dir, fresh_run_dir(spark, "load_print_orders"))
 
@@ -762,6 +845,12 @@ def load_print_items(spark: SparkSession, source_dir: str, target_dir: str) -> D
     return spark.read.parquet(f"{target_dir}/items").select(*items.columns)
 
 
+LOAD_PRINT_ITEMS_SQL = """
+SELECT order_id, nullif(print_provider_id, 0) AS print_provider_id, quantity, reprint_flag
+FROM print_items WHERE order_id IN (SELECT order_id FROM print_orders)
+"""
+
+
 def load_print_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_print_items(spark, data_dir, fresh_run_dir(spark, "load_print_items"))
 

@@ -73,6 +73,16 @@ def experiment_daily_enrollment(
     return days.select("date_", "user_id", "experiment_group")
 
 
+EXPERIMENT_DAILY_ENROLLMENT_SQL = """
+WITH f AS (SELECT user_id, TRY_CAST(trim(feature_flag_value) AS DECIMAL(38,10)) AS arm, event_at
+           FROM flag_events WHERE feature_flag_type = 'AB_PROMPT' AND user_id IS NOT NULL),
+e AS (SELECT user_id, CASE WHEN arm = 1 THEN 'Control' ELSE 'Test' END AS g, CAST(min(event_at) AS DATE) AS s
+      FROM f WHERE arm <> 0 GROUP BY 1, 2)
+SELECT CAST(d.d AS DATE) AS date_, e.user_id, e.g AS experiment_group
+FROM e, generate_series(CAST(e.s AS TIMESTAMP), CAST(current_date AS TIMESTAMP), INTERVAL 1 DAY) d(d)
+"""
+
+
 def experiment_daily_enrollment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return experiment_daily_enrollment(read_table(spark, data_dir, "flag_events"), DEFAULT_FLAG)
@@ -183,6 +193,15 @@ def numeric_flag_values(flag_events: DataFrame, flag_like: str = AB_FLAG_LIKE) -
     )
 
 
+NUMERIC_FLAG_VALUES_SQL = """
+SELECT user_id, event_at, feature_flag_type, feature_flag_value,
+       [regexp_extract(feature_flag_value, '[0-9]+')] AS digits, CAST(NULL AS VARCHAR[]) AS strings
+FROM flag_events
+WHERE feature_flag_type LIKE 'AB_%' AND regexp_matches(feature_flag_value, '[0-9]')
+  AND NOT regexp_matches(feature_flag_value, '[a-z]')
+"""
+
+
 def numeric_flag_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return numeric_flag_values(read_table(spark, data_dir, "flag_events"))

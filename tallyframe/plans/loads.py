@@ -29,6 +29,12 @@ def load_agent_shifts(spark: SparkSession, source_dir: str, target_dir: str) ->
     return spark.read.parquet(path).select("date", "agent_email", "shift_type")
 
 
+LOAD_AGENT_SHIFTS_SQL = """
+SELECT DISTINCT date, lower(agent_email) AS agent_email, nullif(upper(trim(shift_type)), '') AS shift_type
+FROM agent_shifts
+"""
+
+
 def load_agent_shifts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_agent_shifts(spark, data_dir, fresh_run_dir(spark, "load_agent_shifts"))
 
@@ -50,6 +56,11 @@ def load_calendar_events(spark: SparkSession, source_dir: str, target_dir: str)
     return spark.read.parquet(f"{target_dir}/events").select(*raw.columns)
 
 
+LOAD_CALENDAR_EVENTS_SQL = """
+SELECT DISTINCT * FROM calendar_events WHERE NOT end_at < start_at
+"""
+
+
 def load_calendar_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_calendar_events(spark, data_dir, fresh_run_dir(spark, "load_calendar_events"))
 
@@ -72,6 +83,12 @@ def load_task_logs(spark: SparkSession, source_dir: str, target_dir: str) -> Dat
     return spark.read.parquet(path).select(*logs.columns)
 
 
+LOAD_TASK_LOGS_SQL = """
+SELECT task_id, author_email, created, lower(action) AS action, extra_info
+FROM (SELECT DISTINCT * FROM task_logs) WHERE task_id IN (SELECT id FROM support_tasks)
+"""
+
+
 def load_task_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_task_logs(spark, data_dir, fresh_run_dir(spark, "load_task_logs"))
 
@@ -95,6 +112,11 @@ def dedupe_flag_events(spark: SparkSession, source_dir: str, target_dir: str) ->
     return spark.read.parquet(path).select(*raw.columns)
 
 
+DEDUPE_FLAG_EVENTS_SQL = """
+SELECT DISTINCT * FROM flag_events WHERE user_id IS NOT NULL
+"""
+
+
 def dedupe_flag_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_flag_events(spark, data_dir, fresh_run_dir(spark, "dedupe_flag_events"))
 
@@ -106,6 +128,11 @@ def merge_agents_directory(spark: SparkSession, agents: DataFrame, target: str)
     return spark.read.parquet(target).select("login", "email", "end_date")
 
 
+MERGE_AGENTS_DIRECTORY_SQL = """
+SELECT DISTINCT login, email, end_date FROM agents
+"""
+
+
 def merge_agents_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{fresh_run_dir(spark, 'merge_agents_directory')}/agents"
     return merge_agents_directory(spark, read_table(spark, data_dir, "agents"), target)
@@ -125,6 +152,11 @@ def upsert_support_tasks(spark: SparkSession, support_tasks: DataFrame, target:
     return spark.read.parquet(target).select("id", "type", "state", "resolver_id", "resolved_at")
 
 
+UPSERT_SUPPORT_TASKS_SQL = """
+SELECT id, lower(type) AS type, upper(state) AS state, resolver_id, resolved_at FROM support_tasks
+"""
+
+
 def upsert_support_tasks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{fresh_run_dir(spark, 'upsert_support_tasks')}/tasks"
     return upsert_support_tasks(spark, read_table(spark, data_dir, "support_tasks"), target)

@@ -67,6 +67,19 @@ def agent_shift_hours(
     return rows.select("date", "login", "shift_type", F.col("hours").alias("shift_hours"))
 
 
+AGENT_SHIFT_HOURS_SQL = """
+WITH a AS (SELECT DISTINCT login, email, end_date FROM agents WHERE end_date IS NOT NULL),
+s AS (SELECT *, CASE WHEN upper(shift_type) IN ('1','2','3','3C','CS1','CS2','CS3','FC1','FC1.5','FC2','FC2.5','FC3','FCW1','FCW3','IN','M','NS',
+                    'PL1','PL2','TS1','TS2','W1','W1C','W2','WM') THEN 7.5
+            WHEN upper(shift_type) IN ('A1','A2') THEN 4.5 WHEN upper(shift_type) IN ('N','WN') THEN 3.5 WHEN upper(shift_type) IN ('FCN','FCWN') THEN 3.0 ELSE 0 END AS same_day,
+             CASE WHEN upper(shift_type) IN ('N','WN') THEN 4.0 WHEN upper(shift_type) IN ('FCN','FCWN') THEN 4.5 ELSE 0 END AS carry
+      FROM agent_shifts)
+SELECT s.date, a.login, s.shift_type, CAST(s.same_day + coalesce(p.carry, 0) AS DECIMAL(3,1)) AS shift_hours
+FROM s JOIN a ON s.agent_email = a.email AND s.date <= a.end_date
+LEFT JOIN s p ON p.agent_email = s.agent_email AND p.date = s.date - 1
+"""
+
+
 def agent_shift_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return agent_shift_hours(read_table(spark, data_dir, "agent_shifts"), read_table(spark, data_dir, "agents"))
@@ -106,6 +119,22 @@ def shift_hours_with_carry_days(
     )
 
 
+SHIFT_HOURS_WITH_CARRY_DAYS_SQL = """
+WITH r AS (SELECT DISTINCT date, lower(agent_email) AS email, nullif(upper(trim(shift_type)), '') AS code FROM agent_shifts),
+h AS (SELECT email, date, code, CASE WHEN code IN ('1','2','3','3C','CS1','CS2','CS3','FC1','FC1.5','FC2','FC2.5','FC3','FCW1','FCW3','IN','M','NS',
+                    'PL1','PL2','TS1','TS2','W1','W1C','W2','WM') THEN 7.5
+            WHEN code IN ('A1','A2') THEN 4.5 WHEN code IN ('N','WN') THEN 3.5 WHEN code IN ('FCN','FCWN') THEN 3.0 ELSE 0 END AS hours FROM r
+      UNION ALL
+      SELECT email, date + 1, NULL, CASE WHEN code IN ('N','WN') THEN 4.0 WHEN code IN ('FCN','FCWN') THEN 4.5 ELSE 0 END FROM r WHERE code IN ('N', 'WN', 'FCN', 'FCWN')),
+d AS (SELECT email, date, CAST(sum(hours) AS DECIMAL(5,1)) AS shift_hours,
+             list_sort(list(DISTINCT code) FILTER (WHERE code IS NOT NULL)) AS codes
+      FROM h GROUP BY 1, 2),
+a AS (SELECT DISTINCT login, lower(email) AS email, end_date FROM agents)
+SELECT a.login, d.date, coalesce(d.codes, []) AS shift_codes, d.shift_hours
+FROM d JOIN a USING (email) WHERE a.end_date IS NULL OR d.date <= a.end_date
+"""
+
+
 def shift_hours_with_carry_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return shift_hours_with_carry_days(
@@ -127,6 +156,15 @@ def roster_conflicts(agent_shifts: DataFrame) -> DataFrame:
     return per_day.filter(distinct_codes >= 2)
 
 
+ROSTER_CONFLICTS_SQL = """
+WITH r AS (SELECT lower(agent_email) AS agent_email, date, nullif(upper(trim(shift_type)), '') AS c FROM agent_shifts)
+SELECT agent_email, date, coalesce(list_sort(list(DISTINCT c) FILTER (WHERE c IS NOT NULL)), []) AS codes,
+       bool_or(c IS NULL) AS has_null, CAST(count(*) AS BIGINT) AS rows
+FROM r GROUP BY 1, 2
+HAVING count(DISTINCT c) + max(CASE WHEN c IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+
 def roster_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return roster_conflicts(read_table(spark, data_dir, "agent_shifts"))
@@ -211,6 +249,20 @@ def calendar_minutes_per_day(calendar_events: DataFrame) -> DataFrame:
     )
 
 
+CALENDAR_MINUTES_PER_DAY_SQL = """
+WITH p AS (SELECT e.*, CAST(d.d AS DATE) AS date_,
+         greatest(e.start_at, CAST(d.d AS TIMESTAMP)) AS piece_start,
+         least(e.end_at, CAST(d.d AS TIMESTAMP) + INTERVAL 1 DAY) AS piece_end,
+         e.end_at > CAST(CAST(e.start_at AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY AS was_split
+  FROM calendar_events e, generate_series(CAST(CAST(e.start_at AS DATE) AS TIMESTAMP), CAST(CAST(e.end_at AS DATE) AS TIMESTAMP),
+                                INTERVAL 1 DAY) d(d)
+  WHERE e.end_at > e.start_at)
+SELECT email, summary, start_at, date_, piece_start, piece_end,
+       (epoch_us(piece_end) - epoch_us(piece_start)) / 60000000.0 AS minutes, was_split
+FROM p WHERE piece_end > piece_start
+"""
+
+
 def calendar_minutes_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return calendar_minutes_per_day(read_table(spark, data_dir, "calendar_events"))
@@ -224,6 +276,26 @@ def agent_busy_minutes_per_day(calendar_events: DataFrame) -> DataFrame:
     return busy.join(counts, ["email", "date_"]).select("email", "date_", "busy_minutes", "meetings_count")
 
 
+AGENT_BUSY_MINUTES_PER_DAY_SQL = """
+WITH acc AS (SELECT * FROM calendar_events WHERE user_confirmation = 'accepted' AND event_status = 'confirmed'),
+p AS (SELECT * FROM (SELECT e.*, CAST(d.d AS DATE) AS date_,
+         greatest(e.start_at, CAST(d.d AS TIMESTAMP)) AS piece_start,
+         least(e.end_at, CAST(d.d AS TIMESTAMP) + INTERVAL 1 DAY) AS piece_end,
+         e.end_at > CAST(CAST(e.start_at AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY AS was_split
+  FROM acc e, generate_series(CAST(CAST(e.start_at AS DATE) AS TIMESTAMP), CAST(CAST(e.end_at AS DATE) AS TIMESTAMP),
+                                INTERVAL 1 DAY) d(d)
+  WHERE e.end_at > e.start_at) WHERE piece_end > piece_start),
+q AS (SELECT *, max(piece_end) OVER (PARTITION BY email, date_ ORDER BY piece_start, piece_end
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM p),
+isl AS (SELECT *, sum(CASE WHEN prev_max IS NULL OR piece_start > prev_max THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY email, date_ ORDER BY piece_start, piece_end ROWS UNBOUNDED PRECEDING) AS island
+        FROM q),
+g AS (SELECT email, date_, island, min(piece_start) AS s, max(piece_end) AS e, count(*) AS n FROM isl GROUP BY 1, 2, 3)
+SELECT email, date_, sum(epoch_us(e) - epoch_us(s)) / 60000000.0 AS busy_minutes, CAST(sum(n) AS BIGINT) AS meetings_count
+FROM g GROUP BY 1, 2
+"""
+
+
 def agent_busy_minutes_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return agent_busy_minutes_per_day(read_table(spark, data_dir, "calendar_events"))
@@ -325,6 +397,35 @@ def agent_meeting_hours_by_day(calendar_events: DataFrame, agents: DataFrame, me
     )
 
 
+AGENT_MEETING_HOURS_BY_DAY_SQL = """
+WITH a AS (SELECT DISTINCT login, email, end_date FROM agents WHERE end_date IS NOT NULL),
+m AS (SELECT c.*, a.login, CASE WHEN summary ILIKE 'pr-%' OR summary ILIKE 'pr -%' THEN 'PR'
+       WHEN summary ILIKE 'poc-%' OR summary ILIKE 'poc -%' THEN 'POC'
+       WHEN summary ILIKE 'tr-%' OR summary ILIKE 'tr -%' THEN 'TR'
+       WHEN summary ILIKE 'bs-%' OR summary ILIKE 'bs -%' THEN 'BS'
+       WHEN summary ILIKE '121-%' OR summary ILIKE '121 -%' THEN '121'
+       WHEN summary ILIKE 'mt-%' OR summary ILIKE 'mt -%' THEN 'MT'
+       WHEN summary ILIKE 'o-%' OR summary ILIKE 'o -%' THEN 'O'
+       WHEN summary ILIKE '%all hand%' THEN 'AH' END AS meeting_code
+      FROM calendar_events c JOIN a ON c.email = a.email AND CAST(c.end_at AS DATE) <= a.end_date
+      WHERE c.user_confirmation = 'accepted' AND c.event_status = 'confirmed'),
+p AS (SELECT * FROM (SELECT e.*, CAST(d.d AS DATE) AS date_,
+         greatest(e.start_at, CAST(d.d AS TIMESTAMP)) AS piece_start,
+         least(e.end_at, CAST(d.d AS TIMESTAMP) + INTERVAL 1 DAY) AS piece_end,
+         e.end_at > CAST(CAST(e.start_at AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY AS was_split
+  FROM (SELECT * FROM m WHERE meeting_code IS NOT NULL) e, generate_series(CAST(CAST(e.start_at AS DATE) AS TIMESTAMP), CAST(CAST(e.end_at AS DATE) AS TIMESTAMP),
+                                INTERVAL 1 DAY) d(d)
+  WHERE e.end_at > e.start_at) WHERE piece_end > piece_start),
+q AS (SELECT *, max(piece_end) OVER (PARTITION BY login, date_ ORDER BY piece_start, piece_end DESC, meeting_code
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM p),
+c AS (SELECT date_, login, meeting_code,
+             greatest(0, (epoch_us(piece_end) - epoch_us(CASE WHEN prev_max IS NULL THEN piece_start
+                                                             ELSE greatest(piece_start, prev_max) END)) / 60000000.0) AS mins
+      FROM q)
+SELECT date_, login, meeting_code, sum(mins) / 60.0 AS meetings_hours FROM c GROUP BY 1, 2, 3 HAVING sum(mins) > 0
+"""
+
+
 def agent_meeting_hours_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return agent_meeting_hours_by_day(
@@ -632,6 +733,18 @@ def save_daily_productivity(
     write_partitions(scores.repartition("date_"), target, ["date_"])
 
 
+DAILY_PRODUCTIVITY_SQL = f"""
+WITH tc AS ({TASK_CREDITS_SQL}),
+kc AS ({TICKET_CREDITS_SQL}),
+c AS (SELECT login, date_, type, CAST(productivity AS DOUBLE) AS p FROM tc
+      UNION ALL SELECT login, date_, 'chat', productivity FROM kc),
+w AS (SELECT * FROM (VALUES ('task_1', 12), ('task_2', 5), ('task_3', 20), ('task_4', 20), ('task_5', 20)) t(task_type, score)),
+s AS (SELECT login, date_, type, sum(p) * max(w.score) AS v FROM c LEFT JOIN w ON c.type = w.task_type GROUP BY 1, 2, 3)
+SELECT login, date_, CAST(sum(v) AS DOUBLE) AS prod_score_day FROM s
+WHERE login IN (SELECT login FROM agents) GROUP BY 1, 2
+"""
+
+
 def daily_productivity_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     prepare(spark)
     target = target or f"{fresh_run_dir(spark, 'daily_productivity')}/scores"

@@ -198,6 +198,13 @@ def ticket_participants(ticket_messages: DataFrame) -> DataFrame:
     return out.select("ticket_id", "authors", F.size("authors").cast("int").alias("authors_count"), "messages_count")
 
 
+TICKET_PARTICIPANTS_SQL = """
+SELECT ticket_id, coalesce(list_sort(list(DISTINCT author_id) FILTER (WHERE author_id IS NOT NULL)), []) AS authors,
+       CAST(count(DISTINCT author_id) AS INTEGER) AS authors_count, CAST(count(DISTINCT message_id) AS BIGINT) AS messages_count
+FROM ticket_messages GROUP BY 1
+"""
+
+
 def ticket_participants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return ticket_participants(read_table(spark, data_dir, "ticket_messages"))
@@ -317,6 +324,13 @@ def stock_tickers(ticket_messages: DataFrame, pattern: str = TICKER_PATTERN) ->
     return explode_matches(rows, "message_body", pattern, "stock_ticker", group=1).drop("message_body")
 
 
+STOCK_TICKERS_SQL = r"""
+SELECT message_id, ticket_id, message_created_at,
+       unnest(regexp_extract_all(message_body, '\$([\p{L}\p{Nd}_]{1,4})', 1)) AS stock_ticker
+FROM ticket_messages
+"""
+
+
 def stock_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return stock_tickers(read_table(spark, data_dir, "ticket_messages"))

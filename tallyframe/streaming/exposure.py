@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.plans.experiments import DEFAULT_FLAG, experiment_first_exposure
+from tallyframe.plans.experiments import DEFAULT_FLAG, EXPERIMENT_FIRST_EXPOSURE_SQL, experiment_first_exposure
 from tallyframe.session import checkpoint_dir, fresh_run_dir, prepare
 from tallyframe.sources.schemas import FLAG_EVENTS
 from tallyframe.sources.sinks import path_exists, write_partitions
@@ -64,6 +64,9 @@ def stream_experiment_first_exposure(
     return spark.read.parquet(table).select("user_id", "arm", "experiment_group", "experiment_start")
 
 
+STREAM_EXPERIMENT_FIRST_EXPOSURE_SQL = EXPERIMENT_FIRST_EXPOSURE_SQL
+
+
 def stream_experiment_first_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = fresh_run_dir(spark, "stream_experiment_first_exposure")
     return stream_experiment_first_exposure(spark, data_dir, target, DEFAULT_FLAG)

@@ -107,6 +107,14 @@ def load_ticket_messages(
     return spark.read.parquet(table).select(*MESSAGE_COLUMNS, "author_kind", "author_num")
 
 
+LOAD_TICKET_MESSAGES_SQL = """
+SELECT DISTINCT *,
+       CASE WHEN author_id LIKE '5%' THEN 'agent' WHEN author_id LIKE '6%' THEN 'customer' ELSE 'unknown' END AS author_kind,
+       TRY_CAST(author_id AS BIGINT) AS author_num
+FROM ticket_messages
+"""
+
+
 def load_ticket_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ticket_messages(spark, data_dir, fresh_run_dir(spark, "load_ticket_messages"))
 
@@ -160,5 +168,15 @@ def stream_agent_message_counts(
     )
 
 
+STREAM_AGENT_MESSAGE_COUNTS_SQL = """
+SELECT ticket_id, CAST(message_created_at AS DATE) AS date_,
+       CAST(count(*) FILTER (WHERE author_id LIKE '5%') AS BIGINT) AS agent_messages,
+       CAST(count(*) FILTER (WHERE author_id LIKE '6%') AS BIGINT) AS customer_messages,
+       CAST(count(*) FILTER (WHERE author_id IS NULL OR NOT (author_id LIKE '5%' OR author_id LIKE '6%')) AS BIGINT)
+         AS other_messages
+FROM (SELECT DISTINCT * FROM ticket_messages) GROUP BY 1, 2
+"""
+
+
 def stream_agent_message_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_agent_message_counts(spark, data_dir, fresh_run_dir(spark, "stream_agent_message_counts"))
