@@ -916,6 +916,25 @@ def agent_daily_workload(
     )
 
 
+AGENT_DAILY_WORKLOAD_SQL = f"""
+WITH sh AS ({AGENT_SHIFT_HOURS_SQL}),
+mh AS ({AGENT_MEETING_HOURS_BY_DAY_SQL}),
+tc AS ({TASK_CREDITS_SQL}),
+msg AS (SELECT left(a.email, length(a.email) - 10) AS login, CAST(m.message_created_at AS DATE) AS date_,
+               count(DISTINCT m.message_id) AS n
+        FROM ticket_messages m JOIN admins a ON TRY_CAST(m.author_id AS BIGINT) = a.admin_id
+        WHERE m.author_id LIKE '5%' AND m.message_body IS NOT NULL AND m.type NOT IN ('note', 'note_and_reopen')
+        GROUP BY 1, 2),
+u AS (SELECT login, date AS date_, CAST(shift_hours AS DOUBLE) AS s, 0.0 AS m, 0 AS n, 0 AS c FROM sh
+      UNION ALL SELECT login, date_, 0.0, meetings_hours, 0, 0 FROM mh
+      UNION ALL SELECT login, date_, 0.0, 0.0, n, 0 FROM msg
+      UNION ALL SELECT login, date_, 0.0, 0.0, 0, productivity FROM tc)
+SELECT login, date_, CAST(sum(s) AS DOUBLE) AS shift_hours, CAST(sum(m) AS DOUBLE) AS meetings_hours,
+       CAST(sum(n) AS BIGINT) AS messages, CAST(sum(c) AS BIGINT) AS credits
+FROM u WHERE login IN (SELECT login FROM agents) GROUP BY 1, 2
+"""
+
+
 def agent_daily_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     agents = read_table(spark, data_dir, "agents")
@@ -1074,6 +1093,25 @@ def agent_weekly_activity_grid(
     )
 
 
+AGENT_WEEKLY_ACTIVITY_GRID_SQL = """
+WITH rng AS (SELECT min(CAST(created AS DATE)) AS lo, max(CAST(created AS DATE)) AS hi FROM task_logs),
+a AS (SELECT DISTINCT login, email FROM agents),
+w AS (SELECT a.login, CAST(d.d AS DATE) AS week_
+      FROM a, rng, generate_series(CAST(date_trunc('week', rng.lo) AS TIMESTAMP),
+                                   CAST(date_trunc('week', rng.hi) AS TIMESTAMP), INTERVAL 7 DAY) d(d)),
+ms AS (SELECT a.login, CAST(date_trunc('week', m.message_created_at) AS DATE) AS week_,
+              count(DISTINCT m.message_id) AS n
+       FROM ticket_messages m JOIN admins ad ON TRY_CAST(m.author_id AS BIGINT) = ad.admin_id
+       JOIN a ON a.email = ad.email, rng
+       WHERE CAST(m.message_created_at AS DATE) BETWEEN rng.lo AND rng.hi GROUP BY 1, 2),
+tl AS (SELECT a.login, CAST(date_trunc('week', l.created) AS DATE) AS week_, count(*) AS n
+       FROM task_logs l JOIN a ON lower(l.author_email) = lower(a.email), rng
+       WHERE CAST(l.created AS DATE) BETWEEN rng.lo AND rng.hi GROUP BY 1, 2)
+SELECT w.login, w.week_, CAST(ms.n AS BIGINT) AS messages_sent, CAST(tl.n AS BIGINT) AS task_logs
+FROM w LEFT JOIN ms USING (login, week_) LEFT JOIN tl USING (login, week_)
+"""
+
+
 def agent_weekly_activity_grid_job(
     spark: SparkSession, data_dir: str, start_date: date | str | None = None, end_date: date | str | None = None
 ) -> DataFrame:
