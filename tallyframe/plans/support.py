@@ -492,6 +492,40 @@ def agent_meeting_hours(calendar_events: DataFrame, agents: DataFrame, meeting_r
     )
 
 
+AGENT_MEETING_HOURS_SQL = """
+WITH a AS (SELECT DISTINCT login, email, end_date FROM agents WHERE end_date IS NOT NULL),
+m AS (SELECT * FROM (SELECT c.start_at, c.end_at, a.login, CASE WHEN summary ILIKE 'pr-%' OR summary ILIKE 'pr -%' THEN 'PR'
+       WHEN summary ILIKE 'poc-%' OR summary ILIKE 'poc -%' THEN 'POC'
+       WHEN summary ILIKE 'tr-%' OR summary ILIKE 'tr -%' THEN 'TR'
+       WHEN summary ILIKE 'bs-%' OR summary ILIKE 'bs -%' THEN 'BS'
+       WHEN summary ILIKE '121-%' OR summary ILIKE '121 -%' THEN '121'
+       WHEN summary ILIKE 'mt-%' OR summary ILIKE 'mt -%' THEN 'MT'
+       WHEN summary ILIKE 'o-%' OR summary ILIKE 'o -%' THEN 'O'
+       WHEN summary ILIKE '%all hand%' THEN 'AH' END AS meeting_code
+                     FROM calendar_events c JOIN a ON c.email = a.email AND CAST(c.end_at AS DATE) <= a.end_date
+                     WHERE c.user_confirmation = 'accepted' AND c.event_status = 'confirmed')
+      WHERE meeting_code IS NOT NULL),
+p AS (SELECT login, meeting_code, start_at AS s, end_at AS e FROM m WHERE CAST(start_at AS DATE) = CAST(end_at AS DATE)
+      UNION ALL
+      SELECT login, meeting_code, start_at, CAST(CAST(end_at AS DATE) AS TIMESTAMP) FROM m
+      WHERE CAST(start_at AS DATE) <> CAST(end_at AS DATE)
+      UNION ALL
+      SELECT login, meeting_code, CAST(CAST(end_at AS DATE) AS TIMESTAMP), end_at FROM m
+      WHERE CAST(start_at AS DATE) <> CAST(end_at AS DATE)),
+q AS (SELECT *, CAST(s AS DATE) AS date_,
+             max(e) OVER (PARTITION BY login, CAST(s AS DATE) ORDER BY s, e DESC, meeting_code
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+      FROM p),
+k AS (SELECT date_, login, meeting_code,
+             CASE WHEN pm IS NULL OR s >= pm THEN sign(date_sub('second', s, e))
+                                                  * ((abs(date_sub('second', s, e)) % 86400) // 60)
+                  WHEN e <= pm THEN 0
+                  ELSE sign(date_sub('second', pm, e)) * ((abs(date_sub('second', pm, e)) % 86400) // 60) END AS credit
+      FROM q)
+SELECT date_, login, meeting_code, sum(credit) / 60.0 AS meetings_hours FROM k GROUP BY 1, 2, 3 HAVING sum(credit) > 0
+"""
+
+
 def agent_meeting_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return agent_meeting_hours(read_table(spark, data_dir, "calendar_events"), read_table(spark, data_dir, "agents"))
@@ -825,6 +859,32 @@ def data_date_range(agent_shifts: DataFrame) -> tuple[date, date]:
     return row["lo"], row["hi"]
 
 
+PRODUCTIVITY_REPORT_SQL = f"""
+WITH sh AS ({AGENT_SHIFT_HOURS_SQL}),
+mh AS ({AGENT_MEETING_HOURS_SQL}),
+dp AS ({DAILY_PRODUCTIVITY_SQL}),
+rng AS (SELECT min(date) AS lo, max(date) AS hi FROM agent_shifts),
+sb AS (SELECT date AS date_, login, CAST(shift_hours AS DOUBLE) AS h FROM sh, rng WHERE date BETWEEN lo AND hi),
+mb AS (SELECT date_, login, sum(meetings_hours) AS mh FROM mh, rng WHERE date_ BETWEEN lo AND hi GROUP BY 1, 2),
+w AS (SELECT sb.date_, sb.login, sb.h - CASE WHEN sb.h > 0 THEN least(coalesce(mb.mh, 0), 7.5) ELSE 0 END AS wh
+      FROM sb LEFT JOIN mb USING (date_, login)),
+pb AS (SELECT date_, login, prod_score_day FROM dp, rng WHERE date_ BETWEEN lo AND hi),
+d AS (SELECT w.date_, w.login, coalesce(w.wh, 0) AS wh, coalesce(pb.prod_score_day, 0) AS p
+      FROM w LEFT JOIN pb USING (date_, login)
+      WHERE w.login IN (SELECT login FROM agents) AND (coalesce(w.wh, 0) <> 0 OR coalesce(pb.prod_score_day, 0) > 0)),
+f AS (SELECT CAST(date_trunc('week', date_) AS DATE) AS date_, login,
+             sum(p) / nullif(sum(wh), 0) / 60 AS tp, sum(p) AS ps, sum(wh) AS hw, sum(p) / nullif(sum(wh), 0) AS ph
+      FROM d GROUP BY 1, 2),
+g AS (SELECT l.login, CAST(x.d AS DATE) AS date_
+      FROM (SELECT DISTINCT login FROM f) l, rng,
+           generate_series(CAST(date_trunc('week', rng.lo) AS TIMESTAMP), CAST(date_trunc('week', rng.hi) AS TIMESTAMP),
+                           INTERVAL 7 DAY) x(d))
+SELECT g.date_, g.login, f.tp AS target_perc, f.ps AS productivity_score, f.hw AS hours_worked,
+       f.ph AS productivity_hourly
+FROM g LEFT JOIN f USING (date_, login)
+"""
+
+
 def productivity_report_job(
     spark: SparkSession,
     data_dir: str,
