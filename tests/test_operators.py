@@ -177,3 +177,36 @@ def test_previous_in_time_equals_a_plain_lag_on_a_hot_key(spark):
     want = df.select("id", F.lag("id").over(w).alias("p"), F.lag("ts").over(w).alias("pt"))
     got = previous_in_time(df, ["k"], "ts", "id").select("id", F.col("prev_id").alias("p"), F.col("prev_ts").alias("pt"))
     assert sorted(map(tuple, want.collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_densify_periods_gives_every_entity_every_period(spark):
+    from tallyframe.operators.calendar import densify_periods
+
+    df = spark.createDataFrame([("a", date(2024, 1, 1), 1.0), ("b", date(2024, 1, 15), 2.0)], "k string, week_ date, v double")
+    grid = densify_periods(df, ["k"], "week_", "week", "2024-01-01", "2024-01-31")
+    assert grid.count() == 2 * 5
+    assert grid.filter(F.col("v").isNotNull()).count() == 2
+
+
+def test_reports_do_not_depend_on_input_partitioning(spark, sf_dir):
+    from tallyframe.plans import commerce, support, tickets
+    from tallyframe.sources.tables import read_table
+
+    def shuffled(name, n):
+        return read_table(spark, sf_dir, name).repartition(n)
+
+    orders, items = read_table(spark, sf_dir, "print_orders"), read_table(spark, sf_dir, "print_items")
+    a = commerce.order_merchant_context(orders).collect()
+    b = commerce.order_merchant_context(shuffled("print_orders", 13)).collect()
+    assert sorted(a) == sorted(b)
+    a = commerce.provider_scorecard(orders, items).collect()
+    b = commerce.provider_scorecard(shuffled("print_orders", 7), shuffled("print_items", 11)).collect()
+    assert sorted(a) == sorted(b)
+    cal, agents = read_table(spark, sf_dir, "calendar_events"), read_table(spark, sf_dir, "agents")
+    a = support.agent_meeting_hours_by_day(cal, agents).collect()
+    b = support.agent_meeting_hours_by_day(shuffled("calendar_events", 9), agents).collect()
+    assert sorted(a) == sorted(b)
+    msgs = read_table(spark, sf_dir, "ticket_messages")
+    a = tickets.ticket_message_gaps(msgs).collect()
+    b = tickets.ticket_message_gaps(shuffled("ticket_messages", 17)).collect()
+    assert sorted(a) == sorted(b)
