@@ -804,7 +804,9 @@ def load_print_orders(spark: SparkSession, source_dir: str, target_dir: str) ->
     accepted, rejected = validate_print_orders(raw)
     write_quarantine(rejected, f"{target_dir}/quarantine")
     orders_path = f"{target_dir}/orders"
-    write_partitions(accepted.withColumn("order_month", month_start("order_dt")), orders_path, ["order_month"])
+    write_partitions(
+        accepted.withColumn("order_month", month_start("order_dt")), orders_path, ["order_month"], ["order_id"]
+    )
     cols = raw.columns
     return spark.read.parquet(orders_path).select(*cols)
 

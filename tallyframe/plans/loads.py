@@ -25,7 +25,7 @@ def load_agent_shifts(spark: SparkSession, source_dir: str, target_dir: str) ->
     prepare(spark)
     roster = clean_agent_shifts(read_table(spark, source_dir, "agent_shifts", strict=True))
     path = f"{target_dir}/roster"
-    write_partitions(roster.withColumn("roster_month", month_start("date")), path, ["roster_month"])
+    write_partitions(roster.withColumn("roster_month", month_start("date")), path, ["roster_month"], ["agent_email"])
     return spark.read.parquet(path).select("date", "agent_email", "shift_type")
 
 
@@ -79,7 +79,7 @@ def load_task_logs(spark: SparkSession, source_dir: str, target_dir: str) -> Dat
     accepted, unknown = split_task_logs(logs, read_table(spark, source_dir, "support_tasks"))
     write_quarantine(unknown, f"{target_dir}/quarantine", F.lit("unknown_task"))
     path = f"{target_dir}/logs"
-    write_partitions(accepted.withColumn("log_date", day_of("created")), path, ["log_date"])
+    write_partitions(accepted.withColumn("log_date", day_of("created")), path, ["log_date"], ["task_id"])
     return spark.read.parquet(path).select(*logs.columns)
 
 
@@ -108,7 +108,7 @@ def dedupe_flag_events(spark: SparkSession, source_dir: str, target_dir: str) ->
     events, no_user = split_flag_events(raw)
     write_quarantine(no_user, f"{target_dir}/quarantine", F.lit("no_user"))
     path = f"{target_dir}/events"
-    write_partitions(events.withColumn("event_date", day_of("event_at")), path, ["event_date"])
+    write_partitions(events.withColumn("event_date", day_of("event_at")), path, ["event_date"], ["user_id"])
     return spark.read.parquet(path).select(*raw.columns)
 
 

@@ -662,13 +662,21 @@ def ticket_credits(
     are read once.
     """
     reply = is_agent_reply(F.col("author_id"), F.col("message_body"), F.col("type"))
-    groups = ticket_messages.groupBy("ticket_id", day_of("message_created_at").alias("date_"), "author_id").agg(
-        F.count(F.when(reply, F.lit(1))).alias("__n")
+    # Only replies keep their author in the grouping key; every other message of a
+    # ticket-day folds into one group that just records whether a customer wrote.
+    groups = ticket_messages.groupBy(
+        "ticket_id", day_of("message_created_at").alias("date_"), F.when(reply, F.col("author_id")).alias("author_id")
+    ).agg(
+        F.count(F.when(reply, F.lit(1))).alias("__n"),
+        F.max(starts_with(F.col("author_id"), rules.CUSTOMER_PREFIX)).alias("__wrote"),
     )
     per_ticket = Window.partitionBy("ticket_id")
     groups = groups.select(
-        "*",
-        F.max(starts_with(F.col("author_id"), rules.CUSTOMER_PREFIX)).over(per_ticket).alias("__customer"),
+        "ticket_id",
+        "date_",
+        "author_id",
+        "__n",
+        F.max("__wrote").over(per_ticket).alias("__customer"),
         F.sum("__n").over(per_ticket).alias("__total"),
     ).filter(F.col("__n") > 0)
     known = tickets.select("ticket_id", "source_delivered_as", F.lit(True).alias("__known"))

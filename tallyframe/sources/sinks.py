@@ -41,12 +41,20 @@ def save_new_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = ()
+) -> None:
     """Write ``df`` into the table at ``path``, replacing only the partitions it holds.
 
     Rerunning with the same input rewrites the same partitions with the same
-    rows, so the table ends up identical.
+    rows, so the table ends up identical.  With ``cluster_by`` the rows are
+    first range-partitioned by the partition columns and those keys, so each
+    task writes one or two table partitions instead of a file into every
+    partition (tasks x partitions small files), and a large partition still
+    spreads over many tasks.
     """
+    if cluster_by:
+        df = df.repartitionByRange(*[F.col(c) for c in (*partition_by, *cluster_by)])
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -91,7 +99,7 @@ def merge_by_key(
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = updates.withColumn("key_bucket", bucket)
     if not path_exists(spark, target):
-        write_partitions(incoming, target, ["key_bucket"])
+        write_partitions(incoming.repartition("key_bucket"), target, ["key_bucket"])
         return
     checkpoint_dir(spark)
     current = spark.read.parquet(target)
@@ -100,4 +108,4 @@ def merge_by_key(
         incoming.select(*keys), list(keys), "left_anti"
     )
     merged = kept.unionByName(incoming.select(*current.columns)).checkpoint(eager=True)
-    write_partitions(merged, target, ["key_bucket"])
+    write_partitions(merged.repartition("key_bucket"), target, ["key_bucket"])
