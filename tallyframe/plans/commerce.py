@@ -490,15 +490,22 @@ LEFT JOIN k ON k.print_provider_id = r.print_provider_id AND k.rn = 1
 """
 
 
-def provider_scorecard_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Compute the scorecard and save it as a new table (failing if it exists)."""
+def provider_scorecard_job(
+    spark: SparkSession, data_dir: str, target: str | None = None, table_name: str | None = None
+) -> DataFrame:
+    """Compute the scorecard and save it as a new table (failing if it exists).
+
+    ``table_name`` registers the table in the session catalog as well; by
+    default it is saved at a fresh path under the output root.
+    """
     prepare(spark)
-    target = target or f"{fresh_run_dir(spark, 'provider_scorecard')}/provider_scorecard"
+    if target is None and table_name is None:
+        target = f"{fresh_run_dir(spark, 'provider_scorecard')}/provider_scorecard"
     card = provider_scorecard(
         read_table(spark, data_dir, "print_orders"), read_table(spark, data_dir, "print_items")
     )
-    save_new_table(card.coalesce(1), target)
-    return spark.read.parquet(target)
+    save_new_table(card.coalesce(1), target, name=table_name)
+    return spark.table(table_name) if table_name else spark.read.parquet(target)
 
 
 def provider_monthly_scorecard(print_orders: DataFrame, print_items: DataFrame) -> DataFrame:

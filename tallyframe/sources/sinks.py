@@ -31,14 +31,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def save_new_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as a new table at ``path``; fail without writing if it exists."""
-    if path_exists(df.sparkSession, path):
+def save_new_table(
+    df: DataFrame, path: str | None = None, partition_by: Sequence[str] = (), *, name: str | None = None
+) -> None:
+    """Write ``df`` as a new table; fail without writing if it already exists.
+
+    The table is addressed by ``path``, by catalog ``name``, or both (a named
+    table stored at ``path``).
+    """
+    spark = df.sparkSession
+    if name is not None and spark.catalog.tableExists(name):
+        raise TableExists(f"table already exists: {name}")
+    if path is not None and path_exists(spark, path):
         raise TableExists(f"table already exists: {path}")
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if name is None:
+        writer.save(path)
+    else:
+        if path is not None:
+            writer = writer.option("path", path)
+        writer.saveAsTable(name)
 
 
 def write_partitions(

@@ -275,3 +275,29 @@ def test_corrected_variants(spark):
                                    (1, T(2024, 1, 4, 9), "authorized", None, "denied")], USER_PERMISSIONS_GRANTED)
     out = experiments.experiment_permissions_daily(flags, perms, "AB_PROMPT", date(2024, 1, 5), seed_from_history=True)
     assert [r.ad_tracking for r in out.orderBy("date_").collect()] == [1, 1, 1, 1]
+
+
+def test_named_scorecard_table_must_be_new(spark, sf_dir, scratch):
+    name = "provider_scorecard_once"
+    first = commerce.provider_scorecard_job(spark, sf_dir, f"{scratch}/named-scorecard", table_name=name)
+    assert first.count() == spark.table(name).count() > 0
+    try:
+        commerce.provider_scorecard_job(spark, sf_dir, table_name=name)
+    except Exception as err:
+        assert "exists" in str(err)
+    else:
+        raise AssertionError("a second save under the same name must fail")
+
+
+def test_daily_scores_rerun_for_a_range_replaces_only_those_dates(spark, scratch):
+    import tempfile
+
+    target = f"{tempfile.mkdtemp(dir=scratch)}/scores"
+    rows = [("ann", date(2024, 1, d), float(d)) for d in (1, 2, 3)]
+    first = spark.createDataFrame(rows, "login string, date_ date, prod_score_day double")
+    support.save_daily_productivity(first, target)
+    changed = spark.createDataFrame([("ann", date(2024, 1, d), 100.0 + d) for d in (1, 2, 3)],
+                                    "login string, date_ date, prod_score_day double")
+    support.save_daily_productivity(changed, target, "2024-01-02", "2024-01-02")
+    out = {r.date_: r.prod_score_day for r in spark.read.parquet(target).collect()}
+    assert out == {date(2024, 1, 1): 1.0, date(2024, 1, 2): 102.0, date(2024, 1, 3): 3.0}
