@@ -452,7 +452,14 @@ def agent_meeting_hours(calendar_events: DataFrame, agents: DataFrame, meeting_r
     its end date, into a start piece and an end piece; each piece counts the
     hour and minute parts of its length.  Pieces of an agent's day are
     ordered by start, end descending and code, and each is credited from the
-    latest end of the earlier pieces.  Only positive totals are kept.
+    latest end of all earlier pieces of the agent, including start pieces of
+    earlier days that run past midnight.  Only positive totals are kept.
+
+    The latest earlier end is the greater of two parts: within the day, a
+    running maximum over that day's pieces; before the day, a running
+    maximum over a summary with one row per agent and active day.  So the
+    row window never spans more than one agent-day, however long an agent's
+    history is.
     """
     meetings = _agent_meetings(calendar_events, agents, meeting_rules)
     end_midnight = F.to_date("end_at").cast("timestamp_ntz")
@@ -478,7 +485,11 @@ def agent_meeting_hours(calendar_events: DataFrame, agents: DataFrame, meeting_r
         .orderBy(F.col("s").asc(), F.col("e").desc(), F.col("meeting_code").asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    covered = F.max("e").over(w)
+    day_ends = pieces.groupBy("login", "date_").agg(F.max("e").alias("__day_end"))
+    before = Window.partitionBy("login").orderBy("date_").rowsBetween(Window.unboundedPreceding, -1)
+    carried = day_ends.select("login", "date_", F.max("__day_end").over(before).alias("__carried"))
+    pieces = pieces.join(carried, ["login", "date_"], "left")
+    covered = F.greatest(F.max("e").over(w), F.col("__carried"))
     credit = (
         F.when(covered.isNull() | (F.col("s") >= covered), F.col("minutes"))
         .when(F.col("e") <= covered, F.lit(0))
@@ -513,7 +524,7 @@ p AS (SELECT login, meeting_code, start_at AS s, end_at AS e FROM m WHERE CAST(s
       SELECT login, meeting_code, CAST(CAST(end_at AS DATE) AS TIMESTAMP), end_at FROM m
       WHERE CAST(start_at AS DATE) <> CAST(end_at AS DATE)),
 q AS (SELECT *, CAST(s AS DATE) AS date_,
-             max(e) OVER (PARTITION BY login, CAST(s AS DATE) ORDER BY s, e DESC, meeting_code
+             max(e) OVER (PARTITION BY login ORDER BY s, e DESC, meeting_code
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
       FROM p),
 k AS (SELECT date_, login, meeting_code,

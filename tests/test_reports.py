@@ -301,3 +301,17 @@ def test_daily_scores_rerun_for_a_range_replaces_only_those_dates(spark, scratch
     support.save_daily_productivity(changed, target, "2024-01-02", "2024-01-02")
     out = {r.date_: r.prod_score_day for r in spark.read.parquet(target).collect()}
     assert out == {date(2024, 1, 1): 1.0, date(2024, 1, 2): 102.0, date(2024, 1, 3): 3.0}
+
+
+def test_rostering_meeting_hours_shadow_later_days(spark):
+    agents = spark.createDataFrame([("ann", "ann@corp.test", date(2024, 12, 31))], AGENTS)
+    rows = [
+        # Runs from Monday 22:00 to Wednesday 01:00: start piece Monday 22:00 - Wednesday 00:00.
+        ("ann@corp.test", "MT-offsite", T(2024, 1, 1, 22), T(2024, 1, 3, 1), "accepted", "confirmed"),
+        # Tuesday meeting fully inside the start piece of the offsite.
+        ("ann@corp.test", "PR-review", T(2024, 1, 2, 10), T(2024, 1, 2, 11), "accepted", "confirmed"),
+    ]
+    out = support.agent_meeting_hours(spark.createDataFrame(rows, CALENDAR_EVENTS), agents).collect()
+    got = sorted((r.date_, r.meeting_code, round(r.meetings_hours, 6)) for r in out)
+    # The start piece counts hour and minute parts only (26 h -> 2 h); the Tuesday meeting is shadowed.
+    assert got == [(date(2024, 1, 1), "MT", 2.0), (date(2024, 1, 3), "MT", 1.0)]
