@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import calendar_age, month_start, seconds_between, whole_minutes_between
 from tallyframe.functions.text import clean_lower, strip_space
 from tallyframe.operators.calendar import attach_prior_period
-from tallyframe.operators.metrics import assign_bins, exact_ratio, mean_hours, share_of_total
+from tallyframe.operators.metrics import assign_bins, exact_ratio, mean_duration_hours, mean_hours, share_of_total
 from tallyframe.operators.nesting import nest_records
 from tallyframe.operators.ranking import dominant_value, first_per_group, rank_desc, top_n_per_group
 from tallyframe.session import fresh_run_dir, prepare
@@ -444,12 +444,9 @@ def provider_scorecard(print_orders: DataFrame, print_items: DataFrame) -> DataF
         ).alias("reprint_percent")
     )
     units = _provider_units(print_orders, print_items)
-    minutes = whole_minutes_between("order_dt", "fulfilled_dt")
-    production = (
-        units.filter(F.col("fulfilled_dt").isNotNull())
-        .groupBy("print_provider_id")
-        .agg(mean_hours(F.sum(minutes), F.count(minutes)).alias("avg_prod_time_hrs"))
-    )
+    production = mean_duration_hours(
+        units, ["print_provider_id"], "order_id", "order_dt", "fulfilled_dt", out="avg_prod_time_hrs"
+    ).drop("units_count")
     carrier = dominant_value(
         units.filter(F.col("shipment_carrier").isNotNull()),
         ["print_provider_id"],

@@ -12,7 +12,7 @@ from tallyframe.functions.dates import day_of
 from tallyframe.functions.text import decimal_number
 from tallyframe.operators.calendar import date_spine, forward_fill
 from tallyframe.operators.metrics import first_exposure
-from tallyframe.operators.text import first_match
+from tallyframe.operators.text import filter_by_patterns, first_match
 from tallyframe.session import prepare
 from tallyframe.sources.tables import read_table
 
@@ -178,10 +178,8 @@ def approx_daily_flag_users_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def numeric_flag_values(flag_events: DataFrame, flag_like: str = AB_FLAG_LIKE) -> DataFrame:
     """A/B flag events whose value has a digit and no lower-case letter, with the first digit run."""
-    kept = flag_events.filter(
-        F.col("feature_flag_type").like(flag_like)
-        & F.col("feature_flag_value").rlike("[0-9]")
-        & ~F.col("feature_flag_value").rlike("[a-z]")
+    kept = filter_by_patterns(
+        flag_events.filter(F.col("feature_flag_type").like(flag_like)), "feature_flag_value", "[0-9]", "[a-z]"
     )
     return kept.select(
         "user_id",
