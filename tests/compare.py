@@ -10,9 +10,14 @@ from decimal import Decimal
 import duckdb
 
 
-def duckdb_rows(data_dir: str, sql: str, tables: list[str]) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB with each table registered as a view over its Parquet file."""
+def duckdb_rows(data_dir: str, sql: str, tables: list[str] | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` in DuckDB with each table registered as a view over its Parquet file.
+
+    Without ``tables`` every Parquet file in ``data_dir`` is registered.
+    """
     con = duckdb.connect()
+    if tables is None:
+        tables = sorted(f[: -len(".parquet")] for f in os.listdir(data_dir) if f.endswith(".parquet"))
     for name in tables:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
