@@ -19,22 +19,28 @@ def credit_events(
 
     A secondary row (only those where ``suppressible`` holds, all by default)
     is dropped when a primary row shares its ``suppress_on`` columns; rows
-    with a NULL key never match.  The check is one window over the union
-    partitioned by those columns, so neither source is computed twice and
-    no anti-join side is materialised.
+    with a NULL key never match.  The primary keys are reduced to a distinct
+    set first (a partially aggregated hash aggregate, so a hot key collapses
+    before the shuffle) and left-joined to the secondary rows with a flag:
+    the secondary source is read once, Spark broadcasts the key set when its
+    measured size allows, and otherwise adaptive skew handling splits a hot
+    key of the secondary side across tasks, which a window partitioned by the
+    key could not.
     """
-    tag, may_drop = "__primary", "__suppressible"
-    first = primary.withColumn(tag, F.lit(True)).withColumn(may_drop, F.lit(False))
-    flag = F.lit(True) if suppressible is None else F.coalesce(suppressible, F.lit(False))
-    second = secondary.withColumn(tag, F.lit(False)).withColumn(may_drop, flag)
-    rows = first.unionByName(second)
+    may_drop, earned = "__suppressible", "__earned"
+    keys = list(suppress_on)
     keyed = F.lit(True)
-    for k in suppress_on:
+    for k in keys:
         keyed = keyed & F.col(k).isNotNull()
-    earned = F.max(F.when(F.col(tag) & keyed, F.lit(True))).over(Window.partitionBy(*suppress_on))
-    rows = rows.withColumn("__earned", earned)
-    keep = ~F.col(may_drop) | ~keyed | F.col("__earned").isNull()
-    return rows.filter(keep).drop(tag, may_drop, "__earned")
+    earned_keys = primary.filter(keyed).select(*keys).distinct().withColumn(earned, F.lit(True))
+    flag = F.lit(True) if suppressible is None else F.coalesce(suppressible, F.lit(False))
+    kept = (
+        secondary.withColumn(may_drop, flag)
+        .join(earned_keys, keys, "left")
+        .filter(~F.col(may_drop) | F.col(earned).isNull())
+        .select(*primary.columns)
+    )
+    return primary.unionByName(kept)
 
 
 def allocate_proportionally(
