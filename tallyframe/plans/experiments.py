@@ -234,43 +234,51 @@ def experiment_permissions_daily(
     before day one seeds it).  Later days take their own latest event, else
     the value carried forward within the same user and arm.  Several events
     in a day resolve to the latest one (ties: the greatest flags).
+
+    Only day one and the days with events are shuffled and sorted: each of
+    those rows opens a run that lasts until the next one (or ``as_of``), and
+    the runs are expanded into days by a generator after the last shuffle,
+    so the user-by-day grid is never moved between tasks.
     """
     users = enrolment(flag_events, flag)
-    days = date_spine(users, F.col("experiment_start"), _as_of(as_of))
+    end = _as_of(as_of)
     flags = _permission_flags(user_permissions_granted.filter(F.col("user_id").isNotNull()))
     per_day = (
         flags.groupBy("user_id", day_of("event_at").alias("date_"))
         .agg(F.max(F.struct("event_at", *PERMISSIONS)).alias("__p"))
         .select("user_id", "date_", *[F.col(f"__p.{p}").alias(p) for p in PERMISSIONS])
     )
-    joined = days.join(per_day, ["user_id", "date_"], "left")
+    enrolled = users.filter(F.col("experiment_start") <= end)
     if seed_from_history:
-        history = (
-            users.join(per_day.withColumnRenamed("date_", "__day"), "user_id")
-            .filter(F.col("__day") <= F.col("experiment_start"))
-            .groupBy("user_id", "experiment_group")
-            .agg(F.max(F.struct("__day", *PERMISSIONS)).alias("__seed"))
+        first_state = (
+            enrolled.join(per_day, "user_id", "left")
+            .groupBy("user_id", "experiment_group", "experiment_start")
+            .agg(
+                F.max(
+                    F.when(F.col("date_") <= F.col("experiment_start"), F.struct("date_", *PERMISSIONS))
+                ).alias("__s")
+            )
+            .select("user_id", "experiment_group", "experiment_start", *[F.col(f"__s.{p}").alias(p) for p in PERMISSIONS])
         )
-        joined = joined.join(history, ["user_id", "experiment_group"], "left").select(
-            "date_",
-            "user_id",
-            "experiment_group",
-            "experiment_start",
-            *[
-                F.when(F.col("date_") == F.col("experiment_start"), F.col(f"__seed.{p}")).otherwise(F.col(p)).alias(p)
-                for p in PERMISSIONS
-            ],
+    else:
+        first_state = enrolled.join(
+            per_day.withColumnRenamed("date_", "experiment_start"), ["user_id", "experiment_start"], "left"
         )
-    seeded = joined.select(
-        "date_",
+    day_one = first_state.select(
         "user_id",
         "experiment_group",
-        *[
-            F.when(F.col("date_") == F.col("experiment_start"), F.coalesce(F.col(p), F.lit(0)))
-            .otherwise(F.col(p))
-            .alias(p)
-            for p in PERMISSIONS
-        ],
+        F.col("experiment_start").alias("date_"),
+        *[F.coalesce(F.col(p), F.lit(0)).alias(p) for p in PERMISSIONS],
     )
-    filled = forward_fill(seeded, ["user_id", "experiment_group"], [F.col("date_")], PERMISSIONS)
-    return filled.select("date_", "user_id", "experiment_group", *[F.col(p).cast("int") for p in PERMISSIONS])
+    later = (
+        enrolled.join(per_day, "user_id")
+        .filter((F.col("date_") > F.col("experiment_start")) & (F.col("date_") <= end))
+        .select("user_id", "experiment_group", "date_", *PERMISSIONS)
+    )
+    keys = ["user_id", "experiment_group"]
+    changes = forward_fill(day_one.unionByName(later), keys, [F.col("date_")], PERMISSIONS)
+    w = Window.partitionBy(*keys).orderBy("date_")
+    run_end = F.coalesce(F.date_sub(F.lead("date_").over(w), 1), end)
+    runs = changes.withColumn("__run_end", run_end)
+    days = runs.select(*keys, *PERMISSIONS, F.explode(F.sequence("date_", "__run_end")).alias("date_"))
+    return days.select("date_", "user_id", "experiment_group", *[F.col(p).cast("int") for p in PERMISSIONS])

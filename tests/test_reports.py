@@ -160,6 +160,73 @@ def test_experiment_permissions_ignore_events_before_enrolment(spark):
         (2, "Test", 0, 0), (3, "Test", 0, 0), (4, "Test", 1, 1), (5, "Test", 1, 1)]
 
 
+def _brute_permissions(flags: list, perms: list, as_of: date, seed: bool) -> set:
+    def arm(value):
+        try:
+            return Decimal(value.strip())
+        except Exception:
+            return None
+
+    starts = {}
+    for user, at, flag, value in flags:
+        a = arm(value) if flag == "AB_PROMPT" and user is not None and value is not None else None
+        if a is None or a == 0:
+            continue
+        key = (user, "Control" if a == 1 else "Test")
+        starts[key] = min(starts.get(key, at.date()), at.date())
+    latest = {}
+    for user, at, ads, contacts, notes in perms:
+        if user is None:
+            continue
+        state = (at, int(ads == "authorized"), int(contacts == "granted"), int(notes == "granted"))
+        latest[(user, at.date())] = max(latest.get((user, at.date()), state), state)
+    out = set()
+    for (user, group), start in starts.items():
+        day, state = start, (0, 0, 0)
+        while day <= as_of:
+            if day == start:
+                if seed:
+                    days = [d for (u, d) in latest if u == user and d <= start]
+                    state = latest[(user, max(days))][1:] if days else (0, 0, 0)
+                else:
+                    state = latest[(user, day)][1:] if (user, day) in latest else (0, 0, 0)
+            elif (user, day) in latest:
+                state = latest[(user, day)][1:]
+            out.add((day, user, group, *state))
+            day += pd.Timedelta(days=1).to_pytimedelta()
+    return out
+
+
+def test_experiment_permissions_match_brute_force(spark):
+    # Made-up users: one in both arms, one enrolled after the end date, one without permission events.
+    flags = [
+        (1, T(2024, 1, 2, 9), "AB_PROMPT", " 2 "), (1, T(2024, 1, 3, 9), "AB_PROMPT", "1"),
+        (1, T(2024, 1, 1, 9), "AB_PROMPT", "0"), (2, T(2024, 1, 4, 23, 59), "AB_PROMPT", "3"),
+        (3, T(2024, 1, 1, 0), "AB_PROMPT", "x"), (4, T(2024, 1, 9), "AB_PROMPT", "2"),
+        (5, T(2024, 1, 6, 12), "AB_PROMPT", "2"), (None, T(2024, 1, 2), "AB_PROMPT", "2"),
+        (2, T(2024, 1, 1), "OTHER", "1"), (6, T(2024, 1, 5), "AB_PROMPT", None),
+    ]
+    perms = [
+        (1, T(2023, 12, 30, 8), "authorized", "granted", "granted"),
+        (1, T(2024, 1, 3, 9), "authorized", None, "denied"),
+        (1, T(2024, 1, 3, 9), "denied", "granted", "denied"),
+        (1, T(2024, 1, 5, 17), "denied", "denied", "granted"),
+        (1, T(2024, 1, 9, 1), "authorized", "granted", "granted"),
+        (2, T(2024, 1, 4, 23, 59, 59), "authorized", "granted", None),
+        (2, T(2024, 1, 2), None, "granted", "granted"),
+        (None, T(2024, 1, 3), "authorized", "granted", "granted"),
+        (4, T(2024, 1, 8), "authorized", "granted", "granted"),
+    ]
+    flags_df = spark.createDataFrame(flags, FLAG_EVENTS)
+    perms_df = spark.createDataFrame(perms, USER_PERMISSIONS_GRANTED)
+    as_of = date(2024, 1, 8)
+    for seed in (False, True):
+        out = experiments.experiment_permissions_daily(flags_df, perms_df, "AB_PROMPT", as_of, seed_from_history=seed)
+        got = [tuple(r) for r in out.collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == _brute_permissions(flags, perms, as_of, seed)
+
+
 def _brute_filled(events: pd.DataFrame, as_of: date) -> set:
     out = set()
     events = events[events.user_id.notna()]
