@@ -313,11 +313,14 @@ def _entry_before(a: str, b: str) -> Column:
 def calendar_double_bookings(calendar_events: DataFrame) -> DataFrame:
     """Pairs of accepted, confirmed entries of one person that overlap in time.
 
-    Entries are bucketed by the days they touch and matched within a person
-    and day, and a pair is kept only on the day its overlap begins.  The
-    join therefore never compares entries of different days, so a person
-    with a huge calendar is split into many small per-day joins instead of
-    one all-pairs comparison.
+    In a pair the first entry starts no later than the second, so the two
+    overlap exactly when the second starts before the first ends.  The first
+    entry is therefore expanded into the clock hours it covers and the second
+    is keyed by the one hour in which it starts; the equi-join on person and
+    hour finds every pair exactly once.  Only one side is expanded, and a
+    person's entries are compared only with those touching the same hour, so
+    a crowded calendar becomes many small per-hour joins instead of one
+    all-pairs comparison of the person or of a whole day.
     """
     entries = (
         _accepted(calendar_events)
@@ -325,20 +328,21 @@ def calendar_double_bookings(calendar_events: DataFrame) -> DataFrame:
         .distinct()
         .select("email", "summary", "start_at", "end_at")
     )
-    last_day = F.to_date(F.col("end_at") - F.expr("INTERVAL 1 MICROSECOND"))
-    by_day = entries.withColumn("day", F.explode(F.sequence(F.to_date("start_at"), last_day)))
-    a, b = by_day.alias("a"), by_day.alias("b")
-    overlap_start = F.greatest(F.col("a.start_at"), F.col("b.start_at"))
-    overlap_end = F.least(F.col("a.end_at"), F.col("b.end_at"))
+    first_hour = F.date_trunc("hour", F.col("start_at"))
+    last_hour = F.date_trunc("hour", F.col("end_at") - F.expr("INTERVAL 1 MICROSECOND"))
+    covering = entries.withColumn(
+        "hour", F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR")))
+    ).alias("a")
+    starting = entries.withColumn("hour", first_hour).alias("b")
     cond = (
         (F.col("a.email") == F.col("b.email"))
-        & (F.col("a.day") == F.col("b.day"))
-        & (F.col("a.start_at") < F.col("b.end_at"))
+        & (F.col("a.hour") == F.col("b.hour"))
         & (F.col("b.start_at") < F.col("a.end_at"))
         & _entry_before("a", "b")
-        & (F.col("a.day") == F.to_date(overlap_start))
     )
-    pairs = a.join(b, cond)
+    pairs = covering.join(starting, cond)
+    overlap_start = F.greatest(F.col("a.start_at"), F.col("b.start_at"))
+    overlap_end = F.least(F.col("a.end_at"), F.col("b.end_at"))
     return pairs.select(
         F.col("a.email").alias("email"),
         F.col("a.summary").alias("first_summary"),

@@ -382,3 +382,42 @@ def test_rostering_meeting_hours_shadow_later_days(spark):
     got = sorted((r.date_, r.meeting_code, round(r.meetings_hours, 6)) for r in out)
     # The start piece counts hour and minute parts only (26 h -> 2 h); the Tuesday meeting is shadowed.
     assert got == [(date(2024, 1, 1), "MT", 2.0), (date(2024, 1, 3), "MT", 1.0)]
+
+
+def _brute_double_bookings(rows: list) -> set:
+    entries = sorted({(e, m, s, t) for e, m, s, t, ok, st in rows if ok == "accepted" and st == "confirmed" and t > s},
+                     key=lambda r: (r[0], r[2], r[3], r[1] is not None, r[1] or ""))
+    out = set()
+    for i, a in enumerate(entries):
+        for b in entries[i + 1:]:
+            if a[0] == b[0] and a[2] < b[3] and b[2] < a[3]:
+                start, end = max(a[2], b[2]), min(a[3], b[3])
+                out.add((a[0], a[1], a[2], b[1], b[2], round((end - start).total_seconds() / 60, 6)))
+    return out
+
+
+def test_double_bookings_match_brute_force(spark):
+    # Made-up calendars: hour and midnight edges, multi-day entries, equal starts, touching entries,
+    # NULL titles, repeated rows and rows that are not accepted or confirmed.
+    ok = ("accepted", "confirmed")
+    rows = [
+        ("a@x.test", "one", T(2024, 1, 1, 9), T(2024, 1, 1, 10), *ok),
+        ("a@x.test", "two", T(2024, 1, 1, 10), T(2024, 1, 1, 11), *ok),
+        ("a@x.test", "long", T(2024, 1, 1, 8, 30), T(2024, 1, 3, 0, 0), *ok),
+        ("a@x.test", "long", T(2024, 1, 1, 8, 30), T(2024, 1, 3, 0, 0), *ok),
+        ("a@x.test", None, T(2024, 1, 1, 9), T(2024, 1, 1, 10), *ok),
+        ("a@x.test", "same", T(2024, 1, 1, 9), T(2024, 1, 1, 9, 30), *ok),
+        ("a@x.test", "late", T(2024, 1, 2, 23, 59, 59, 999999), T(2024, 1, 3, 0, 30), *ok),
+        ("a@x.test", "next", T(2024, 1, 3, 0, 0), T(2024, 1, 3, 1), *ok),
+        ("a@x.test", "empty", T(2024, 1, 1, 9, 15), T(2024, 1, 1, 9, 15), *ok),
+        ("a@x.test", "declined", T(2024, 1, 1, 9), T(2024, 1, 1, 12), "declined", "confirmed"),
+        ("a@x.test", "tentative", T(2024, 1, 1, 9), T(2024, 1, 1, 12), "accepted", "tentative"),
+        ("b@x.test", "other person", T(2024, 1, 1, 9), T(2024, 1, 1, 10), *ok),
+        ("b@x.test", "overnight", T(2024, 1, 1, 22), T(2024, 1, 2, 2), *ok),
+        ("b@x.test", "early", T(2024, 1, 2, 1, 59), T(2024, 1, 2, 3), *ok),
+    ]
+    df = spark.createDataFrame(rows, CALENDAR_EVENTS)
+    got = [(r.email, r.first_summary, r.first_start, r.second_summary, r.second_start, round(r.overlap_minutes, 6))
+           for r in support.calendar_double_bookings(df).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == _brute_double_bookings(rows)
