@@ -151,10 +151,20 @@ def ticket_message_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ticket_stats(ticket_messages: DataFrame) -> DataFrame:
-    return ticket_messages.groupBy("ticket_id").agg(
-        F.count_distinct("message_id").alias("messages_count"),
-        F.count_distinct(F.when(_customer(F.col("author_id")), F.col("message_id"))).alias("customer_messages"),
-        F.max(_reply(ticket_messages)).alias("__replied"),
+    """Per ticket: distinct messages, distinct customer messages, and whether an agent replied.
+
+    Copies are folded per (ticket, message) first and then counted per
+    ticket; both steps combine map-side, so neither the rows are doubled
+    for two distinct counts nor a busy ticket reaches one task raw.
+    """
+    per_message = ticket_messages.groupBy("ticket_id", "message_id").agg(
+        F.max(_customer(F.col("author_id"))).alias("__customer"),
+        F.max(_reply(ticket_messages)).alias("__reply"),
+    )
+    return per_message.groupBy("ticket_id").agg(
+        F.count("message_id").alias("messages_count"),
+        F.count(F.when(F.col("__customer"), F.lit(1))).alias("customer_messages"),
+        F.max("__reply").alias("__replied"),
     )
 
 
