@@ -105,7 +105,9 @@ def merge_by_key(
     key, and only the buckets the update touches are read and rewritten:
     their merged rows are first materialised in the reliable checkpoint
     folder, then written back with dynamic partition overwrite.  Merging the
-    same update again leaves the table as it was.
+    same update again leaves the table as it was.  Rows are range-clustered
+    by bucket and key before the write, so each task writes one or two
+    buckets and a large bucket is spread over many tasks rather than one.
     """
     from tallyframe.session import checkpoint_dir
 
@@ -113,7 +115,7 @@ def merge_by_key(
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = updates.withColumn("key_bucket", bucket)
     if not path_exists(spark, target):
-        write_partitions(incoming.repartition("key_bucket"), target, ["key_bucket"])
+        write_partitions(incoming, target, ["key_bucket"], cluster_by=keys)
         return
     checkpoint_dir(spark)
     current = spark.read.parquet(target)
@@ -122,4 +124,4 @@ def merge_by_key(
         incoming.select(*keys), list(keys), "left_anti"
     )
     merged = kept.unionByName(incoming.select(*current.columns)).checkpoint(eager=True)
-    write_partitions(merged.repartition("key_bucket"), target, ["key_bucket"])
+    write_partitions(merged, target, ["key_bucket"], cluster_by=keys)

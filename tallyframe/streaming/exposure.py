@@ -25,7 +25,8 @@ def merge_earliest(batch_first: DataFrame, target: str, buckets: int = BUCKETS)
     """Upsert first exposures into ``target`` by (user, arm), keeping the earliest date.
 
     Only the hash buckets of the keys in the batch are read, merged,
-    materialised in the checkpoint folder and rewritten.
+    materialised in the checkpoint folder and rewritten, range-clustered by
+    bucket and key so a large bucket is written by many tasks.
     """
     spark = batch_first.sparkSession
     bucket = F.pmod(F.xxhash64("user_id", "arm"), F.lit(buckets)).cast("int")
@@ -40,7 +41,7 @@ def merge_earliest(batch_first: DataFrame, target: str, buckets: int = BUCKETS)
             .agg(F.min("experiment_start").alias("experiment_start"))
             .checkpoint(eager=True)
         )
-    write_partitions(incoming, target, ["key_bucket"])
+    write_partitions(incoming, target, ["key_bucket"], cluster_by=["user_id", "arm"])
 
 
 def stream_experiment_first_exposure(
