@@ -421,3 +421,27 @@ def test_double_bookings_match_brute_force(spark):
            for r in support.calendar_double_bookings(df).collect()]
     assert len(got) == len(set(got))
     assert set(got) == _brute_double_bookings(rows)
+
+
+def test_double_bookings_match_brute_force_on_random_calendars(spark):
+    import random
+    from datetime import timedelta
+
+    # Made-up calendars: three people, minute-aligned starts over four days, lengths from zero
+    # to thirty hours, some repeated rows and some entries that are not accepted.
+    for seed in (3, 11):
+        rnd = random.Random(seed)
+        rows = []
+        for _ in range(300):
+            start = T(2024, 3, 1) + timedelta(minutes=rnd.randrange(4 * 24 * 60))
+            length = rnd.choice([0, 15, 30, 45, 60, 90, 120, 600, 1800, rnd.randrange(1, 1800)])
+            row = (rnd.choice(["p@x.test", "q@x.test", "r@x.test"]), rnd.choice(["a", "b", None]),
+                   start, start + timedelta(minutes=length), rnd.choice(["accepted"] * 4 + ["declined"]), "confirmed")
+            rows.append(row)
+            if rnd.random() < 0.05:
+                rows.append(row)
+        df = spark.createDataFrame(rows, CALENDAR_EVENTS)
+        got = [(r.email, r.first_summary, r.first_start, r.second_summary, r.second_start, round(r.overlap_minutes, 6))
+               for r in support.calendar_double_bookings(df).collect()]
+        assert len(got) == len(set(got)) > 500
+        assert set(got) == _brute_double_bookings(rows)
