@@ -66,10 +66,22 @@ def load_calendar_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_task_logs(task_logs: DataFrame, support_tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct task logs (action lower-cased) of known tasks, and logs of unknown tasks."""
-    distinct = task_logs.distinct().withColumn("action", F.lower("action"))
+    """Distinct task logs (action lower-cased) of known tasks, and logs of unknown tasks.
+
+    Whether a task is known depends only on ``task_id``, which is part of
+    every duplicate's key, so each side is split off first and deduplicated
+    after: the quarantine side only deduplicates the (few) unknown logs
+    instead of a second full pass over every log.
+    """
     known = support_tasks.select(F.col("id").alias("task_id"))
-    return distinct.join(known, "task_id", "left_semi"), distinct.join(known, "task_id", "left_anti")
+
+    def deduped(df: DataFrame) -> DataFrame:
+        return df.distinct().withColumn("action", F.lower("action"))
+
+    return (
+        deduped(task_logs.join(known, "task_id", "left_semi")),
+        deduped(task_logs.join(known, "task_id", "left_anti")),
+    )
 
 
 def load_task_logs(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
