@@ -69,18 +69,24 @@ def append_new_messages(batch: DataFrame, table: str, quarantine: str | None = N
     is replayed after a failure at any point ends with each row once.
     """
     spark = batch.sparkSession
-    fresh = classify_messages(batch.dropDuplicates(["message_id"]))
-    dates = [r[0] for r in fresh.select("message_date").distinct().collect()]
-    new_rows = _not_yet_in(spark, fresh, table, dates)
-    if quarantine is not None:
-        bad = new_rows.filter(F.col("author_num").isNull()).withColumn(
-            "reason",
-            F.when(F.col("author_id").isNull(), F.lit("missing_author")).otherwise(F.lit("unreadable_author")),
-        )
-        _not_yet_in(spark, bad, quarantine, dates).write.mode("append").partitionBy("message_date").parquet(
-            quarantine
-        )
-    new_rows.write.mode("append").partitionBy("message_date").parquet(table)
+    # The deduplicated batch feeds the date list, the quarantine and the table;
+    # it is kept for the batch so the files are read and shuffled once.  A lost
+    # cached block is recomputed from the batch's files, so this is only a cache.
+    fresh = classify_messages(batch.dropDuplicates(["message_id"])).persist()
+    try:
+        dates = [r[0] for r in fresh.select("message_date").distinct().collect()]
+        new_rows = _not_yet_in(spark, fresh, table, dates)
+        if quarantine is not None:
+            bad = new_rows.filter(F.col("author_num").isNull()).withColumn(
+                "reason",
+                F.when(F.col("author_id").isNull(), F.lit("missing_author")).otherwise(F.lit("unreadable_author")),
+            )
+            _not_yet_in(spark, bad, quarantine, dates).write.mode("append").partitionBy("message_date").parquet(
+                quarantine
+            )
+        new_rows.write.mode("append").partitionBy("message_date").parquet(table)
+    finally:
+        fresh.unpersist()
     return dates
 
 
