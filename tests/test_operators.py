@@ -165,6 +165,23 @@ def test_credit_events_suppresses_fallback_already_credited(spark):
     assert sorted((r.login or "", r.task_id) for r in out) == [("", 1), ("x", 1), ("y", 1)]
 
 
+def test_credit_events_matches_a_plain_filter_on_random_rows(spark):
+    from collections import Counter
+
+    rnd = random.Random(7)
+    logins = ["a", "b", "c", None]
+    primary = [(rnd.choice(logins), rnd.choice([1, 2, 3, None]), "p") for _ in range(40)]
+    secondary = [(rnd.choice(logins), rnd.choice([1, 2, 3, None]), "s", rnd.choice([True, False, None]))
+                 for _ in range(300)]
+    p_df = spark.createDataFrame(primary, "login string, task_id int, src string")
+    s_df = spark.createDataFrame(secondary, "login string, task_id int, src string, may_drop boolean")
+    out = credit_events(p_df, s_df, ["login", "task_id"], F.col("may_drop"))
+    got = Counter(tuple(r) for r in out.collect())
+    earned = {(l, t) for l, t, _ in primary if l is not None and t is not None}
+    kept = [(l, t, src) for l, t, src, drop in secondary if not (drop and (l, t) in earned)]
+    assert got == Counter(primary + kept)
+
+
 def test_previous_in_time_equals_a_plain_lag_on_a_hot_key(spark):
     from tallyframe.operators.calendar import previous_in_time
 
