@@ -16,7 +16,7 @@ from tallyframe.llm.automaton import SuffixAutomaton
 from tallyframe.llm.storage import read_documents
 from tallyframe.llm.words import split_words, strings, text_chunks
 
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 END = "\n"  # stands for the end-of-word mark: never part of a piece
 
 
@@ -123,7 +123,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, digest: bool = False, id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary_path)
         text_of = encoder.text.__getitem__
-        for chunk in text_chunks(batches, max_bytes=8 << 20):
+        for chunk in text_chunks(batches):
             codes, offsets, words = split_words(chunk["text"])
             each = list(map(encoder.word, strings(words)))
             packed = [np.array(ids, "<u4").tobytes() for ids in each]

@@ -23,7 +23,7 @@ from tallyframe.llm.words import split_words, strings, sums, text_chunks
 
 UNKNOWN = "und"
 #: Bounds of the labelled sample: words kept for each language, and languages.
-SAMPLE_WORDS = 8_000
+SAMPLE_WORDS = 3_000
 SAMPLE_LANGUAGES = 200
 
 

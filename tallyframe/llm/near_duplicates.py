@@ -152,18 +152,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         if joined is None:
             known = members.withColumn("class", F.col("id"))
         else:
-            known = members.join(joined.withColumnRenamed("component", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
-        leader = F.min(F.struct("id", "class")) if turn == 0 else F.min_by(F.struct("id", "class"), F.xxhash64("id", F.lit(turn)))
-        leaders = materialise(
-            known.groupBy("bucket").agg(leader.alias("leader"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket", "leader"),
-            "bucket-leaders",
-        )
-        pairs = known.join(leaders, "bucket").where("class <> leader.class").select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct()
+            known = members.join(joined.withColumnRenamed("component", "class"), "id", "left")
+            known = materialise(known.select("bucket", "id", F.coalesce("class", "id").alias("class")), "member-classes")
+        leader = F.min_by(F.struct("id", "class"), F.xxhash64("id", F.lit(turn))) if turn else F.min(F.struct("id", "class"))
+        apart = known.groupBy("bucket").agg(leader.alias("leader"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        led = materialise(known.join(apart.select("bucket", "leader"), "bucket"), "led-members")
+        pairs = led.where("class <> leader.class").select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct()
         found = materialise(_linked(pairs, bags, least), "near-links")
         if turn and found.isEmpty():
             break
         links = links.union(found)
         joined = connected_components(links)
+        members = led.select("bucket", "id")  # buckets whose documents are all in one class are done
     return signed.select("id").distinct().join(joined, "id", "left").select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id"))
 
 
