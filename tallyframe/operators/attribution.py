@@ -78,9 +78,9 @@ def weighted_score(
 
     Amounts are summed per key and category first, then weighted; categories
     without a weight give NULL, which the final sum skips (NULL when all
-    are).  The weights are a fixed lookup, broadcast by hint.
+    are).  Spark broadcasts the weights if they are small.
     """
     per_category = df.groupBy(*keys, category).agg(F.sum(amount).alias("__amount"))
-    lookup = F.broadcast(weights.select(F.col(weight_key).alias(category), F.col(weight_col).alias("__w")))
+    lookup = weights.select(F.col(weight_key).alias(category), F.col(weight_col).alias("__w"))
     weighted = per_category.join(lookup, category, "left")
     return weighted.groupBy(*keys).agg(F.sum(F.col("__amount") * F.col("__w")).alias(out))

@@ -501,8 +501,8 @@ def provider_scorecard_job(
     card = provider_scorecard(
         read_table(spark, data_dir, "print_orders"), read_table(spark, data_dir, "print_items")
     )
-    save_new_table(card.coalesce(1), target, name=table_name)
-    return spark.table(table_name) if table_name else spark.read.parquet(target)
+    save_new_table(card, target, name=table_name)
+    return spark.table(table_name) if table_name else spark.read.schema(card.schema).parquet(target)
 
 
 def provider_monthly_scorecard(print_orders: DataFrame, print_items: DataFrame) -> DataFrame:

@@ -282,3 +282,11 @@ def experiment_permissions_daily(
     runs = changes.withColumn("__run_end", run_end)
     days = runs.select(*keys, *PERMISSIONS, F.explode(F.sequence("date_", "__run_end")).alias("date_"))
     return days.select("date_", "user_id", "experiment_group", *[F.col(p).cast("int") for p in PERMISSIONS])
+
+
+def experiment_permissions_daily_job(spark: SparkSession, data_dir: str, flag: str = DEFAULT_FLAG, as_of: date | str | None = None) -> DataFrame:
+    """Permissions of the experiment's users by day, by default up to the latest exposure on record."""
+    prepare(spark)
+    flags = read_table(spark, data_dir, "flag_events")
+    as_of = as_of or flags.agg(F.to_date(F.max("event_at"))).first()[0]
+    return experiment_permissions_daily(flags, read_table(spark, data_dir, "permission_events"), flag, as_of)

@@ -4,7 +4,7 @@ credits, daily scores, the period report, and roster and calendar checks.
 Stages feed each other as DataFrames::
 
     agent_shifts, agents ------------> agent_shift_hours ---------------+
-    calendar_events, agents ---------> agent_meeting_hours -------------+--> productivity_report
+    calendar_events, agents ---------> agent_meeting_hours_by_day ------+--> productivity_report
     support_tasks, task_logs, gusers -> task_credits ---+               |
     tickets, ticket_messages, admins -> ticket_credits -+-> daily_productivity
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import day_of, minutes_between, period_start
 from tallyframe.functions.text import drop_suffix, normalised_code, starts_with, strip_domains, whole_number
 from tallyframe.operators.attribution import credit_events, weighted_score
-from tallyframe.operators.calendar import densify_periods, period_spine
+from tallyframe.operators.calendar import period_spine
 from tallyframe.operators.text import classify_by_rules
 from tallyframe.operators.worktime import code_lookup, deduct_capped, hours_with_carry, remove_overlap, split_at_midnight, union_minutes
 from tallyframe.plans import rules
@@ -214,16 +214,16 @@ def meeting_code_classification(calendar_events: DataFrame, meeting_rules=None)
     return labelled
 
 
-MEETING_CODE_CLASSIFICATION_SQL = """
+_TITLE_CODE = "CASE {} END".format(
+    " ".join(
+        "WHEN {} THEN '{}'".format(" OR ".join(f"summary ILIKE '{pattern}'" for pattern in patterns), code)
+        for code, patterns in rules.meeting_rules()
+    )
+)
+
+MEETING_CODE_CLASSIFICATION_SQL = f"""
 SELECT email, summary, start_at, end_at,
-  CASE WHEN summary ILIKE 'pr-%' OR summary ILIKE 'pr -%' THEN 'PR'
-       WHEN summary ILIKE 'poc-%' OR summary ILIKE 'poc -%' THEN 'POC'
-       WHEN summary ILIKE 'tr-%' OR summary ILIKE 'tr -%' THEN 'TR'
-       WHEN summary ILIKE 'bs-%' OR summary ILIKE 'bs -%' THEN 'BS'
-       WHEN summary ILIKE '121-%' OR summary ILIKE '121 -%' THEN '121'
-       WHEN summary ILIKE 'mt-%' OR summary ILIKE 'mt -%' THEN 'MT'
-       WHEN summary ILIKE 'o-%' OR summary ILIKE 'o -%' THEN 'O'
-       WHEN summary ILIKE '%all hand%' THEN 'AH' END AS meeting_code
+  {_TITLE_CODE} AS meeting_code
 FROM calendar_events
 WHERE meeting_code IS NOT NULL
 """
@@ -401,16 +401,9 @@ def agent_meeting_hours_by_day(calendar_events: DataFrame, agents: DataFrame, me
     )
 
 
-AGENT_MEETING_HOURS_BY_DAY_SQL = """
+AGENT_MEETING_HOURS_BY_DAY_SQL = f"""
 WITH a AS (SELECT DISTINCT login, email, end_date FROM agents WHERE end_date IS NOT NULL),
-m AS (SELECT c.*, a.login, CASE WHEN summary ILIKE 'pr-%' OR summary ILIKE 'pr -%' THEN 'PR'
-       WHEN summary ILIKE 'poc-%' OR summary ILIKE 'poc -%' THEN 'POC'
-       WHEN summary ILIKE 'tr-%' OR summary ILIKE 'tr -%' THEN 'TR'
-       WHEN summary ILIKE 'bs-%' OR summary ILIKE 'bs -%' THEN 'BS'
-       WHEN summary ILIKE '121-%' OR summary ILIKE '121 -%' THEN '121'
-       WHEN summary ILIKE 'mt-%' OR summary ILIKE 'mt -%' THEN 'MT'
-       WHEN summary ILIKE 'o-%' OR summary ILIKE 'o -%' THEN 'O'
-       WHEN summary ILIKE '%all hand%' THEN 'AH' END AS meeting_code
+m AS (SELECT c.*, a.login, {_TITLE_CODE} AS meeting_code
       FROM calendar_events c JOIN a ON c.email = a.email AND CAST(c.end_at AS DATE) <= a.end_date
       WHERE c.user_confirmation = 'accepted' AND c.event_status = 'confirmed'),
 p AS (SELECT * FROM (SELECT e.*, CAST(d.d AS DATE) AS date_,
@@ -437,113 +430,9 @@ def agent_meeting_hours_by_day_job(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def clock_minutes(start: Column, end: Column) -> Column:
-    """Hour and minute components of ``end - start``: whole minutes within one day.
-
-    Whole days and seconds of the difference are dropped, and the sign of the
-    difference is kept (a 26-hour span gives 120 minutes).
-    """
-    seconds = F.timestamp_diff("SECOND", start, end)
-    magnitude = F.abs(seconds)
-    within_day = F.floor(F.pmod(magnitude, F.lit(86400)) / 60)
-    return (F.signum(seconds) * within_day).cast("bigint")
-
-
-def agent_meeting_hours(calendar_events: DataFrame, agents: DataFrame, meeting_rules=None) -> DataFrame:
-    """Meeting hours per agent, day and code as rostering counts them.
-
-    A meeting ending on a later date is cut once, at the midnight starting
-    its end date, into a start piece and an end piece; each piece counts the
-    hour and minute parts of its length.  Pieces of an agent's day are
-    ordered by start, end descending and code, and each is credited from the
-    latest end of all earlier pieces of the agent, including start pieces of
-    earlier days that run past midnight.  Only positive totals are kept.
-
-    The latest earlier end is the greater of two parts: within the day, a
-    running maximum over that day's pieces; before the day, a running
-    maximum over a summary with one row per agent and active day.  So the
-    row window never spans more than one agent-day, however long an agent's
-    history is.
-    """
-    meetings = _agent_meetings(calendar_events, agents, meeting_rules)
-    end_midnight = F.to_date("end_at").cast("timestamp_ntz")
-    same_day = F.to_date("start_at") == F.to_date("end_at")
-    pieces = meetings.select(
-        "login",
-        "meeting_code",
-        F.explode(
-            F.when(
-                same_day,
-                F.array(F.struct(F.col("start_at").alias("s"), F.col("end_at").alias("e"))),
-            ).otherwise(
-                F.array(
-                    F.struct(F.col("start_at").alias("s"), end_midnight.alias("e")),
-                    F.struct(end_midnight.alias("s"), F.col("end_at").alias("e")),
-                )
-            )
-        ).alias("piece"),
-    ).select("login", "meeting_code", F.col("piece.s").alias("s"), F.col("piece.e").alias("e"))
-    pieces = pieces.withColumn("date_", F.to_date("s")).withColumn("minutes", clock_minutes(F.col("s"), F.col("e")))
-    w = (
-        Window.partitionBy("login", "date_")
-        .orderBy(F.col("s").asc(), F.col("e").desc(), F.col("meeting_code").asc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    day_ends = pieces.groupBy("login", "date_").agg(F.max("e").alias("__day_end"))
-    before = Window.partitionBy("login").orderBy("date_").rowsBetween(Window.unboundedPreceding, -1)
-    carried = day_ends.select("login", "date_", F.max("__day_end").over(before).alias("__carried"))
-    pieces = pieces.join(carried, ["login", "date_"], "left")
-    covered = F.greatest(F.max("e").over(w), F.col("__carried"))
-    credit = (
-        F.when(covered.isNull() | (F.col("s") >= covered), F.col("minutes"))
-        .when(F.col("e") <= covered, F.lit(0))
-        .otherwise(clock_minutes(covered, F.col("e")))
-    )
-    out = pieces.withColumn("credit", credit).groupBy("date_", "login", "meeting_code").agg(
-        F.sum("credit").alias("__minutes")
-    )
-    return out.filter(F.col("__minutes") > 0).select(
-        "date_", "login", "meeting_code", (F.col("__minutes") / F.lit(60.0)).alias("meetings_hours")
-    )
-
-
-AGENT_MEETING_HOURS_SQL = """
-WITH a AS (SELECT DISTINCT login, email, end_date FROM agents WHERE end_date IS NOT NULL),
-m AS (SELECT * FROM (SELECT c.start_at, c.end_at, a.login, CASE WHEN summary ILIKE 'pr-%' OR summary ILIKE 'pr -%' THEN 'PR'
-       WHEN summary ILIKE 'poc-%' OR summary ILIKE 'poc -%' THEN 'POC'
-       WHEN summary ILIKE 'tr-%' OR summary ILIKE 'tr -%' THEN 'TR'
-       WHEN summary ILIKE 'bs-%' OR summary ILIKE 'bs -%' THEN 'BS'
-       WHEN summary ILIKE '121-%' OR summary ILIKE '121 -%' THEN '121'
-       WHEN summary ILIKE 'mt-%' OR summary ILIKE 'mt -%' THEN 'MT'
-       WHEN summary ILIKE 'o-%' OR summary ILIKE 'o -%' THEN 'O'
-       WHEN summary ILIKE '%all hand%' THEN 'AH' END AS meeting_code
-                     FROM calendar_events c JOIN a ON c.email = a.email AND CAST(c.end_at AS DATE) <= a.end_date
-                     WHERE c.user_confirmation = 'accepted' AND c.event_status = 'confirmed')
-      WHERE meeting_code IS NOT NULL),
-p AS (SELECT login, meeting_code, start_at AS s, end_at AS e FROM m WHERE CAST(start_at AS DATE) = CAST(end_at AS DATE)
-      UNION ALL
-      SELECT login, meeting_code, start_at, CAST(CAST(end_at AS DATE) AS TIMESTAMP) FROM m
-      WHERE CAST(start_at AS DATE) <> CAST(end_at AS DATE)
-      UNION ALL
-      SELECT login, meeting_code, CAST(CAST(end_at AS DATE) AS TIMESTAMP), end_at FROM m
-      WHERE CAST(start_at AS DATE) <> CAST(end_at AS DATE)),
-q AS (SELECT *, CAST(s AS DATE) AS date_,
-             max(e) OVER (PARTITION BY login ORDER BY s, e DESC, meeting_code
-                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
-      FROM p),
-k AS (SELECT date_, login, meeting_code,
-             CASE WHEN pm IS NULL OR s >= pm THEN sign(date_sub('second', s, e))
-                                                  * ((abs(date_sub('second', s, e)) % 86400) // 60)
-                  WHEN e <= pm THEN 0
-                  ELSE sign(date_sub('second', pm, e)) * ((abs(date_sub('second', pm, e)) % 86400) // 60) END AS credit
-      FROM q)
-SELECT date_, login, meeting_code, sum(credit) / 60.0 AS meetings_hours FROM k GROUP BY 1, 2, 3 HAVING sum(credit) > 0
-"""
-
-
 def agent_meeting_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare(spark)
-    return agent_meeting_hours(read_table(spark, data_dir, "calendar_events"), read_table(spark, data_dir, "agents"))
+    """Meeting hours per agent, day and code, the deductions of the productivity report."""
+    return agent_meeting_hours_by_day_job(spark, data_dir)
 
 
 # --------------------------------------------------------------------------- credits
@@ -802,11 +691,18 @@ WHERE login IN (SELECT login FROM agents) GROUP BY 1, 2
 """
 
 
-def daily_productivity_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def daily_productivity_job(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    start_date: date | str | None = None,
+    end_date: date | str | None = None,
+) -> DataFrame:
+    """Daily scores saved by date; with a range only the dates in it are written."""
     prepare(spark)
     target = target or f"{fresh_run_dir(spark, 'daily_productivity')}/scores"
-    save_daily_productivity(_daily_productivity_from(spark, data_dir), target)
-    return spark.read.parquet(target).select("login", F.col("date_").cast("date"), "prod_score_day")
+    save_daily_productivity(_daily_productivity_from(spark, data_dir), target, start_date, end_date)
+    return spark.read.schema("login string, prod_score_day double, date_ date").parquet(target).select("login", F.col("date_").cast("date"), "prod_score_day")
 
 
 def productivity_report(
@@ -818,62 +714,45 @@ def productivity_report(
     start_date: date | str,
     end_date: date | str,
     meeting_cap: Decimal = rules.MEETING_CAP_HOURS,
-    *,
-    corrected: bool = False,
 ) -> DataFrame:
     """Per agent and period: score, hours worked net of meetings, score per hour.
 
-    Work hours are each roster row's hours less the day's meeting hours
-    (capped, and not deducted from a zero-hour shift).  Days in range with
-    non-zero hours or a positive score are rolled up per period; every agent
-    that remains gets every period of the range, NULL where empty.  Scores
-    on days without a roster row do not count, as the rostered hours drive
-    the report.
-
-    With ``corrected=True`` scores on unrostered days count too (the day's
-    rows are matched on date and login from either side) and a day's work
-    hours never go below 0.
+    Hours, meetings and scores meet as one row per agent and day.  A day whose
+    roster was edited counts once, with the most hours any of its rows gives.
+    Meetings reduce the day's hours by at most ``meeting_cap``, never below
+    0.  Scores count on days without a roster row too.  Every agent with hours
+    or a score in the range gets every period of it, NULL where empty.
     """
     lo, hi = F.lit(start_date).cast("date"), F.lit(end_date).cast("date")
-    shifts = shift_hours.filter(F.col("date").between(lo, hi)).select(
-        F.col("date").alias("date_"), "login", F.col("shift_hours").cast("double").alias("shift_hours")
-    )
-    meetings = (
-        meeting_hours.filter(F.col("date_").between(lo, hi))
-        .groupBy("date_", "login")
-        .agg(F.sum("meetings_hours").alias("meetings_hours"))
-    )
-    work = shifts.join(meetings, ["date_", "login"], "left").select(
-        "date_",
-        "login",
-        deduct_capped(F.col("shift_hours"), F.col("meetings_hours"), float(meeting_cap)).alias("work_hours"),
+    nothing = F.lit(None).cast("double")
+
+    def measure(rows: DataFrame, day: str, **measures: Column) -> DataFrame:
+        values = [measures.get(m, nothing).cast("double").alias(m) for m in ("shift", "meetings", "score")]
+        return rows.filter(F.col(day).between(lo, hi)).select(F.col(day).alias("date_"), "login", *values)
+
+    stacked = (
+        measure(shift_hours, "date", shift=F.col("shift_hours"))
+        .unionByName(measure(meeting_hours, "date_", meetings=F.col("meetings_hours")))
+        .unionByName(measure(daily_scores, "date_", score=F.col("prod_score_day")))
     )
-    scores = daily_scores.filter(F.col("date_").between(lo, hi)).select("date_", "login", "prod_score_day")
-    team = distinct_agents(agents).select("login").distinct()
-    if corrected:
-        work = work.withColumn("work_hours", F.greatest(F.col("work_hours"), F.lit(0.0)))
-    daily = (
-        work.join(scores, ["date_", "login"], "full" if corrected else "left")
-        .join(team, "login", "left_semi")
-        .select(
-            "date_",
-            "login",
-            F.coalesce("work_hours", F.lit(0.0)).alias("work_hours"),
-            F.coalesce("prod_score_day", F.lit(0.0)).alias("prod_score_day"),
-        )
-        .filter((F.col("work_hours") != 0) | (F.col("prod_score_day") > 0))
+    days = stacked.groupBy("login", "date_").agg(*(f(c).alias(c) for f, c in ((F.max, "shift"), (F.sum, "meetings"), (F.sum, "score"))))
+    worked = F.greatest(deduct_capped(F.coalesce("shift", F.lit(0.0)), F.col("meetings"), float(meeting_cap)), F.lit(0.0))
+    active = (
+        days.join(distinct_agents(agents).select("login").distinct(), "login", "left_semi")
+        .select("login", "date_", worked.alias("hours"), F.coalesce("score", F.lit(0.0)).alias("score"))
+        .filter("hours > 0 OR score > 0")
     )
-    hourly = F.sum("prod_score_day") / F.nullif(F.sum("work_hours"), F.lit(0.0))
-    rolled = daily.groupBy(period_start("date_", period).alias("date_"), "login").agg(
-        (hourly / F.lit(60.0)).alias("target_perc"),
-        F.sum("prod_score_day").alias("productivity_score"),
-        F.sum("work_hours").alias("hours_worked"),
-        hourly.alias("productivity_hourly"),
+    rolled = active.groupBy("login", period_start("date_", period).alias("date_")).agg(F.sum("score").alias("score"), F.sum("hours").alias("hours"))
+    # One row per agent holds its few periods, so the grid needs no second pass over the inputs.
+    by_agent = rolled.groupBy("login").agg(F.map_from_entries(F.collect_list(F.struct("date_", F.struct("score", "hours")))).alias("periods"))
+    cell = F.try_element_at("periods", F.col("date_"))
+    hourly = F.col("productivity_score") / F.nullif(F.col("hours_worked"), F.lit(0.0))
+    return (
+        period_spine(by_agent, lo, hi, period, "date_")
+        .select("date_", "login", cell["score"].alias("productivity_score"), cell["hours"].alias("hours_worked"))
+        .select("date_", "login", (hourly / F.lit(60.0)).alias("target_perc"), "productivity_score", "hours_worked", hourly.alias("productivity_hourly"))
+        .orderBy("login", "date_")
     )
-    grid = densify_periods(rolled, ["login"], "date_", period, start_date, end_date)
-    return grid.select(
-        "date_", "login", "target_perc", "productivity_score", "hours_worked", "productivity_hourly"
-    ).orderBy("login", "date_")
 
 
 def data_date_range(agent_shifts: DataFrame) -> tuple[date, date]:
@@ -882,32 +761,6 @@ def data_date_range(agent_shifts: DataFrame) -> tuple[date, date]:
     return row["lo"], row["hi"]
 
 
-PRODUCTIVITY_REPORT_SQL = f"""
-WITH sh AS ({AGENT_SHIFT_HOURS_SQL}),
-mh AS ({AGENT_MEETING_HOURS_SQL}),
-dp AS ({DAILY_PRODUCTIVITY_SQL}),
-rng AS (SELECT min(date) AS lo, max(date) AS hi FROM agent_shifts),
-sb AS (SELECT date AS date_, login, CAST(shift_hours AS DOUBLE) AS h FROM sh, rng WHERE date BETWEEN lo AND hi),
-mb AS (SELECT date_, login, sum(meetings_hours) AS mh FROM mh, rng WHERE date_ BETWEEN lo AND hi GROUP BY 1, 2),
-w AS (SELECT sb.date_, sb.login, sb.h - CASE WHEN sb.h > 0 THEN least(coalesce(mb.mh, 0), 7.5) ELSE 0 END AS wh
-      FROM sb LEFT JOIN mb USING (date_, login)),
-pb AS (SELECT date_, login, prod_score_day FROM dp, rng WHERE date_ BETWEEN lo AND hi),
-d AS (SELECT w.date_, w.login, coalesce(w.wh, 0) AS wh, coalesce(pb.prod_score_day, 0) AS p
-      FROM w LEFT JOIN pb USING (date_, login)
-      WHERE w.login IN (SELECT login FROM agents) AND (coalesce(w.wh, 0) <> 0 OR coalesce(pb.prod_score_day, 0) > 0)),
-f AS (SELECT CAST(date_trunc('week', date_) AS DATE) AS date_, login,
-             sum(p) / nullif(sum(wh), 0) / 60 AS tp, sum(p) AS ps, sum(wh) AS hw, sum(p) / nullif(sum(wh), 0) AS ph
-      FROM d GROUP BY 1, 2),
-g AS (SELECT l.login, CAST(x.d AS DATE) AS date_
-      FROM (SELECT DISTINCT login FROM f) l, rng,
-           generate_series(CAST(date_trunc('week', rng.lo) AS TIMESTAMP), CAST(date_trunc('week', rng.hi) AS TIMESTAMP),
-                           INTERVAL 7 DAY) x(d))
-SELECT g.date_, g.login, f.tp AS target_perc, f.ps AS productivity_score, f.hw AS hours_worked,
-       f.ph AS productivity_hourly
-FROM g LEFT JOIN f USING (date_, login)
-"""
-
-
 def productivity_report_job(
     spark: SparkSession,
     data_dir: str,
@@ -937,7 +790,7 @@ def productivity_report_job(
         scores = scores.checkpoint(eager=True)
     return productivity_report(
         agent_shift_hours(shifts, agents),
-        agent_meeting_hours(calendar, agents),
+        agent_meeting_hours_by_day(calendar, agents),
         scores,
         agents,
         period,

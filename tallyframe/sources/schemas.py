@@ -102,6 +102,22 @@ USER_PERMISSIONS_GRANTED = _schema(
     ("notifications_permissions", STRING),
 )
 
+# The trading tables as they are delivered; the reports take orders and
+# alerts by instrument, for which the symbol stands here.
+TRADES = _schema(
+    ("id", BIGINT),
+    ("user_id", BIGINT),
+    ("symbol", STRING),
+    ("company_name", STRING),
+    ("filled_at", TS),
+    ("side", STRING),
+    ("status", STRING),
+    ("order_value", DecimalType(18, 2)),
+    ("filled_qty", DecimalType(18, 6)),
+    ("filled_avg_price", DecimalType(14, 2)),
+)
+ALERTS = _schema(("user_id", BIGINT), ("symbol", STRING), ("price", BIGINT), ("type", STRING), ("status", STRING))
+
 RAW_TABLES: dict[str, StructType] = {
     "print_orders": PRINT_ORDERS,
     "print_items": PRINT_ITEMS,
@@ -115,4 +131,8 @@ RAW_TABLES: dict[str, StructType] = {
     "tickets": TICKETS,
     "ticket_messages": TICKET_MESSAGES,
     "flag_events": FLAG_EVENTS,
+    "permission_events": USER_PERMISSIONS_GRANTED,
+    "trade_orders": TRADES,
+    "price_alerts": ALERTS,
+    "portfolio_snapshots": TOTAL_INVESTED,
 }

@@ -91,10 +91,6 @@ def write_quarantine(df: DataFrame, path: str, reason: object = None) -> None:
     write_table(out, path)
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def merge_by_key(
     updates: DataFrame, target: str, keys: Sequence[str], buckets: int = 64
 ) -> None:

@@ -16,6 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern that matches just the table, be it one file or a folder of part files; a stream takes no single file by name."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def check_schema(found: StructType, declared: StructType, where: str) -> None:
     """Fail unless every declared column exists in ``found`` with the same type."""
     have = {f.name: f.dataType for f in found.fields}
@@ -46,10 +51,3 @@ def read_table(
     if strict:
         check_schema(spark.read.parquet(path).schema, declared, path)
     return spark.read.schema(declared).parquet(path)
-
-
-def read_path(spark: SparkSession, path: str, schema: StructType, *, strict: bool = False) -> DataFrame:
-    """Read Parquet files at ``path`` with ``schema``; see :func:`read_table`."""
-    if strict:
-        check_schema(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)

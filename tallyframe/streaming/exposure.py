@@ -16,8 +16,8 @@ from tallyframe.plans.experiments import DEFAULT_FLAG, EXPERIMENT_FIRST_EXPOSURE
 from tallyframe.session import checkpoint_dir, fresh_run_dir, prepare
 from tallyframe.sources.schemas import FLAG_EVENTS
 from tallyframe.sources.sinks import path_exists, write_partitions
+from tallyframe.sources.tables import stream_path
 
-FLAG_FILES = "flag_events*.parquet"
 BUCKETS = 64
 
 
@@ -45,12 +45,12 @@ def merge_earliest(batch_first: DataFrame, target: str, buckets: int = BUCKETS)
 
 
 def stream_experiment_first_exposure(
-    spark: SparkSession, source_dir: str, target_dir: str, flag: str, file_glob: str = FLAG_FILES
+    spark: SparkSession, source_dir: str, target_dir: str, flag: str
 ) -> DataFrame:
     """First exposure per user and numeric non-zero arm of ``flag``, fed continuously."""
     prepare(spark)
     table = f"{target_dir}/first_exposure"
-    stream = spark.readStream.schema(FLAG_EVENTS).option("pathGlobFilter", file_glob).parquet(source_dir)
+    stream = spark.readStream.schema(FLAG_EVENTS).parquet(stream_path(source_dir, "flag_events"))
 
     def merge_batch(batch: DataFrame, _epoch: int) -> None:
         merge_earliest(experiment_first_exposure(batch, flag), table)
@@ -62,7 +62,8 @@ def stream_experiment_first_exposure(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table).select("user_id", "arm", "experiment_group", "experiment_start")
+    schema = experiment_first_exposure(spark.createDataFrame([], FLAG_EVENTS), flag).schema
+    return spark.read.schema(schema).parquet(table).select("user_id", "arm", "experiment_group", "experiment_start")
 
 
 STREAM_EXPERIMENT_FIRST_EXPOSURE_SQL = EXPERIMENT_FIRST_EXPOSURE_SQL

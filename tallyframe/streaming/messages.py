@@ -20,8 +20,8 @@ from tallyframe.plans import rules
 from tallyframe.session import fresh_run_dir, prepare
 from tallyframe.sources.schemas import TICKET_MESSAGES
 from tallyframe.sources.sinks import path_exists, write_partitions
+from tallyframe.sources.tables import stream_path
 
-MESSAGE_FILES = "ticket_messages*.parquet"
 MESSAGE_COLUMNS = [f.name for f in TICKET_MESSAGES.fields]
 
 
@@ -44,14 +44,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_stream(spark: SparkSession, source_dir: str, file_glob: str = MESSAGE_FILES) -> DataFrame:
-    """Message files under ``source_dir`` matching ``file_glob``, read as a stream."""
-    return (
-        spark.readStream.schema(TICKET_MESSAGES)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 64)
-        .parquet(source_dir)
-    )
+def message_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The files of the message table in ``source_dir`` as a stream; all that are there make one batch."""
+    return spark.readStream.schema(TICKET_MESSAGES).parquet(stream_path(source_dir, "ticket_messages"))
 
 
 def _not_yet_in(spark: SparkSession, batch: DataFrame, table: str, dates: list) -> DataFrame:
@@ -84,15 +79,14 @@ def append_new_messages(batch: DataFrame, table: str, quarantine: str | None = N
             _not_yet_in(spark, bad, quarantine, dates).write.mode("append").partitionBy("message_date").parquet(
                 quarantine
             )
-        new_rows.write.mode("append").partitionBy("message_date").parquet(table)
+        # Rows sorted into date ranges: a task writes into a few dates, not a file into each.
+        new_rows.repartitionByRange("message_date", "message_id").write.mode("append").partitionBy("message_date").parquet(table)
     finally:
         fresh.unpersist()
     return dates
 
 
-def load_ticket_messages(
-    spark: SparkSession, source_dir: str, target_dir: str, file_glob: str = MESSAGE_FILES
-) -> DataFrame:
+def load_ticket_messages(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Load new message files into ``<target>/messages``, once per message.
 
     Picks up only files not loaded before (progress lives in
@@ -103,7 +97,7 @@ def load_ticket_messages(
     prepare(spark)
     table, quarantine = f"{target_dir}/messages", f"{target_dir}/quarantine"
     query = (
-        message_stream(spark, source_dir, file_glob)
+        message_stream(spark, source_dir)
         .writeStream.foreachBatch(lambda batch, _epoch: append_new_messages(batch, table, quarantine))
         .option("checkpointLocation", f"{target_dir}/_progress")
         .trigger(availableNow=True)
@@ -150,9 +144,7 @@ def refresh_counts(batch: DataFrame, seen: str, counts: str) -> None:
     write_partitions(daily_message_counts(recorded), counts, ["date_"])
 
 
-def stream_agent_message_counts(
-    spark: SparkSession, source_dir: str, target_dir: str, file_glob: str = MESSAGE_FILES
-) -> DataFrame:
+def stream_agent_message_counts(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Streaming count of agent, customer and other messages per ticket and day.
 
     Progress is kept in ``<target>/_progress``; results live in
@@ -162,7 +154,7 @@ def stream_agent_message_counts(
     prepare(spark)
     seen, counts = f"{target_dir}/seen", f"{target_dir}/counts"
     query = (
-        message_stream(spark, source_dir, file_glob)
+        message_stream(spark, source_dir)
         .writeStream.foreachBatch(lambda batch, _epoch: refresh_counts(batch, seen, counts))
         .option("checkpointLocation", f"{target_dir}/_progress")
         .trigger(availableNow=True)

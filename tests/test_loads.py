@@ -92,7 +92,8 @@ def _messages(spark, rows, folder, name):
     """Write ``rows`` as one Parquet file, the way message files arrive."""
     columns = list(zip(*rows))
     table = pa.table({f.name: pa.array(list(c), f.type) for f, c in zip(MESSAGE_ARROW, columns)}, schema=MESSAGE_ARROW)
-    pq.write_table(table, os.path.join(folder, name))
+    os.makedirs(os.path.join(folder, "ticket_messages.parquet"), exist_ok=True)
+    pq.write_table(table, os.path.join(folder, "ticket_messages.parquet", name))
 
 
 def test_message_load_picks_up_new_files_once(spark, scratch):
@@ -103,7 +104,7 @@ def test_message_load_picks_up_new_files_once(spark, scratch):
         (2, 10, "6001", "comment", "thanks", T(2024, 1, 2, 10)),
         (3, 11, "5-legacy-1", "comment", "old", T(2024, 1, 3, 9)),
     ]
-    _messages(spark, batch_a, source, "ticket_messages_a.parquet")
+    _messages(spark, batch_a, source, "part-0.parquet")
     assert load_ticket_messages(spark, source, target).count() == 3
     assert load_ticket_messages(spark, source, target).count() == 3
     batch_b = [
@@ -111,7 +112,7 @@ def test_message_load_picks_up_new_files_once(spark, scratch):
         (4, 10, None, "comment", "late", T(2024, 1, 1, 8)),
         (5, 11, "5002", "close", "bye", T(2024, 1, 4, 9)),
     ]
-    _messages(spark, batch_b, source, "ticket_messages_b.parquet")
+    _messages(spark, batch_b, source, "part-1.parquet")
     out = {r.message_id: (r.author_kind, r.author_num) for r in load_ticket_messages(spark, source, target).collect()}
     assert out == {1: ("agent", 5001), 2: ("customer", 6001), 3: ("agent", None), 4: ("unknown", None), 5: ("agent", 5002)}
     quarantined = {r.message_id for r in spark.read.parquet(f"{target}/quarantine").collect()}
@@ -121,10 +122,10 @@ def test_message_load_picks_up_new_files_once(spark, scratch):
 def test_streaming_counts_survive_reruns_and_late_rows(spark, scratch):
     source, target = _fresh(scratch), _fresh(scratch)
     _messages(spark, [(1, 10, "5001", "comment", "a", T(2024, 1, 2, 9)), (2, 10, "6001", "comment", "b", T(2024, 1, 2, 10))],
-              source, "ticket_messages_a.parquet")
+              source, "part-0.parquet")
     stream_agent_message_counts(spark, source, target)
     _messages(spark, [(2, 10, "6001", "comment", "b", T(2024, 1, 2, 10)), (3, 10, None, "note", "c", T(2024, 1, 2, 8)),
-                      (4, 12, "5001", "comment", "d", T(2024, 1, 5, 8))], source, "ticket_messages_b.parquet")
+                      (4, 12, "5001", "comment", "d", T(2024, 1, 5, 8))], source, "part-1.parquet")
     stream_agent_message_counts(spark, source, target)
     out = {(r.ticket_id, r.date_): tuple(r)[2:] for r in stream_agent_message_counts(spark, source, target).collect()}
     assert out == {(10, date(2024, 1, 2)): (1, 1, 1), (12, date(2024, 1, 5)): (1, 0, 0)}
@@ -136,9 +137,12 @@ def test_streaming_first_exposure_equals_the_batch_report(spark, sf_dir, scratch
     table = pq.read_table(os.path.join(sf_dir, "flag_events.parquet"))
     even = pc.equal(pc.bit_wise_and(pc.month(table["event_at"]), 1), 0)
     # Odd months arrive first; even months, with many earlier events, arrive later.
-    pq.write_table(table.filter(pc.invert(even)), os.path.join(source, "flag_events_1.parquet"))
+    parts = os.path.join(source, "flag_events.parquet")
+    os.makedirs(parts)
+    pq.write_table(table, os.path.join(source, "flag_events_old.parquet"))  # a neighbour that is another table
+    pq.write_table(table.filter(pc.invert(even)), os.path.join(parts, "part-0.parquet"))
     stream_experiment_first_exposure(spark, source, target, "AB_PROMPT")
-    pq.write_table(table.filter(even), os.path.join(source, "flag_events_2.parquet"))
+    pq.write_table(table.filter(even), os.path.join(parts, "part-1.parquet"))
     streamed = stream_experiment_first_exposure(spark, source, target, "AB_PROMPT")
     batch = experiments.experiment_first_exposure(rows, "AB_PROMPT")
     assert sorted(streamed.collect()) == sorted(batch.collect())

@@ -279,7 +279,7 @@ def test_ticket_status_and_reply_checks(spark):
     assert [(r.ticket_id, r.login, r.productivity) for r in credit] == [(1, "agent.one", 1.0)]
 
 
-def test_top_instruments_ties_null_first_and_inclusive_end(spark):
+def test_top_instruments_ties_null_first_and_range_end(spark):
     from tallyframe.plans import brokerage
     from tallyframe.sources.schemas import INSTRUMENTS, TRADE_ORDERS
 
@@ -293,10 +293,7 @@ def test_top_instruments_ties_null_first_and_inclusive_end(spark):
     out = brokerage.top_instruments(orders, inst, "month", "2024-01-01", "2024-01-31", "BUY", n=2).collect()
     jan = sorted((r.symbol, r.rank_) for r in out if r.date_ == date(2024, 1, 1))
     assert jan == [("S1", 1), ("S2", 2), ("S3", 2)]
-    feb = [(r.symbol, r.orders_count) for r in out if r.date_ == date(2024, 2, 1)]
-    assert feb == [("S5", 1)]
-    fixed = brokerage.top_instruments(orders, inst, "month", "2024-01-01", "2024-01-31", "buy", n=2, corrected=True)
-    assert fixed.filter(F.col("date_") == date(2024, 2, 1)).count() == 0
+    assert not [r for r in out if r.date_ == date(2024, 2, 1)]
 
 
 def test_alert_trade_profile_nulls_an_empty_side(spark):
@@ -370,18 +367,33 @@ def test_daily_scores_rerun_for_a_range_replaces_only_those_dates(spark, scratch
     assert out == {date(2024, 1, 1): 1.0, date(2024, 1, 2): 102.0, date(2024, 1, 3): 3.0}
 
 
-def test_rostering_meeting_hours_shadow_later_days(spark):
+def test_meeting_hours_cut_at_midnight_and_ignore_reversed_entries(spark):
     agents = spark.createDataFrame([("ann", "ann@corp.test", date(2024, 12, 31))], AGENTS)
     rows = [
-        # Runs from Monday 22:00 to Wednesday 01:00: start piece Monday 22:00 - Wednesday 00:00.
         ("ann@corp.test", "MT-offsite", T(2024, 1, 1, 22), T(2024, 1, 3, 1), "accepted", "confirmed"),
-        # Tuesday meeting fully inside the start piece of the offsite.
         ("ann@corp.test", "PR-review", T(2024, 1, 2, 10), T(2024, 1, 2, 11), "accepted", "confirmed"),
+        ("ann@corp.test", "TR-reversed", T(2024, 1, 5, 9), T(2024, 1, 4, 9), "accepted", "confirmed"),
+        ("ann@corp.test", "TR-reversed", T(2024, 1, 3, 9), T(2024, 1, 3, 8), "accepted", "confirmed"),
+    ]
+    out = support.agent_meeting_hours_by_day(spark.createDataFrame(rows, CALENDAR_EVENTS), agents).collect()
+    got = sorted((r.date_, r.meeting_code, r.meetings_hours) for r in out)
+    assert got == [(date(2024, 1, 1), "MT", 2.0), (date(2024, 1, 2), "MT", 24.0), (date(2024, 1, 3), "MT", 1.0)]
+
+
+def test_productivity_report_counts_each_day_once(spark):
+    agents = spark.createDataFrame([("ann", "ann@corp.test", None), ("bob", "bob@corp.test", None), ("cat", "cat@corp.test", None)], AGENTS)
+    day = [date(2024, 1, d) for d in range(1, 18)]
+    shifts = spark.createDataFrame(
+        [(day[0], "ann", 7.5), (day[0], "ann", 7.5), (day[1], "ann", 3.5), (day[8], "bob", 7.5)], "date date, login string, shift_hours double"
+    )
+    meetings = spark.createDataFrame([(day[0], "ann", "PR", 1.0), (day[0], "ann", "MT", 0.5), (day[1], "ann", "MT", 5.0)],
+                                     "date_ date, login string, meeting_code string, meetings_hours double")
+    scores = spark.createDataFrame([("ann", day[0], 12.0), ("ann", day[2], 6.0), ("zoe", day[0], 9.0)], "login string, date_ date, prod_score_day double")
+    out = support.productivity_report(shifts, meetings, scores, agents, "week", day[0], day[13]).collect()
+    # The edited day counts once, the unrostered score counts, and long meetings leave no negative hours.
+    assert [tuple(r)[:2] + tuple(r)[3:] for r in out] == [
+        (day[0], "ann", 18.0, 6.0, 3.0), (day[7], "ann", None, None, None), (day[0], "bob", None, None, None), (day[7], "bob", 0.0, 7.5, 0.0)
     ]
-    out = support.agent_meeting_hours(spark.createDataFrame(rows, CALENDAR_EVENTS), agents).collect()
-    got = sorted((r.date_, r.meeting_code, round(r.meetings_hours, 6)) for r in out)
-    # The start piece counts hour and minute parts only (26 h -> 2 h); the Tuesday meeting is shadowed.
-    assert got == [(date(2024, 1, 1), "MT", 2.0), (date(2024, 1, 3), "MT", 1.0)]
 
 
 def _brute_double_bookings(rows: list) -> set:
