@@ -121,6 +121,12 @@ def _linked(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(_verify(least), "a long, b long")
 
 
+def _of_pairs(bags: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The bags of the documents in ``pairs``: after the first round few are left, and only those need to move."""
+    wanted = materialise(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
+    return materialise(bags.join(wanted, "id", "left_semi"), "candidate-bags")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``(id, class_id)`` for every document: the smallest id it is linked with, over any number of links.
 
@@ -157,8 +163,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         leader = F.min_by(F.struct("id", "class"), F.xxhash64("id", F.lit(turn))) if turn else F.min(F.struct("id", "class"))
         apart = known.groupBy("bucket").agg(leader.alias("leader"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         led = materialise(known.join(apart.select("bucket", "leader"), "bucket"), "led-members")
-        pairs = led.where("class <> leader.class").select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct()
-        found = materialise(_linked(pairs, bags, least), "near-links")
+        pairs = led.where("class <> leader.class").select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
+        pairs = materialise(pairs.distinct(), "candidate-pairs")
+        found = materialise(_linked(pairs, _of_pairs(bags, pairs) if turn else bags, least), "near-links")
         if turn and found.isEmpty():
             break
         links = links.union(found)
