@@ -128,9 +128,10 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, digest: bool = False, id
             each = list(map(encoder.word, strings(words)))
             packed = [np.array(ids, "<u4").tobytes() for ids in each]
             spelled = [" ".join(map(text_of, ids)) for ids in each]
+            full = np.fromiter(map(bool, each), bool, len(each))  # not so for a word of white space beyond ASCII
             columns: tuple[list, ...] = ([], [], [])
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                own = codes[a:b].tolist()
+                own = codes[a:b][full[codes[a:b]]].tolist()
                 ids = b"".join(map(packed.__getitem__, own))
                 decoded = " ".join(map(spelled.__getitem__, own))
                 columns[0].append(len(ids) // 4)

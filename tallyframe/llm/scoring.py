@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import materialise, read_documents
-from tallyframe.llm.words import split_words, sums, text_chunks, word_hashes
+from tallyframe.llm.words import single_rows, split_words, sums, text_chunks, word_hashes
 
 #: Words with a class of their own making, and classes for them.
 FREQUENT, CLASSES = 500, 32
@@ -59,15 +59,14 @@ def _parts(words: np.ndarray, parts: int) -> tuple[np.ndarray, list[int]]:
 
 def _ask(parts: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, words, counts in zip(*(batch[c].to_pylist() for c in ("block", "words", "counts"))):
-                words, counts = np.frombuffer(words, np.uint64), np.frombuffer(counts, np.int32)
-                order, cuts = _parts(words, parts)
-                words, counts = words[order], counts[order]
-                out = [(p, block, words[a:b].tobytes(), counts[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                if out:
-                    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["part", "block", "words", "counts"])
+        for row in single_rows(batches):
+            words, counts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.int32)
+            order, cuts = _parts(words, parts)
+            words, counts = words[order], counts[order]
+            out = [(p, row["block"], words[a:b].tobytes(), counts[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            if out:
+                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["part", "block", "words", "counts"])
 
     return ask
 
@@ -120,11 +119,12 @@ def _bigrams(frequent: np.ndarray):
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         border, width = len(frequent) + 1, len(frequent) + 2
         total = np.zeros(width * width, np.int64)
-        for batch in batches:
-            for held, sizes, codes, words in zip(*(batch[c].to_pylist() for c in ("held", "sizes", "codes", "words"))):
-                sizes, codes, train = np.frombuffer(sizes, np.int32), np.frombuffer(codes, np.int32), ~np.array(held, bool)
-                line = _sequences(sizes[train], _indexed(np.frombuffer(words, np.uint64), frequent)[codes[np.repeat(train, sizes)]], border)
-                total += np.bincount(np.concatenate(([border], line[:-1])) * width + line, minlength=width * width) if len(line) else 0
+        for row in single_rows(batches):
+            sizes, codes, train = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["codes"], np.int32), ~np.array(row["held"], bool)
+            place = _indexed(np.frombuffer(row["words"], np.uint64), frequent)
+            line = _sequences(sizes[train], place[codes[np.repeat(train, sizes)]], border)
+            if len(line):
+                total += np.bincount(np.concatenate(([border], line[:-1])) * width + line, minlength=width * width)
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
@@ -214,27 +214,26 @@ def _score(model: Model, parts: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare, border = len(model.frequent), len(model.frequent) + 1
         shift = np.log10(model.tokens + model.known + 1)
-        for batch in batches:
-            for row in batch.to_pylist():
-                sizes, codes, words = (np.frombuffer(row[c], t) for c, t in (("sizes", np.int32), ("codes", np.int32), ("words", np.uint64)))
-                order, _ = _parts(words, parts)
-                counts = np.zeros(len(words), np.int64)
-                answers = sorted(row["answers"] or [], key=lambda x: x["part"])
-                counts[order] = np.frombuffer(b"".join(x["counts"] for x in answers), np.int64)
-                smoothed, place = np.log10(counts + 1), _indexed(words, model.frequent)
-                emission = np.where(place == rare, smoothed - model.rare_total, model.emissions[place])
-
-                offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-                line = model.classes[_sequences(sizes, place[codes], border)]
-                steps = model.transitions[np.concatenate((model.classes[[border]], line[:-1])), line]
-                total = sums(steps, offsets + np.arange(len(offsets))) + sums(emission[codes], offsets)
-                base = sums(smoothed[codes], offsets) + np.log10(model.texts + 1) - (sizes + 1) * shift
-                n_known = sums((counts > 0).astype(np.int64)[codes], offsets) + (model.texts > 0)
-                columns = [row["ids"], row["held"], sizes.astype(np.int64) + 1, n_known, np.full(len(sizes), model.tokens), base, total]
-                kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, kinds)], ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-                )
+        for row in single_rows(batches):
+            sizes, codes, words = (np.frombuffer(row[c], t) for c, t in (("sizes", np.int32), ("codes", np.int32), ("words", np.uint64)))
+            order, _ = _parts(words, parts)
+            counts = np.zeros(len(words), np.int64)
+            answers = sorted(row["answers"] or [], key=lambda x: x["part"])
+            counts[order] = np.frombuffer(b"".join(x["counts"] for x in answers), np.int64)
+            smoothed, place = np.log10(counts + 1), _indexed(words, model.frequent)
+            emission = np.where(place == rare, smoothed - model.rare_total, model.emissions[place])
+
+            offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+            line = model.classes[_sequences(sizes, place[codes], border)]
+            steps = model.transitions[np.concatenate((model.classes[[border]], line[:-1])), line]
+            total = sums(steps, offsets + np.arange(len(offsets))) + sums(emission[codes], offsets)
+            base = sums(smoothed[codes], offsets) + np.log10(model.texts + 1) - (sizes + 1) * shift
+            n_known = sums((counts > 0).astype(np.int64)[codes], offsets) + (model.texts > 0)
+            columns = [row["ids"], row["held"], sizes.astype(np.int64) + 1, n_known, np.full(len(sizes), model.tokens), base, total]
+            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, kinds)], ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+            )
 
     return score
 

@@ -31,6 +31,13 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", max_byt
             start = stop
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row after the other, for tables whose rows hold large arrays."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield from batch.slice(i, 1).to_pylist()
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """``(codes, offsets, vocabulary)``: text ``i`` has the words ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``; NULL has none."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
