@@ -142,12 +142,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialise(texts.mapInArrow(_sign, "id long, key binary, bands array<long>"), "signatures")
     worded = signed.where("key IS NOT NULL")
-    firsts = materialise(worded.groupBy("key").agg(F.min("id").alias("first")), "first-copies")
-    copies = worded.join(firsts, "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    # Equal words have equal bands, so one row stands for all copies from here on.
+    firsts = materialise(worded.groupBy("key").agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "first-copies")
+    copies = worded.select("id", "key").join(firsts.select("key", "first"), "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
-    distinct = worded.join(firsts.select(F.col("first").alias("id"), F.col("key").alias("own")), "id").where("key = own").select("id", F.explode("bands").alias("bucket"))
-    entries = materialise(distinct.distinct(), "band-entries")
-    shared = materialise(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
+    entries = firsts.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
+    shared = materialise(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared-buckets")
     members = materialise(entries.join(shared, "bucket").select("bucket", "id"), "bucket-members")
     bags = materialise(
         texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_bags, "id long, shingles binary").dropDuplicates(["id"]), "shingle-bags"
