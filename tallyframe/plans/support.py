@@ -26,7 +26,7 @@ from tallyframe.operators.text import classify_by_rules
 from tallyframe.operators.worktime import code_lookup, deduct_capped, hours_with_carry, remove_overlap, split_at_midnight, union_minutes
 from tallyframe.plans import rules
 from tallyframe.session import checkpoint_dir, fresh_run_dir, prepare
-from tallyframe.sources.sinks import write_partitions
+from tallyframe.sources.sinks import path_exists, rows_not_in, write_partitions
 from tallyframe.sources.tables import read_table
 
 
@@ -462,12 +462,14 @@ def task_credits(
             "type",
         )
     )
-    logs = task_logs.join(support_tasks.select(F.col("id").alias("task_id"), "type"), "task_id")
-    review = (F.col("type") == "uar") & (
-        F.col("action").isin("create", "resolve", "reject")
-        | ((F.col("action") == "assign") & F.col("extra_info").ilike("bo-compliance%"))
+    # What the texts say is settled before the join: neither they nor logs that earn nothing are shuffled.
+    access = F.col("action").isin("create", "resolve", "reject") | (
+        (F.col("action") == "assign") & F.col("extra_info").ilike("bo-compliance%")
     )
-    awaiting = (F.col("author_email") != "system") & F.col("extra_info").ilike("%awaiting%")
+    waits = (F.col("author_email") != "system") & F.col("extra_info").ilike("%awaiting%")
+    claims = task_logs.select("task_id", "author_email", "created", access.alias("access"), waits.alias("waits")).filter("access OR waits")
+    logs = claims.join(support_tasks.select(F.col("id").alias("task_id"), "type"), "task_id")
+    review, awaiting = (F.col("type") == "uar") & F.col("access"), F.col("waits")
     # One pass over the logs: each log yields zero, one or two candidate credits.
     candidates = logs.select(
         strip_domains("author_email", domains).alias("login"),
@@ -664,18 +666,34 @@ def _daily_productivity_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_productivity(tasks, tickets, task_weights(spark), read_table(spark, data_dir, "agents"))
 
 
+def read_daily_scores(spark: SparkSession, target: str) -> DataFrame:
+    """The saved daily scores at ``target``."""
+    saved = spark.read.schema("login string, prod_score_day double, date_ date").parquet(target)
+    return saved.filter(F.col("login").isNotNull()).select("login", "date_", "prod_score_day")
+
+
 def save_daily_productivity(
     scores: DataFrame, target: str, start_date: date | str | None = None, end_date: date | str | None = None
 ) -> None:
     """Write daily scores partitioned by date; a rerun replaces only the dates it covers.
 
     With a range, only scores dated within it are written, so the other
-    dates of the table stay as they are.
+    dates of the table stay as they are.  A date that has lost all its scores
+    is replaced by one row without a login; readers leave such rows out.
     """
+    spark = scores.sparkSession
+    held = read_daily_scores(spark, target).select("date_").distinct() if path_exists(spark, target) else None
     if start_date is not None:
         scores = scores.filter(F.col("date_") >= F.lit(start_date).cast("date"))
+        held = held.filter(F.col("date_") >= F.lit(start_date).cast("date")) if held is not None else None
     if end_date is not None:
         scores = scores.filter(F.col("date_") <= F.lit(end_date).cast("date"))
+        held = held.filter(F.col("date_") <= F.lit(end_date).cast("date")) if held is not None else None
+    if held is not None:
+        checkpoint_dir(spark)
+        scores = scores.checkpoint()
+        emptied = rows_not_in(held, scores, ["date_"]).checkpoint()
+        scores = scores.unionByName(emptied, allowMissingColumns=True)
     write_partitions(scores.repartition("date_"), target, ["date_"])
 
 
@@ -702,7 +720,7 @@ def daily_productivity_job(
     prepare(spark)
     target = target or f"{fresh_run_dir(spark, 'daily_productivity')}/scores"
     save_daily_productivity(_daily_productivity_from(spark, data_dir), target, start_date, end_date)
-    return spark.read.schema("login string, prod_score_day double, date_ date").parquet(target).select("login", F.col("date_").cast("date"), "prod_score_day")
+    return read_daily_scores(spark, target)
 
 
 def productivity_report(

@@ -91,33 +91,55 @@ def write_quarantine(df: DataFrame, path: str, reason: object = None) -> None:
     write_table(out, path)
 
 
+#: Partition column of merged tables; the number of buckets follows, so it is stored with the table.
+BUCKET_OF = "key_bucket_of_"
+
+
+def with_bucket(rows: DataFrame, target: str, keys: Sequence[str], buckets: int) -> tuple[DataFrame, str, bool]:
+    """``rows`` with the hash bucket of their key, that column's name, and whether the table at ``target`` has rows.
+
+    A table keeps the number of buckets it was created with; ``buckets`` only
+    counts for a new one.
+    """
+    fs, pattern = _fs_and_path(rows.sparkSession, f"{target}/{BUCKET_OF}*")
+    found = fs.globStatus(pattern)
+    name = found[0].getPath().getName().split("=")[0] if found else f"{BUCKET_OF}{buckets}"
+    number = int(name.removeprefix(BUCKET_OF))
+    return rows.withColumn(name, F.pmod(F.xxhash64(*keys), F.lit(number)).cast("int")), name, bool(found)
+
+
+def rows_not_in(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows without an equal one, NULLs included, among ``others``."""
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in columns]
+    return rows.alias("a").join(others.alias("b"), same, "left_anti")
+
+
 def merge_by_key(
     updates: DataFrame, target: str, keys: Sequence[str], buckets: int = 64
 ) -> None:
     """Upsert ``updates`` into the table at ``target`` by ``keys``.
 
     Matched rows take the new values, new keys are inserted, and keys absent
-    from ``updates`` stay.  The table is partitioned by a hash bucket of the
-    key, and only the buckets the update touches are read and rewritten:
-    their merged rows are first materialised in the reliable checkpoint
-    folder, then written back with dynamic partition overwrite.  Merging the
-    same update again leaves the table as it was.  Rows are range-clustered
-    by bucket and key before the write, so each task writes one or two
-    buckets and a large bucket is spread over many tasks rather than one.
+    from ``updates`` stay; a NULL key is a key like any other.  The table is
+    partitioned by a hash bucket of the key.  Rows that the table already
+    holds are set aside first: only the buckets of changed rows are read and
+    rewritten, and if nothing changed no file is touched.  ``buckets`` is the
+    number for a new table; choose it so that one bucket stays quick to
+    rewrite.  Merged rows are materialised in the reliable checkpoint folder
+    before they replace their buckets.
     """
     from tallyframe.session import checkpoint_dir
 
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = updates.withColumn("key_bucket", bucket)
-    if not path_exists(spark, target):
-        write_partitions(incoming, target, ["key_bucket"], cluster_by=keys)
+    incoming, bucket, exists = with_bucket(updates, target, keys, buckets)
+    if not exists:
+        write_partitions(incoming, target, [bucket], cluster_by=keys)
         return
     checkpoint_dir(spark)
     current = spark.read.parquet(target)
-    touched = incoming.select("key_bucket").distinct()
-    kept = current.join(touched, "key_bucket", "left_semi").join(
-        incoming.select(*keys), list(keys), "left_anti"
-    )
-    merged = kept.unionByName(incoming.select(*current.columns)).checkpoint(eager=True)
-    write_partitions(merged, target, ["key_bucket"], cluster_by=keys)
+    changed = rows_not_in(incoming, current, current.columns).checkpoint(eager=True)
+    if changed.isEmpty():
+        return
+    touched = current.join(changed.select(bucket).distinct(), bucket, "left_semi")
+    merged = rows_not_in(touched, changed, keys).unionByName(changed).checkpoint(eager=True)
+    write_partitions(merged, target, [bucket], cluster_by=keys)

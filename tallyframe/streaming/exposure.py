@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.plans.experiments import DEFAULT_FLAG, EXPERIMENT_FIRST_EXPOSURE_SQL, experiment_first_exposure
 from tallyframe.session import checkpoint_dir, fresh_run_dir, prepare
 from tallyframe.sources.schemas import FLAG_EVENTS
-from tallyframe.sources.sinks import path_exists, write_partitions
+from tallyframe.sources.sinks import with_bucket, write_partitions
 from tallyframe.sources.tables import stream_path
 
 BUCKETS = 64
@@ -29,19 +29,18 @@ def merge_earliest(batch_first: DataFrame, target: str, buckets: int = BUCKETS)
     bucket and key so a large bucket is written by many tasks.
     """
     spark = batch_first.sparkSession
-    bucket = F.pmod(F.xxhash64("user_id", "arm"), F.lit(buckets)).cast("int")
-    incoming = batch_first.withColumn("key_bucket", bucket)
-    if path_exists(spark, target):
+    incoming, bucket, exists = with_bucket(batch_first, target, ["user_id", "arm"], buckets)
+    if exists:
         checkpoint_dir(spark)
-        touched = incoming.select("key_bucket").distinct()
-        current = spark.read.parquet(target).join(touched, "key_bucket", "left_semi")
+        touched = incoming.select(bucket).distinct()
+        current = spark.read.parquet(target).join(touched, bucket, "left_semi")
         incoming = (
             current.unionByName(incoming.select(*current.columns))
-            .groupBy("key_bucket", "user_id", "arm", "experiment_group")
+            .groupBy(bucket, "user_id", "arm", "experiment_group")
             .agg(F.min("experiment_start").alias("experiment_start"))
             .checkpoint(eager=True)
         )
-    write_partitions(incoming, target, ["key_bucket"], cluster_by=["user_id", "arm"])
+    write_partitions(incoming, target, [bucket], cluster_by=["user_id", "arm"])
 
 
 def stream_experiment_first_exposure(

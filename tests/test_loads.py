@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyframe.plans import experiments, loads
 from tallyframe.plans.commerce import load_print_orders
 from tallyframe.sources.schemas import AGENTS, FLAG_EVENTS
+from tallyframe.sources.sinks import merge_by_key
 from tallyframe.sources.tables import SchemaMismatch, read_table
 from tallyframe.streaming.exposure import stream_experiment_first_exposure
 from tallyframe.streaming.messages import load_ticket_messages, stream_agent_message_counts
@@ -51,6 +52,34 @@ def test_strict_read_fails_on_a_retyped_column(spark, scratch):
         read_table(spark, folder, "print_orders", strict=True)
 
 
+@pytest.mark.parametrize("later", ["login string, email string", "login string, email string, end_date string"])
+def test_strict_read_checks_every_file(spark, scratch, later):
+    folder = _fresh(scratch)
+    table = f"{folder}/agents.parquet"
+    spark.createDataFrame([("ann", "ann@corp.test", None)], AGENTS).coalesce(1).write.parquet(table)
+    assert read_table(spark, folder, "agents", strict=True).count() == 1
+    row = ("bob", "bob@corp.test", "2024-01-01")[: later.count(",") + 1]
+    spark.createDataFrame([row], later).coalesce(1).write.mode("append").parquet(table)
+    with pytest.raises(SchemaMismatch, match="end_date"):
+        read_table(spark, folder, "agents", strict=True)
+
+
+def _files(folder):
+    return sorted(os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet"))
+
+
+def test_repeated_merge_touches_no_file_and_keeps_the_bucket_number(spark, scratch):
+    target = f"{_fresh(scratch)}/agents"
+    rows = spark.createDataFrame([(f"agent{i}", f"a{i}@corp.test", None) for i in range(40)] + [(None, "x@corp.test", None)], AGENTS)
+    merge_by_key(rows, target, ["login"], buckets=8)
+    before = _files(target)
+    merge_by_key(rows, target, ["login"], buckets=5)
+    assert _files(target) == before
+    merge_by_key(rows.withColumn("email", F.upper("email")).where("login IS NULL OR login = 'agent7'"), target, ["login"], buckets=5)
+    merged = spark.read.parquet(target)
+    assert merged.count() == 41 and merged.where("email = upper(email)").count() == 2
+
+
 def test_merge_agents_directory_updates_inserts_and_keeps(spark, scratch):
     target = f"{_fresh(scratch)}/agents"
     day = date(2024, 12, 31)

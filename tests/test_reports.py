@@ -367,6 +367,16 @@ def test_daily_scores_rerun_for_a_range_replaces_only_those_dates(spark, scratch
     assert out == {date(2024, 1, 1): 1.0, date(2024, 1, 2): 102.0, date(2024, 1, 3): 3.0}
 
 
+def test_a_date_that_loses_its_scores_is_replaced_too(spark, scratch):
+    import tempfile
+
+    target = f"{tempfile.mkdtemp(dir=scratch)}/scores"
+    scores = spark.createDataFrame([("ann", date(2024, 1, d), float(d)) for d in (1, 2, 3, 4)], "login string, date_ date, prod_score_day double")
+    support.save_daily_productivity(scores, target)
+    support.save_daily_productivity(scores.where("prod_score_day IN (1, 3)"), target, "2024-01-01", "2024-01-03")
+    assert sorted(r.date_.day for r in support.read_daily_scores(spark, target).collect()) == [1, 3, 4]
+
+
 def test_meeting_hours_cut_at_midnight_and_ignore_reversed_entries(spark):
     agents = spark.createDataFrame([("ann", "ann@corp.test", date(2024, 12, 31))], AGENTS)
     rows = [
