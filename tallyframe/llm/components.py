@@ -13,6 +13,12 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
     return materialise(links.groupBy("a").agg(F.min("b").alias("m")), "smallest-neighbour")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link down to a node that has none itself."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1 AND down > 0").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every node of ``links(a, b)`` but the smallest of each component, which names it.
 
@@ -25,15 +31,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     now = materialise(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    before = None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
-        if state == before:
-            return now.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = state
+    while not _are_stars(now):
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         closer = both.join(_smallest_neighbour(both), "a").where("b > a")
         large = materialise(closer.select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct(), "links")
         least = _smallest_neighbour(large)
         small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         now = materialise(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
+    return now.select(F.col("a").alias("id"), F.col("b").alias("component"))

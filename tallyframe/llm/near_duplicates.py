@@ -123,7 +123,7 @@ def _linked(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
 
 def _of_pairs(bags: DataFrame, pairs: DataFrame) -> DataFrame:
     """The bags of the documents in ``pairs``: after the first round few are left, and only those need to move."""
-    wanted = materialise(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     return materialise(bags.join(wanted, "id", "left_semi"), "candidate-bags")
 
 
@@ -142,16 +142,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialise(texts.mapInArrow(_sign, "id long, key binary, bands array<long>"), "signatures")
     worded = signed.where("key IS NOT NULL")
-    firsts = materialise(worded.groupBy("key").agg(F.min("id").alias("first")), "first-copies")
-    copies = worded.join(firsts, "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    # Equal words have equal bands, so one row stands for all copies from here on.
+    firsts = materialise(worded.groupBy("key").agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "first-copies")
+    copies = worded.select("id", "key").join(firsts.select("key", "first"), "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
-    distinct = worded.join(firsts.select(F.col("first").alias("id"), F.col("key").alias("own")), "id").where("key = own").select("id", F.explode("bands").alias("bucket"))
-    entries = materialise(distinct.distinct(), "band-entries")
-    shared = materialise(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
+    entries = firsts.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialise(entries.join(shared, "bucket").select("bucket", "id"), "bucket-members")
-    bags = materialise(
-        texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_bags, "id long, shingles binary").dropDuplicates(["id"]), "shingle-bags"
-    )
+    # The merge join leaves the texts dealt and sorted by id, so repeated ids are dropped without moving anything again.
+    candidates = texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    bags = materialise(candidates.mapInArrow(_bags, "id long, shingles binary"), "shingle-bags")
 
     links, joined = copies, None
     for turn in count():
@@ -168,8 +168,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         found = materialise(_linked(pairs, _of_pairs(bags, pairs) if turn else bags, least), "near-links")
         if turn and found.isEmpty():
             break
-        links = links.union(found)
-        joined = connected_components(links)
+        joined = connected_components(links.union(found))
+        links = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))  # says the same in fewer links
         members = led.select("bucket", "id")  # buckets whose documents are all in one class are done
     return signed.select("id").distinct().join(joined, "id", "left").select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id"))
 
