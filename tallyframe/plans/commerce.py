@@ -22,7 +22,7 @@ from tallyframe.operators.metrics import assign_bins, exact_ratio, mean_duration
 from tallyframe.operators.nesting import nest_records
 from tallyframe.operators.ranking import dominant_value, first_per_group, rank_desc, top_n_per_group
 from tallyframe.session import fresh_run_dir, prepare
-from tallyframe.sources.sinks import save_new_table, write_partitions, write_quarantine, write_table
+from tallyframe.sources.sinks import read_back, replace_rows, save_new_table, write_quarantine, write_table
 from tallyframe.sources.tables import read_table
 
 # Order cost bands in cents, inclusive at both ends: (label, low, high).
@@ -799,20 +799,18 @@ def load_print_orders(spark: SparkSession, source_dir: str, target_dir: str) ->
     The files are checked against the declared schema first (a mismatch
     raises before anything is written).  Rejected rows go to
     ``<target>/quarantine`` with their reason; accepted rows to
-    ``<target>/orders``, partitioned by ``order_month``, replacing only the
-    months the load holds, so rerunning over the same files gives the same
-    table.
+    ``<target>/orders``, partitioned by ``order_month``.  Orders of earlier
+    loads stay, an order that comes again replaces its row of the same month,
+    and rerunning over the same files gives the same table.
     """
     prepare(spark)
     raw = read_table(spark, source_dir, "print_orders", strict=True)
     accepted, rejected = validate_print_orders(raw)
     write_quarantine(rejected, f"{target_dir}/quarantine")
     orders_path = f"{target_dir}/orders"
-    write_partitions(
-        accepted.withColumn("order_month", month_start("order_dt")), orders_path, ["order_month"], ["order_id"]
-    )
-    cols = raw.columns
-    return spark.read.parquet(orders_path).select(*cols)
+    by_month = accepted.withColumn("order_month", month_start("order_dt"))
+    replace_rows(by_month, orders_path, "order_month", ["order_id"])
+    return read_back(by_month, orders_path).select(*raw.columns)
 
 
 LOAD_PRINT_ORDERS_SQL = """
@@ -848,7 +846,7 @@ def load_print_items(spark: SparkSession, source_dir: str, target_dir: str) -> D
     accepted, orphans = split_print_items(items, orders)
     write_quarantine(orphans, f"{target_dir}/quarantine", F.lit("unknown_order"))
     write_table(accepted, f"{target_dir}/items")
-    return spark.read.parquet(f"{target_dir}/items").select(*items.columns)
+    return read_back(accepted, f"{target_dir}/items").select(*items.columns)
 
 
 LOAD_PRINT_ITEMS_SQL = """

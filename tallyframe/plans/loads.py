@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import day_of, month_start
 from tallyframe.functions.text import normalised_code
 from tallyframe.session import fresh_run_dir, prepare
-from tallyframe.sources.sinks import merge_by_key, write_partitions, write_quarantine, write_table
+from tallyframe.sources.sinks import add_rows, merge_by_key, read_back, write_quarantine, write_table
 from tallyframe.sources.tables import read_table
 
 
@@ -21,12 +21,13 @@ def clean_agent_shifts(agent_shifts: DataFrame) -> DataFrame:
 
 
 def load_agent_shifts(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Load the cleaned roster into ``<target>/roster``, partitioned by month."""
+    """Add the cleaned roster rows that are new to ``<target>/roster``, partitioned by month."""
     prepare(spark)
     roster = clean_agent_shifts(read_table(spark, source_dir, "agent_shifts", strict=True))
     path = f"{target_dir}/roster"
-    write_partitions(roster.withColumn("roster_month", month_start("date")), path, ["roster_month"], ["agent_email"])
-    return spark.read.parquet(path).select("date", "agent_email", "shift_type")
+    by_month = roster.withColumn("roster_month", month_start("date"))
+    add_rows(by_month, path, "roster_month", ["agent_email"])
+    return read_back(by_month, path).select("date", "agent_email", "shift_type")
 
 
 LOAD_AGENT_SHIFTS_SQL = """
@@ -53,7 +54,7 @@ def load_calendar_events(spark: SparkSession, source_dir: str, target_dir: str)
     accepted, rejected = split_calendar_events(raw)
     write_quarantine(rejected, f"{target_dir}/quarantine", F.lit("ends_before_start"))
     write_table(accepted, f"{target_dir}/events")
-    return spark.read.parquet(f"{target_dir}/events").select(*raw.columns)
+    return read_back(accepted, f"{target_dir}/events")
 
 
 LOAD_CALENDAR_EVENTS_SQL = """
@@ -85,14 +86,15 @@ def split_task_logs(task_logs: DataFrame, support_tasks: DataFrame) -> tuple[Dat
 
 
 def load_task_logs(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Load distinct logs of known tasks into ``<target>/logs`` partitioned by log date."""
+    """Add the logs of known tasks that are new to ``<target>/logs``, partitioned by log date."""
     prepare(spark)
     logs = read_table(spark, source_dir, "task_logs", strict=True)
     accepted, unknown = split_task_logs(logs, read_table(spark, source_dir, "support_tasks"))
     write_quarantine(unknown, f"{target_dir}/quarantine", F.lit("unknown_task"))
     path = f"{target_dir}/logs"
-    write_partitions(accepted.withColumn("log_date", day_of("created")), path, ["log_date"], ["task_id"])
-    return spark.read.parquet(path).select(*logs.columns)
+    by_date = accepted.withColumn("log_date", day_of("created"))
+    add_rows(by_date, path, "log_date", ["task_id"])
+    return read_back(by_date, path).select(*logs.columns)
 
 
 LOAD_TASK_LOGS_SQL = """
@@ -114,14 +116,15 @@ def split_flag_events(flag_events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dedupe_flag_events(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Load distinct flag events into ``<target>/events`` by event date; rows without a user to quarantine."""
+    """Add the flag events that are new to ``<target>/events`` by event date; rows without a user to quarantine."""
     prepare(spark)
     raw = read_table(spark, source_dir, "flag_events", strict=True)
     events, no_user = split_flag_events(raw)
     write_quarantine(no_user, f"{target_dir}/quarantine", F.lit("no_user"))
     path = f"{target_dir}/events"
-    write_partitions(events.withColumn("event_date", day_of("event_at")), path, ["event_date"], ["user_id"])
-    return spark.read.parquet(path).select(*raw.columns)
+    by_date = events.withColumn("event_date", day_of("event_at"))
+    add_rows(by_date, path, "event_date", ["user_id"])
+    return read_back(by_date, path).select(*raw.columns)
 
 
 DEDUPE_FLAG_EVENTS_SQL = """

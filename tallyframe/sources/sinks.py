@@ -2,9 +2,9 @@
 and key-based merges.
 
 Tables are Parquet folders addressed by path, so they work on any Hadoop file
-system the cluster mounts.  Partitioned writes use dynamic partition
-overwrite: a rerun replaces exactly the partitions it produces, which makes
-every load idempotent.
+system the cluster mounts.  Loads add to what a table holds, and a repeated
+load changes nothing: rows are compared with the partitions they fall into,
+or replace whole partitions by dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def save_new_table(
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = ()
+    df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> None:
     """Write ``df`` into the table at ``path``, replacing only the partitions it holds.
 
@@ -65,18 +65,44 @@ def write_partitions(
     first range-partitioned by the partition columns and those keys, so each
     task writes one or two table partitions instead of a file into every
     partition (tasks x partitions small files), and a large partition still
-    spreads over many tasks.
+    spreads over many tasks.  With ``mode`` "append" no row is replaced.
     """
     if cluster_by:
         df = df.repartitionByRange(*[F.col(c) for c in (*partition_by, *cluster_by)])
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, written from ``rows`` or rows like them; it may hold none."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_partitions(table: DataFrame, column: str, values: Sequence | None) -> DataFrame:
+    """The rows of ``table`` whose partition ``column`` is one of ``values``, NULL included; None stands for all."""
+    if values is None:
+        return table
+    wanted = F.col(column).isin([v for v in values if v is not None])
+    return table.filter(wanted | F.col(column).isNull() if None in values else wanted)
+
+
+def add_rows(rows: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str]) -> None:
+    """Append to the table at ``path`` those of the distinct ``rows`` that it does not hold yet.
+
+    Earlier deliveries keep their rows, also in partitions that a later one
+    shares, and a repeated delivery adds nothing.  Only the partitions that
+    ``rows`` fall into are compared.
+    """
+    if path_exists(rows.sparkSession, path):
+        touched = [r[0] for r in rows.select(partition_by).distinct().collect()]
+        rows = rows_not_in(rows, in_partitions(read_back(rows, path), partition_by, touched), rows.columns)
+    write_partitions(rows, path, [partition_by], cluster_by, mode="append")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -91,6 +117,22 @@ def write_quarantine(df: DataFrame, path: str, reason: object = None) -> None:
     write_table(out, path)
 
 
+def replace_rows(rows: DataFrame, path: str, partition_by: str, keys: Sequence[str]) -> None:
+    """Write ``rows``, one for each key, into the table at ``path``; other rows of the same partitions stay.
+
+    A key that is delivered again replaces its row in the same partition, so
+    a repeated delivery gives the same table.
+    """
+    from tallyframe.session import checkpoint_dir
+
+    if path_exists(rows.sparkSession, path):
+        checkpoint_dir(rows.sparkSession)
+        touched = [r[0] for r in rows.select(partition_by).distinct().collect()]
+        held = in_partitions(read_back(rows, path), partition_by, touched)
+        rows = rows_not_in(held, rows, keys).unionByName(rows).checkpoint(eager=True)
+    write_partitions(rows, path, [partition_by], cluster_by=keys)
+
+
 #: Partition column of merged tables; the number of buckets follows, so it is stored with the table.
 BUCKET_OF = "key_bucket_of_"
 

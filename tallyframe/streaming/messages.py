@@ -19,7 +19,7 @@ from tallyframe.functions.text import starts_with, whole_number
 from tallyframe.plans import rules
 from tallyframe.session import fresh_run_dir, prepare
 from tallyframe.sources.schemas import TICKET_MESSAGES
-from tallyframe.sources.sinks import path_exists, write_partitions
+from tallyframe.sources.sinks import in_partitions, path_exists, read_back, write_partitions
 from tallyframe.sources.tables import stream_path
 
 MESSAGE_COLUMNS = [f.name for f in TICKET_MESSAGES.fields]
@@ -49,40 +49,31 @@ def message_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.readStream.schema(TICKET_MESSAGES).parquet(stream_path(source_dir, "ticket_messages"))
 
 
-def _not_yet_in(spark: SparkSession, batch: DataFrame, table: str, dates: list) -> DataFrame:
-    if not path_exists(spark, table) or not dates:
-        return batch
-    existing = spark.read.parquet(table).filter(F.col("message_date").isin(dates)).select("message_id")
-    return batch.join(existing, "message_id", "left_anti")
+def _append(rows: DataFrame, table: str, dates: list | None) -> None:
+    """Append the messages that ``table`` does not hold on ``dates``, clustered so that a task writes into a few dates."""
+    if path_exists(rows.sparkSession, table):
+        held = in_partitions(read_back(rows, table), "message_date", dates).select("message_id")
+        rows = rows.join(held, "message_id", "left_anti")
+    write_partitions(rows, table, ["message_date"], ["message_id"], mode="append")
 
 
-def append_new_messages(batch: DataFrame, table: str, quarantine: str | None = None) -> list:
-    """Append the batch's messages not yet in ``table``; return the message dates touched.
+def append_new_messages(batch: DataFrame, table: str, quarantine: str | None = None) -> list | None:
+    """Append the batch's messages not yet in ``table``; return the dates touched, or None for all after a first load.
 
-    The quarantine (rows whose author id is not a whole number) is written
-    before the table, and both skip rows they already hold, so a batch that
-    is replayed after a failure at any point ends with each row once.
+    A first load reads its files once and keeps no copy of them.  The
+    quarantine (rows whose author id is not a whole number) is taken from the
+    table after it was written, and both skip rows they already hold, so a
+    batch that is replayed after a failure at any point ends with each row
+    once.
     """
-    spark = batch.sparkSession
-    # The deduplicated batch feeds the date list, the quarantine and the table;
-    # it is kept for the batch so the files are read and shuffled once.  A lost
-    # cached block is recomputed from the batch's files, so this is only a cache.
-    fresh = classify_messages(batch.dropDuplicates(["message_id"])).persist()
-    try:
-        dates = [r[0] for r in fresh.select("message_date").distinct().collect()]
-        new_rows = _not_yet_in(spark, fresh, table, dates)
-        if quarantine is not None:
-            bad = new_rows.filter(F.col("author_num").isNull()).withColumn(
-                "reason",
-                F.when(F.col("author_id").isNull(), F.lit("missing_author")).otherwise(F.lit("unreadable_author")),
-            )
-            _not_yet_in(spark, bad, quarantine, dates).write.mode("append").partitionBy("message_date").parquet(
-                quarantine
-            )
-        # Rows sorted into date ranges: a task writes into a few dates, not a file into each.
-        new_rows.repartitionByRange("message_date", "message_id").write.mode("append").partitionBy("message_date").parquet(table)
-    finally:
-        fresh.unpersist()
+    rows, dates = classify_messages(batch), None
+    if path_exists(batch.sparkSession, table):
+        dates = [r[0] for r in rows.select("message_date").distinct().collect()]
+    _append(rows.dropDuplicates(["message_id"]), table, dates)
+    if quarantine is not None:
+        reason = F.when(F.col("author_id").isNull(), F.lit("missing_author")).otherwise(F.lit("unreadable_author"))
+        bad = in_partitions(read_back(rows, table), "message_date", dates).filter(F.col("author_num").isNull())
+        _append(bad.withColumn("reason", reason), quarantine, dates)
     return dates
 
 
@@ -104,7 +95,8 @@ def load_ticket_messages(spark: SparkSession, source_dir: str, target_dir: str)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table).select(*MESSAGE_COLUMNS, "author_kind", "author_num")
+    rows = classify_messages(spark.createDataFrame([], TICKET_MESSAGES))
+    return read_back(rows, table).select(*MESSAGE_COLUMNS, "author_kind", "author_num")
 
 
 LOAD_TICKET_MESSAGES_SQL = """
@@ -136,12 +128,9 @@ def refresh_counts(batch: DataFrame, seen: str, counts: str) -> None:
     that day and replace the day's partition, so late rows update their own
     day and a replayed batch yields the same counts.
     """
-    spark = batch.sparkSession
-    dates = append_new_messages(batch.select(*MESSAGE_COLUMNS), seen)
-    if not dates:
-        return
-    recorded = spark.read.parquet(seen).filter(F.col("message_date").isin(dates))
-    write_partitions(daily_message_counts(recorded), counts, ["date_"])
+    dates = append_new_messages(batch, seen)
+    recorded = in_partitions(read_back(classify_messages(batch), seen), "message_date", dates)
+    write_partitions(daily_message_counts(recorded), counts, ["date_"], ["ticket_id"])
 
 
 def stream_agent_message_counts(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import experiments, loads
 from tallyframe.plans.commerce import load_print_orders
-from tallyframe.sources.schemas import AGENTS, FLAG_EVENTS
+from tallyframe.sources.schemas import AGENTS, FLAG_EVENTS, PRINT_ORDERS
 from tallyframe.sources.sinks import merge_by_key
 from tallyframe.sources.tables import SchemaMismatch, read_table
 from tallyframe.streaming.exposure import stream_experiment_first_exposure
@@ -111,6 +111,43 @@ def test_dedupe_and_calendar_loads_drop_exact_repeats(spark, sf_dir, scratch):
     assert cal.count() == cal.distinct().count()
 
 
+def _deliver(spark, folder, name, schema, rows):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_late_delivery_keeps_the_earlier_rows_of_its_month(spark, scratch):
+    target = _fresh(scratch)
+    early, late = _fresh(scratch), _fresh(scratch)
+    order = (7, None, T(2024, 1, 3), None, None, 1, None)
+    _deliver(spark, early, "print_orders", PRINT_ORDERS, [(1, *order), (2, *order)])
+    _deliver(spark, late, "print_orders", PRINT_ORDERS, [(2, 8, *order[1:]), (3, *order)])
+    load_print_orders(spark, early, target)
+    for _ in range(2):
+        found = {r.order_id: r.merchant_id for r in load_print_orders(spark, late, target).collect()}
+        assert found == {1: 7, 2: 8, 3: 7}
+
+
+def test_a_late_delivery_of_events_adds_only_new_rows(spark, scratch):
+    target = _fresh(scratch)
+    early, late = _fresh(scratch), _fresh(scratch)
+    rows = [(i, T(2024, 1, 3, i), "AB_PROMPT", "1") for i in range(1, 4)] + [(4, None, None, None)]
+    _deliver(spark, early, "flag_events", FLAG_EVENTS, rows[:2] + rows[3:])
+    _deliver(spark, late, "flag_events", FLAG_EVENTS, rows[1:])
+    assert loads.dedupe_flag_events(spark, early, target).count() == 3
+    assert loads.dedupe_flag_events(spark, late, target).count() == 4
+    before = _files(f"{target}/events")
+    assert sorted(r.user_id for r in loads.dedupe_flag_events(spark, late, target).collect()) == [1, 2, 3, 4]
+    assert _files(f"{target}/events") == before
+
+
+def test_loads_of_empty_tables_are_empty(spark, scratch):
+    source = _fresh(scratch)
+    for name, schema in (("print_orders", PRINT_ORDERS), ("flag_events", FLAG_EVENTS)):
+        _deliver(spark, source, name, schema, [])
+    assert load_print_orders(spark, source, _fresh(scratch)).count() == 0
+    assert loads.dedupe_flag_events(spark, source, _fresh(scratch)).count() == 0
+
+
 MESSAGE_ARROW = pa.schema([
     ("message_id", pa.int64()), ("ticket_id", pa.int64()), ("author_id", pa.string()), ("type", pa.string()),
     ("message_body", pa.string()), ("message_created_at", pa.timestamp("us")),
