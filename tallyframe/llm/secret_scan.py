@@ -22,15 +22,22 @@ from tallyframe.llm.storage import read_documents, shared_path
 from tallyframe.llm.words import text_chunks
 
 #: Raise it with every change of the patterns, so that old contents are scanned again.
-RULE_VERSION = 1
+RULE_VERSION = 2
 
 _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: From the BEGIN line to the END line, hyphens between them included.  A key that is cut off before its END line ends at
+#: the first hyphen after its header lines, such as "Proc-Type: 4,ENCRYPTED".
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]+|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:\s*[A-Z][A-Za-z-]*:[^\n]*\n)*(?:\s*[A-Z][A-Za-z-]*:\s*[^\s-]\S*)*[^-]*)"
+)
 #: Kind, pattern, the group whose length counts, and its least length.  The first three are the base kinds.
 PATTERNS = (
     ("assign", re.compile(_ASSIGN, re.IGNORECASE | re.ASCII), 2, 6),
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]+"), 0, 24),
-    ("private_key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"), 0, 1),
+    ("private_key", re.compile(_PRIVATE_KEY), 0, 1),
     ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 30),
     ("prefixed_token", re.compile(r"(?:gh[opsur]_|github_pat_|xox[abprs]-|sk_live_|glpat-)[A-Za-z0-9_-]+"), 0, 20),
     ("url_login", re.compile(r"[a-z]+://[^\s:/@]+:[^\s:/@]+@"), 0, 1),

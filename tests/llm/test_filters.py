@@ -70,6 +70,17 @@ def test_findings_are_code_point_spans():
     assert [(k, TEXT[a:b]) for a, k, b in found] == [(0, 'password: "hunter22'), (0, "API_KEY=abcdef1"), (1, ACCESS), (2, "0af3" * 7)]
 
 
+def test_private_keys_are_found_whole():
+    body = "MIIEow+/IBAAKCAQEA\nq2Zt7w==\n"
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,3F17F5316E2BAC89\n\n"
+    keys = [f"-----BEGIN {k}-----\n{h}{body}-----END {k}-----" for k, h in (
+        ("RSA PRIVATE KEY", header), ("PRIVATE KEY", ""), ("PGP PRIVATE KEY BLOCK", "Comment: made-up - for a test\n\n"))]
+    cut_off = f"-----BEGIN RSA PRIVATE KEY-----\n{header}{body}"
+    for text in (*keys, *(k.replace("\n", " ") for k in keys), cut_off, cut_off.replace("\n", " ")):
+        whole = f"before - {text}- after -----BEGIN CERTIFICATE-----"
+        assert [whole[a:b] for a, k, b in find_secrets(whole) if k == 3] == [text]
+
+
 def test_each_content_is_scanned_once(spark, documents, scratch):
     path = os.path.join(scratch, "ledger")
     docs = documents([TEXT, TEXT, "clean", None, ""]).withColumn("blob", F.lit(1)).withColumn("rule_version", F.lit(2))
