@@ -1,11 +1,10 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
-
-A document is the bag of its five-word shingles; one that occurs more often
-weighs a little more.  ProbMinHash gives the document registers that agree
-between two documents with the probability of their probability-Jaccard
-similarity.  Documents that agree in a whole band of registers are
-candidates, and every link is verified with the exact Jaccard similarity of
-the two sets of shingles.
+"""Near-duplicate documents by ProbMinHash over word shingles.
+
+A document is the set of its five-word shingles, which all weigh the same
+however often they occur.  ProbMinHash gives the document registers that
+agree between two documents with the probability of their Jaccard similarity.
+Documents that agree in a whole band of registers are candidates, and every
+link is verified with that same similarity of the two sets of shingles.
 """
 
 from __future__ import annotations
@@ -29,8 +28,8 @@ BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 
 
-def shingle_bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes | None]]:
-    """``(owner, shingle, weight, key)``: the distinct shingles of each text, and a key that equal word sequences share.
+def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes | None]]:
+    """``(owner, shingle, key)``: the distinct shingles of each text, and a key that equal word sequences share.
 
     A text of one to four words is one shingle; a text without words has
     none, and no key.
@@ -47,15 +46,15 @@ def shingle_bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, l
     short = np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < SHINGLE))
     owner = np.concatenate([owner[inside], short])
     shingles = np.concatenate([shingles[inside], np.array([int.from_bytes(keys[i][:8], "little") for i in short], np.uint64)])
-    _, at, weight = np.unique(mix(shingles ^ mix(owner.astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
-    return owner[at], shingles[at], 1 + np.log(weight), keys
+    _, at = np.unique(mix(shingles ^ mix(owner.astype(np.uint64) + np.uint64(1))), return_index=True)
+    return owner[at], shingles[at], keys
 
 
-def signatures(owner: np.ndarray, shingles: np.ndarray, weights: np.ndarray, documents: int) -> np.ndarray:
+def signatures(owner: np.ndarray, shingles: np.ndarray, documents: int) -> np.ndarray:
     """Registers of each document: the shingle that arrives there first, 32 bits of it.
 
-    The occurrences of a shingle arrive as a Poisson process whose rate is
-    its weight, each at a random register.  A shingle is done as soon as its
+    Each shingle arrives again and again as a Poisson process of the same
+    rate, each time at a random register.  A shingle is done as soon as its
     last arrival is later than all registers of its document, so most take
     one or two steps.  Arrival time and shingle share one integer, the time
     in front, so the smaller integer is the earlier arrival.
@@ -66,7 +65,7 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, weights: np.ndarray, doc
     low = shingles & np.uint64(0xFFFFFFFF)
     for step in count(1):
         draw = mix(shingles + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
-        times = times - np.log1p(-(draw >> np.uint64(11)).astype(np.float64) * 2.0**-53) / weights
+        times = times - np.log1p(-(draw >> np.uint64(11)).astype(np.float64) * 2.0**-53)
         place = (mix(draw) % np.uint64(REGISTERS)).astype(np.int64)
         arrival = (times.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) | low
         np.minimum.at(flat, owner * REGISTERS + place, arrival)
@@ -75,13 +74,13 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, weights: np.ndarray, doc
         going = arrival <= latest[owner]
         if not going.any():
             return (registers & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        owner, shingles, weights, times, low = (x[going] for x in (owner, shingles, weights, times, low))
+        owner, shingles, times, low = (x[going] for x in (owner, shingles, times, low))
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        owner, shingles, weights, keys = shingle_bags(chunk["text"])
-        registers = signatures(owner, shingles, weights, chunk.num_rows).reshape(chunk.num_rows, BANDS, ROWS).astype(np.uint64)
+        owner, shingles, keys = shingle_sets(chunk["text"])
+        registers = signatures(owner, shingles, chunk.num_rows).reshape(chunk.num_rows, BANDS, ROWS).astype(np.uint64)
         bands = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (chunk.num_rows, 1))
         for row in range(ROWS):
             bands = mix(bands * np.uint64(31) + registers[:, :, row])
@@ -92,7 +91,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's distinct shingles as an array of 32-bit hashes, enough to tell the shingles of two documents apart."""
     for chunk in text_chunks(batches):
-        owner, shingles, _, _ = shingle_bags(chunk["text"])
+        owner, shingles, _ = shingle_sets(chunk["text"])
         order = np.argsort(owner, kind="stable")
         packed = (shingles[order] >> np.uint64(32)).astype(np.uint32)
         cuts = np.searchsorted(owner[order], np.arange(chunk.num_rows + 1)).tolist()

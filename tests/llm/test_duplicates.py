@@ -6,11 +6,12 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from llm.conftest import ODD_TEXTS
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.near_duplicates import keep_first_of_class, near_duplicate_classes
+from tallyframe.llm.near_duplicates import keep_first_of_class, near_duplicate_classes, shingle_sets, signatures
 from tallyframe.llm.repeats import remove_repeats, without_repeats
 from tallyframe.llm.vectors import close_pairs, linked_vectors
 
@@ -62,6 +63,13 @@ def test_near_duplicates_share_a_class(documents, prose):
     assert near_duplicate_classes(documents([])).count() == 0
 
 
+def test_repeated_lines_do_not_change_the_signature(prose):
+    line, rest = prose(5, 20), prose(6, 80)
+    owner, shingles, _ = shingle_sets(pa.array([f"{line} {line} {rest}", f"{line} " * 50 + rest]))
+    first, second = signatures(owner, shingles, 2)
+    assert (first == second).all()
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(7, 7), (3, 4), (100, 90)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
