@@ -126,6 +126,46 @@ def _of_pairs(bags: DataFrame, pairs: DataFrame) -> DataFrame:
     return materialise(bags.join(wanted, "id", "left_semi"), "candidate-bags")
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of a document."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            shingles = np.frombuffer(batch["shingles"][i].as_py(), np.int32)
+            same = [pa.array(np.full(len(shingles), batch[c][i].as_py(), np.int64)) for c in ("id", "class")]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(shingles), pa.array(np.full(len(shingles), len(shingles), np.int32))], ["id", "class", "shingle", "size"])
+
+
+def _possible_pairs(bags: DataFrame, least: float) -> DataFrame:
+    """All pairs ``(a, b)`` of documents of different classes whose similarity may reach ``least``; no such pair is left out.
+
+    Each document's shingles are put in one order for all: first those that
+    no other class has, then the others from rare to frequent.  Similar
+    documents share one of their first shingles, and at the first that they
+    share, what is left of the shorter rest bounds their similarity.
+    """
+    rows = bags.mapInArrow(_unpack, "id long, class long, shingle int, size int")
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    ordered = (
+        rows.join(shared.select("shingle", "n"), "shingle")
+        .groupBy("id", "class", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("order"))
+        .select("id", "class", "size", (F.col("size") - F.size("order")).alias("own"), "order")
+    )
+    needed = F.ceil(F.col("size") * least - 1e-6)
+    first = F.slice("order", F.lit(1), F.greatest(F.col("size") - needed + 1 - F.col("own"), F.lit(0)).cast("int"))
+    entries = ordered.select("id", "class", "size", "own", F.posexplode(first).alias("at", "entry"))
+    entries = materialise(entries.select("entry.shingle", "id", "class", "size", (F.col("size") - F.col("own") - F.col("at")).alias("rest")), "first-shingles")
+    # Of two documents of different classes at least one is outside the shingle's largest class.
+    sizes = entries.groupBy("shingle", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("class", "n").alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    outside = entries.join(largest, "shingle").where("class <> largest")
+    x, y = outside.alias("x"), entries.alias("y")
+    common = F.least("x.rest", "y.rest")
+    close = common >= least * (F.col("x.size") + F.col("y.size") - common) - 1e-6
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class")) & close)
+    return pairs.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``(id, class_id)`` for every document: the smallest id it is linked with, over any number of links.
 
@@ -134,6 +174,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     other.  Where documents of a bucket stay apart, others take the lead in
     the next round, until a round finds no new link; a large group of copies
     thus costs one comparison for each copy and band, not one for each pair.
+    Of the documents in buckets that are still mixed then, all pairs of
+    different classes are compared that no exact bound keeps apart.
 
     Texts without words, NULL among them, are alone.  Rows that repeat an id
     give one row.  Rows without an id are left out.  Ids must be integers.
@@ -166,6 +208,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         pairs = materialise(pairs.distinct(), "candidate-pairs")
         found = materialise(_linked(pairs, _of_pairs(bags, pairs) if turn else bags, least), "near-links")
         if turn and found.isEmpty():
+            mixed = materialise(bags.join(led.select("id", "class").distinct(), "id"), "mixed-bags")
+            pairs = materialise(_possible_pairs(mixed, least), "candidate-pairs")
+            found = materialise(_linked(pairs, _of_pairs(mixed.select("id", "shingles"), pairs), least), "near-links")
+            if not found.isEmpty():
+                joined = connected_components(links.union(found))
             break
         joined = connected_components(links.union(found))
         links = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))  # says the same in fewer links

@@ -63,6 +63,13 @@ def test_near_duplicates_share_a_class(documents, prose):
     assert near_duplicate_classes(documents([])).count() == 0
 
 
+def test_a_pair_is_found_among_many_documents_with_one_passage(documents, prose):
+    passage = prose(7, 204)
+    texts = [f"{passage} {prose(1000 + i, 20 if i in (700, 1400) else 100)}" for i in range(2000)]
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(texts)).collect()}
+    assert classes == {i: i for i in range(2000)} | {1400: 700}
+
+
 def test_repeated_lines_do_not_change_the_signature(prose):
     line, rest = prose(5, 20), prose(6, 80)
     owner, shingles, _ = shingle_sets(pa.array([f"{line} {line} {rest}", f"{line} " * 50 + rest]))
