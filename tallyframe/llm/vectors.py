@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by quantised products with error bounds.
 
-Random planes cut the space into cells, in several independent ways
-(tables).  Vectors in one cell are compared in tiles of 8-bit products.  The
-quantisation error of each vector is known, so a product tells for most pairs
+Each vector belongs to the cell of its nearest pivot, a vector of the table.
+It is also compared with every other cell that can hold a vector close enough
+to it; an exact bound rules out the rest, so no pair is missed.  Vectors are
+compared in tiles of 8-bit products.  The quantisation error of each vector is known, so a product tells for most pairs
 for certain whether the cosine reaches the threshold; the others are computed
 again in double precision.
 """
@@ -10,7 +11,7 @@ again in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,8 @@ from tallyframe.llm.components import connected_components
 from tallyframe.llm.storage import materialise
 
 COSINE = 0.9
-#: Chance that a pair just at the threshold shares no cell.
-MISSED = 0.01
-CELL, TILE, STRIP = 256, 2048, 256
-
-
-def plan_tables(vectors: int, least: float = COSINE) -> tuple[int, int]:
-    """``(planes, tables)``: cells of about :data:`CELL` unrelated vectors, and tables enough to miss few pairs."""
-    planes = max(1, ceil(log2(max(vectors, 1) / CELL)))
-    together = (1 - acos(least) / pi) ** planes
-    return planes, max(1, ceil(log(MISSED) / log(1 - together)))
+#: Vectors on each side of a tile, those compared at once, and the most pivots; larger cells take more tiles.
+TILE, STRIP, PIVOTS = 2048, 256, 1024
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,18 +42,36 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.binary(), pa.binary()])], ["id", "key", "unit"])
 
 
-def _cells(planes: int, tables: int):
+def cells_in_reach(units: np.ndarray, pivots: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(home, reach)``: each unit vector's nearest pivot, and which cells may hold vectors whose cosine with it is at least ``least``.
+
+    A vector ``x`` of cell ``c`` is no nearer to pivot ``h`` than to ``c``, so
+    ``<x, h - c> <= 0``.  If ``y`` is close to ``x``, then ``<y, h - c> <=
+    |y - x| |h - c|``, and ``|y - x|`` is at most ``sqrt(2 - 2 least)``.
+    """
+    near = units @ pivots.T
+    home = near.argmax(axis=1)
+    apart = np.linalg.norm(pivots, axis=1) ** 2
+    apart = np.sqrt(np.maximum(apart[:, None] + apart - 2 * pivots @ pivots.T, 0))
+    ahead = near[np.arange(len(units)), home][:, None] - near
+    return home, ahead <= sqrt(max(2 - 2 * least, 0)) * apart[home] + 1e-7
+
+
+def _cells(pivots: list[bytes], least: float):
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            codes = []
-            for unit in batch["unit"].to_numpy(zero_copy_only=False):
-                x = np.frombuffer(unit)
-                if len(x) not in normals:
-                    normals[len(x)] = np.random.default_rng(len(x)).standard_normal((tables * planes, len(x)))
-                side = (normals[len(x)] @ x > 0).reshape(tables, planes)
-                codes.append((side @ (1 << np.arange(planes, dtype=np.int64))).tolist())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["unit"], pa.array(codes, pa.list_(pa.int64()))], ["id", "copies", "unit", "codes"])
+        """The cells of each vector, its own first; of two cells in reach of each other the later one visits the earlier."""
+        of_size: dict[int, np.ndarray] = {n: np.stack([np.frombuffer(p) for p in pivots if len(p) == n]) for n in set(map(len, pivots))}
+        for whole in batches:
+            for start in range(0, whole.num_rows, STRIP):
+                batch = whole.slice(start, STRIP)
+                units = batch["unit"].to_numpy(zero_copy_only=False)
+                sizes, cells = np.array(list(map(len, units))), [[0]] * len(units)
+                for n in set(sizes.tolist()) & set(of_size):
+                    at = np.flatnonzero(sizes == n)
+                    home, reach = cells_in_reach(np.stack([np.frombuffer(units[i]) for i in at]), of_size[n], least)
+                    for i, h, near in zip(at.tolist(), home.tolist(), reach):
+                        cells[i] = [h, *np.flatnonzero(near[:h]).tolist()]
+                yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["unit"], pa.array(cells, pa.list_(pa.int32()))], ["id", "copies", "unit", "cells"])
 
     return cells
 
@@ -92,11 +103,10 @@ def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.n
 
 def _compare(least: float):
     def compare(tile: pa.Table) -> pa.Table:
-        """For each vector its links first found in this tile, and the smallest vector that links lead to."""
+        """For each vector its links in this tile, and the smallest vector that links lead to."""
         tile = tile.sort_by("id")
         ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
         units = np.stack([np.frombuffer(x) for x in tile["unit"].to_numpy()])
-        codes = np.stack(tile["codes"].to_numpy())[:, : tile["table"][0].as_py()]
         part, (a, b) = tile["part"].to_numpy(), (tile["low"][0].as_py(), tile["high"][0].as_py())
         rows, columns = np.flatnonzero(part == a), np.flatnonzero(part == b)
         found = []
@@ -110,9 +120,8 @@ def _compare(least: float):
         links = np.zeros(len(ids), np.int64)
         for k in range(0, len(i), 1 << 18):
             x, y = i[k : k + (1 << 18)], j[k : k + (1 << 18)]
-            first = ~(codes[x] == codes[y]).any(axis=1)  # pairs that share a cell of an earlier table are counted there
-            np.add.at(links, x[first], copies[y[first]])
-            np.add.at(links, y[first], copies[x[first]])
+            np.add.at(links, x, copies[y])
+            np.add.at(links, y, copies[x])
         root = np.arange(len(ids))
         while (root[i] != root[j]).any():
             low = np.minimum(root[i], root[j])
@@ -129,9 +138,10 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
 
     ``n_links`` counts the other vectors with a cosine of at least ``least``,
     ``component_id`` is the smallest id that links lead to.  Equal vectors are
-    compared once and counted as often as they occur.  A cell with more than
-    :data:`TILE` vectors is cut into parts, and each pair of parts is a task
-    of its own.
+    compared once and counted as often as they occur.  A cell's own vectors
+    and its visitors are cut into parts of about :data:`TILE`, and each pair
+    of parts is a task of its own.  Vectors without any closeness among them
+    are all compared with each other.
 
     Vectors that are NULL, empty or zero, or that have a NULL or non-finite
     component, are alone; so are vectors of another length.  Of rows that
@@ -142,18 +152,22 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     valid = rows.mapInArrow(_read, "id long, key binary, unit binary").groupBy("id").agg(F.min(F.struct("key", "unit")).alias("v"))
     valid = materialise(valid.select("id", "v.key", "v.unit"), "unit-vectors")
     groups = materialise(valid.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "equal-vectors")
-    planes, tables = plan_tables(groups.count(), least)
-    distinct = valid.join(groups.select(F.col("first").alias("id"), "copies"), "id").select("id", "copies", "unit")
-    placed = materialise(distinct.mapInArrow(_cells(planes, tables), "id long, copies long, unit binary, codes array<long>"), "vector-cells")
-
-    cell = ["size", "table", "code"]
-    entries = placed.select("id", F.length("unit").alias("size"), F.posexplode("codes").alias("table", "code"))
-    crowded = materialise(entries.groupBy(*cell).agg(F.count("*").alias("n")).where("n > 1"), "cells")
-    parts = F.ceil(F.col("n") / TILE).cast("int")
+    distinct = materialise(valid.join(groups.select(F.col("first").alias("id"), "copies"), "id").select("id", "copies", "unit"), "distinct-vectors")
+    wanted = min(ceil(groups.count() / TILE), PIVOTS)
+    pivots = [bytes(unit) for (unit,) in distinct.orderBy(F.xxhash64("id"), "id").limit(wanted).select("unit").collect()]
+    placed = materialise(distinct.mapInArrow(_cells(pivots, least), "id long, copies long, unit binary, cells array<int>"), "vector-cells")
+
+    cell = ["size", "cell"]
+    entries = placed.select("id", F.length("unit").alias("size"), F.posexplode("cells").alias("at", "cell")).withColumn("own", F.col("at") == 0)
+    counts = entries.groupBy(*cell).agg(F.count_if("own").alias("owners"), F.count_if(~F.col("own")).alias("visitors"))
+    crowded = materialise(counts.where("owners > 0 AND owners + visitors > 1"), "cells")
+    # A cell's own parts count from 0 up, those of its visitors from -1 down.
+    parts, visits = (F.ceil(F.col(c) / TILE).cast("int") for c in ("owners", "visitors"))
+    part = F.when(F.col("own"), F.pmod(F.xxhash64("id"), parts)).otherwise(-1 - F.pmod(F.xxhash64("id"), visits)).cast("int")
     tiles = (
         entries.join(crowded, cell)
-        .withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.when(F.col("own"), -visits).otherwise(0), parts - 1)))
         .select("id", *cell, "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
     compared = materialise(

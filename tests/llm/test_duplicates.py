@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from llm.conftest import ODD_TEXTS
+from tallyframe.llm import vectors
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.near_duplicates import keep_first_of_class, near_duplicate_classes, shingle_sets, signatures
 from tallyframe.llm.repeats import remove_repeats, without_repeats
@@ -106,3 +107,17 @@ def test_linked_vectors_equal_brute_force(spark):
     assert all(found[i].component_id == np.flatnonzero(near[i]).min() for i in range(60))
     assert all(found[i].n_links == 0 and found[i].kept for i in range(60, 67))
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_no_pair_at_the_threshold_is_missed(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE", 300)
+    draw = np.random.default_rng(3)
+    x, y = draw.standard_normal((2, 1500, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(axis=1)[:, None] * x
+    y /= np.linalg.norm(y, axis=1)[:, None]
+    both = np.concatenate([x, 0.901 * x + np.sqrt(1 - 0.901**2) * y])
+    near = both @ both.T >= 0.9
+    table = spark.createDataFrame(list(enumerate(both.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in linked_vectors(table).collect()}
+    assert [found[i] for i in range(3000)] == (near.sum(axis=1) - 1).tolist()
