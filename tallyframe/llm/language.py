@@ -41,8 +41,6 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", w
             codes, offsets, vocabulary = split_words(chunk["text"])
             owner = np.repeat(languages.indices.to_numpy().astype(np.int64), np.diff(offsets))
             pairs, n = np.unique(owner * len(vocabulary) + codes, return_counts=True)
-            often = n > 1  # a word seen once in millions of characters is never among the most frequent
-            pairs, n = (pairs[often], n[often]) if len(pairs) > 50 * words else (pairs, n)
             yield pa.RecordBatch.from_arrays(
                 [languages.dictionary.take(pa.array(pairs // max(len(vocabulary), 1))), vocabulary.take(pa.array(pairs % max(len(vocabulary), 1))), pa.array(n)],
                 ["lang", "word", "n"],

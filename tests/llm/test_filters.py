@@ -36,6 +36,11 @@ def test_odd_texts_have_a_defined_language(documents):
     assert language.keep_known(documents([])).count() == 0
 
 
+def test_words_seen_once_are_learned_however_many_there_are(documents, prose):
+    docs = documents([prose(1, 400), "salut monde"]).withColumn("lang", F.when(F.col("doc_id") == 1, "fr").otherwise("en"))
+    assert language.learn(docs, words=2)["fr"] == "monde salut"
+
+
 def brute_quality(text):
     words = WORD.findall(text or "")
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
