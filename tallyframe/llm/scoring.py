@@ -1,7 +1,8 @@
 """Class-based bigram language model over the whole corpus, and each document's probability under it.
 
-The most frequent words are put into classes by exchange clustering; all
-other words share one class, and text boundaries have one of their own.  A
+The most frequent words are put into classes by exchange clustering.  Every
+other word seen often enough joins the class whose neighbours are most like
+its own; the rest share one class, and text boundaries have one of their own.  A
 word's probability is that of its class after the class before, times that of
 the word within its class.
 
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from tallyframe.llm.storage import materialise, read_documents
 from tallyframe.llm.words import single_rows, split_words, sums, text_chunks, word_hashes
 
-#: Words with a class of their own making, and classes for them.
-FREQUENT, CLASSES = 500, 32
+#: Words that the classes are made from, the classes, and how often any other word must occur to join one.
+FREQUENT, CLASSES, OFTEN = 500, 32, 20
 SWEEPS = 10
 BLOCK = "block long, ids array<long>, held array<boolean>, sizes binary, codes binary, words binary, counts binary"
 
@@ -176,56 +177,124 @@ def exchange(bigrams: np.ndarray, words: int, classes: int, sweeps: int = SWEEPS
     return of
 
 
+def _neighbours(frequent: np.ndarray, of: np.ndarray, parts: int):
+    width = 2 * (int(of.max()) + 1)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each part of the vocabulary the block's words, and how often which class stands before and after them."""
+        for row in single_rows(batches):
+            sizes, codes, words = (np.frombuffer(row[c], t) for c, t in (("sizes", np.int32), ("codes", np.int32), ("words", np.uint64)))
+            train = ~np.array(row["held"], bool)
+            order, cuts = _parts(words, parts)
+            rank = np.empty(len(words), np.int64)
+            rank[order] = np.arange(len(words))
+            own = codes[np.repeat(train, sizes)]
+            line = of[_sequences(sizes[train], _indexed(words, frequent)[own], len(frequent) + 1)]
+            at = np.flatnonzero(_sequences(sizes[train], own, -1) >= 0)
+            first = rank[own] * width
+            keys, n = np.unique(np.concatenate([first + line[at - 1], first + width // 2 + line[at + 1]]), return_counts=True)
+            edges, words = np.searchsorted(keys, np.array(cuts) * width).tolist(), words[order]
+            out = [
+                (p, row["block"], words[a:b].tobytes(), (keys[c:d] - a * width).tobytes(), n[c:d].tobytes())
+                for p, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], edges, edges[1:]))
+                if b > a
+            ]
+            if out:
+                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["part", "block", "words", "places", "n"])
+
+    return neighbours
+
+
+def _assign(frequent: np.ndarray, of: np.ndarray, joint: np.ndarray):
+    width, rare = len(joint), int(of[len(frequent)])
+    after = np.log((joint + 1) / (joint.sum(axis=1, keepdims=True) + width))[:rare].T
+    before = np.log((joint + 1) / (joint.sum(axis=0) + width))[:, :rare]
+
+    def assign(asked: pa.Table) -> pa.Table:
+        """The class of each word for each block that asked; the first row also has how many words are in one."""
+        words = [np.frombuffer(x, np.uint64) for x in asked["words"].to_pylist()]
+        distinct, place = np.unique(np.concatenate(words), return_inverse=True)
+        seen, begin = np.zeros(len(distinct) * 2 * width), 0
+        for own, places, n in zip(words, asked["places"], asked["n"]):
+            word, slot = np.divmod(np.frombuffer(places.as_py(), np.int64), 2 * width)
+            np.add.at(seen, place[begin + word] * 2 * width + slot, np.frombuffer(n.as_py(), np.int64))
+            begin += len(own)
+        seen = seen.reshape(-1, 2 * width)
+        best = (seen[:, :width] @ before + seen[:, width:] @ after).argmax(axis=1)
+        at = _indexed(distinct, frequent)
+        classes = np.where(at < len(frequent), of[at], np.where(seen[:, :width].sum(axis=1) >= OFTEN, best, rare)).astype(np.int16)
+        replies = np.split(classes[place], np.cumsum([len(w) for w in words])[:-1])
+        named = pa.array([int((classes != rare).sum()), *[None] * (len(words) - 1)], pa.int64())
+        return pa.table({"block": asked["block"], "part": asked["part"], "classes": pa.array([x.tobytes() for x in replies], pa.binary()), "named": named})
+
+    return assign
+
+
+def _replies(row: dict, column: str, kind, parts: int) -> np.ndarray:
+    """What the parts of the vocabulary answered, in the order of the block's words."""
+    order, _ = _parts(np.frombuffer(row["words"], np.uint64), parts)
+    out = np.zeros(len(order), kind)
+    out[order] = np.frombuffer(b"".join(x[column] for x in sorted(row["answers"] or [], key=lambda x: x["part"])), kind)
+    return out
+
+
+def _class_bigrams(width: int, parts: int):
+    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width * width, np.int64)
+        for row in single_rows(batches):
+            sizes, codes, train = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["codes"], np.int32), ~np.array(row["held"], bool)
+            line = _sequences(sizes[train], _replies(row, "classes", np.int16, parts)[codes[np.repeat(train, sizes)]], width - 1)
+            if len(line):
+                total += np.bincount(np.concatenate(([width - 1], line[:-1])) * width + line, minlength=width * width)
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
+
+    return bigrams
+
+
+def _summed(pairs: DataFrame, width: int) -> np.ndarray:
+    out, found = np.zeros(width * width, np.int64), pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return out.reshape(width, width)
+
+
 class Model(NamedTuple):
-    """Base-10 logarithms of a fitted model.  ``frequent`` is sorted; ``rare`` and ``border`` are the classes after theirs."""
+    """Base-10 logarithms of a fitted model, by class; the last two classes are those of rare words and of text boundaries."""
 
-    frequent: np.ndarray
-    classes: np.ndarray
     transitions: np.ndarray
-    emissions: np.ndarray
-    rare_total: float
+    totals: np.ndarray
     tokens: int
     known: int
     texts: int
 
 
-def fit(bigrams: np.ndarray, frequent: np.ndarray, tokens: int, known: int, classes: int = CLASSES) -> Model:
-    """Classes, add-one smoothed transitions, and the share of each frequent word in its class.
+def fit(joint: np.ndarray, tokens: int, known: int, named: int) -> Model:
+    """Add-one smoothed transitions, and what a word's count is divided by in its class.
 
     ``tokens`` and ``known`` count words and distinct words of the training
-    text without the ends of texts.  Rare words share their class with one
-    place for all words never seen.
+    text without the ends of texts, ``named`` those not in the rare class.
+    Rare words share their class with one place for all words never seen.
     """
-    of = exchange(bigrams, len(frequent), min(classes, max(len(frequent), 1)))
-    width = of.max() + 1
-    member = np.eye(width)[of]
-    joint = member.T @ bigrams @ member
-    transitions = np.log10((joint + 1) / (joint.sum(axis=1, keepdims=True) + width))
-    counts = bigrams.sum(axis=0)
-    totals = counts @ member
-    emissions = np.log10(np.maximum(counts, 1) / np.maximum(totals[of], 1))
-    emissions[len(frequent) :] = 0
-    rare = int(counts[len(frequent)])
-    texts = int(counts[-1])
-    return Model(frequent, of, transitions, emissions, float(np.log10(rare + known - len(frequent) + 1)), tokens + texts, known + (texts > 0), texts)
+    transitions = np.log10((joint + 1) / (joint.sum(axis=1, keepdims=True) + len(joint)))
+    totals, texts = joint.sum(axis=0), int(joint[:, -1].sum())
+    totals[-2] += known - named + 1
+    return Model(transitions, np.log10(np.maximum(totals, 1)), tokens + texts, known + (texts > 0), texts)
 
 
 def _score(model: Model, parts: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare, border = len(model.frequent), len(model.frequent) + 1
+        border = len(model.totals) - 1
         shift = np.log10(model.tokens + model.known + 1)
         for row in single_rows(batches):
-            sizes, codes, words = (np.frombuffer(row[c], t) for c, t in (("sizes", np.int32), ("codes", np.int32), ("words", np.uint64)))
-            order, _ = _parts(words, parts)
-            counts = np.zeros(len(words), np.int64)
-            answers = sorted(row["answers"] or [], key=lambda x: x["part"])
-            counts[order] = np.frombuffer(b"".join(x["counts"] for x in answers), np.int64)
-            smoothed, place = np.log10(counts + 1), _indexed(words, model.frequent)
-            emission = np.where(place == rare, smoothed - model.rare_total, model.emissions[place])
+            sizes, codes = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["codes"], np.int32)
+            counts, classes = _replies(row, "counts", np.int64, parts), _replies(row, "classes", np.int16, parts)
+            smoothed = np.log10(counts + 1)
+            emission = np.where(classes == border - 1, smoothed, np.log10(np.maximum(counts, 1))) - model.totals[classes]
 
             offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-            line = model.classes[_sequences(sizes, place[codes], border)]
-            steps = model.transitions[np.concatenate((model.classes[[border]], line[:-1])), line]
+            line = _sequences(sizes, classes[codes], border)
+            steps = model.transitions[np.concatenate(([border], line[:-1])), line]
             total = sums(steps, offsets + np.arange(len(offsets))) + sums(emission[codes], offsets)
             base = sums(smoothed[codes], offsets) + np.log10(model.texts + 1) - (sizes + 1) * shift
             n_known = sums((counts > 0).astype(np.int64)[codes], offsets) + (model.texts > 0)
@@ -262,13 +331,22 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
     known, tokens = answers.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     top = answers.select(F.inline("top")).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = np.sort(np.array([word for word, _ in top], np.int64).view(np.uint64))
-    width = len(frequent) + 2
-    bigrams = np.zeros(width * width, np.int64)
-    pairs = blocks.select("held", "sizes", "codes", "words").mapInArrow(_bigrams(frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    bigrams[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-    model = fit(bigrams.reshape(width, width), frequent, tokens, known)
-
-    replies = answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
+    bigrams = _summed(blocks.select("held", "sizes", "codes", "words").mapInArrow(_bigrams(frequent), "pair long, n long"), len(frequent) + 2)
+    of = exchange(bigrams, len(frequent), min(CLASSES, max(len(frequent), 1)))
+    member = np.eye(int(of.max()) + 1)[of]
+    met = blocks.select("block", "held", "sizes", "codes", "words").mapInArrow(
+        _neighbours(frequent, of, parts), "part int, block long, words binary, places binary, n binary"
+    )
+    assign = _assign(frequent, of, member.T @ bigrams @ member)
+    classes = materialise(met.groupBy("part").applyInArrow(assign, "block long, part int, classes binary, named long"), "word-classes")
+    named = classes.agg(F.coalesce(F.sum("named"), F.lit(0))).first()[0]
+    replies = classes.groupBy("block").agg(F.collect_list(F.struct("part", "classes")).alias("answers"))
+    lines = blocks.select("block", "held", "sizes", "codes", "words").join(replies, "block", "left")
+    joint = _summed(lines.mapInArrow(_class_bigrams(len(member.T), parts), "pair long, n long"), len(member.T))
+    model = fit(joint, tokens, known, named)
+
+    both = answers.select("block", "part", "counts").join(classes.select("block", "part", "classes"), ["block", "part"])
+    replies = both.groupBy("block").agg(F.collect_list(F.struct("part", "counts", "classes")).alias("answers"))
     scored = (
         blocks.select("block", "ids", "held", "sizes", "codes", "words")
         .join(replies, "block", "left")

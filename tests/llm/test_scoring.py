@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from llm.conftest import ODD_TEXTS
+from tallyframe.llm import scoring
 from tallyframe.llm.scoring import document_scores, exchange, score_documents
 
 
@@ -43,3 +44,11 @@ def test_exchange_finds_words_used_alike():
 def test_classes_fit_unseen_text_better_than_word_counts(spark, sf_dir):
     base, score = document_scores(spark, sf_dir).where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
     assert score > base
+
+
+def test_words_beyond_the_most_frequent_have_classes(documents, monkeypatch):
+    monkeypatch.setattr(scoring, "FREQUENT", 2)
+    # Words a0-a9 stand where a does, b0-b9 where b does.
+    texts = ["a b " * 20 + f"a{i % 10} b a b{i % 10} a b " * 5 for i in range(60)]
+    rows = {r.doc_id: r.score for r in score_documents(documents([*texts, "a1 b2 a3 b4 a5 b6", "a1 a3 a5 b2 b4 b6"]), F.col("doc_id") >= 60).collect()}
+    assert rows[60] > rows[61] + 1
