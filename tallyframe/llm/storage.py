@@ -15,6 +15,12 @@ def shared_path(df: DataFrame, name: str) -> str:
     return f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run wrote under a path from :func:`shared_path` and has replaced by a later one."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """The rows written once as Parquet and read back: later steps neither recompute them nor depend on an executor's disk."""
     path = shared_path(df, name)
