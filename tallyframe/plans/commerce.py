@@ -87,6 +87,41 @@ def _items_per_order(items: DataFrame) -> DataFrame:
     )
 
 
+def sales_cube(print_orders: DataFrame) -> DataFrame:
+    """Sales by month, sales channel and carrier with every subtotal and the grand total.
+
+    A dimension that a row sums over is NULL there and its flag true, so a
+    total is not mistaken for orders whose channel or carrier is NULL.
+    Carriers are trimmed and lower-cased.  Orders are summed per merchant
+    first; the eight groupings then repeat those few rows and not the orders.
+    Merchants are counted anew for each total.
+    """
+    dimensions = ["month_", "sales_channel_type_id", "carrier"]
+    per_merchant = print_orders.groupBy(
+        month_start("order_dt").alias("month_"), "sales_channel_type_id", F.lower(strip_space("shipment_carrier")).alias("carrier"), "merchant_id"
+    ).agg(F.sum("total_cost").alias("sales"), F.count("order_id").alias("orders"))
+    return per_merchant.cube(*dimensions).agg(
+        *[(F.grouping(d) == 1).alias(f) for d, f in zip(dimensions, ("all_months", "all_channels", "all_carriers"))],
+        F.sum("sales").cast("decimal(28,2)").alias("total_sales"),
+        F.sum("orders").alias("total_orders"),
+        F.count_distinct("merchant_id").alias("merchants_count"),
+    )
+
+
+SALES_CUBE_SQL = """
+SELECT month_, sales_channel_type_id, carrier, grouping(month_) = 1 AS all_months, grouping(sales_channel_type_id) = 1 AS all_channels,
+       grouping(carrier) = 1 AS all_carriers, CAST(sum(total_cost) AS DECIMAL(28,2)) AS total_sales,
+       count(DISTINCT order_id) AS total_orders, count(DISTINCT merchant_id) AS merchants_count
+FROM (SELECT *, CAST(date_trunc('month', order_dt) AS DATE) AS month_, lower(trim(shipment_carrier)) AS carrier FROM print_orders)
+GROUP BY CUBE (month_, sales_channel_type_id, carrier)
+"""
+
+
+def sales_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return sales_cube(read_table(spark, data_dir, "print_orders"))
+
+
 def merchant_sales(
     print_orders: DataFrame, print_items: DataFrame, more_than: int = 5, *, corrected: bool = False
 ) -> DataFrame:

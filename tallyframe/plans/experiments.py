@@ -290,3 +290,83 @@ def experiment_permissions_daily_job(spark: SparkSession, data_dir: str, flag: s
     flags = read_table(spark, data_dir, "flag_events")
     as_of = as_of or flags.agg(F.to_date(F.max("event_at"))).first()[0]
     return experiment_permissions_daily(flags, read_table(spark, data_dir, "permission_events"), flag, as_of)
+
+
+def experiment_permission_effect(
+    flag_events: DataFrame,
+    permission_events: DataFrame,
+    flag: str,
+    days: int = 30,
+    as_of: date | str = "2024-12-31",
+) -> DataFrame:
+    """Share of Control and Test users who grant each permission ``days`` after enrolment, with a two-proportion test.
+
+    Counts users of one group whose day is not after ``as_of``.  A user's
+    state on that day is the latest report since enrolment, as
+    :func:`experiment_permissions_daily` carries it forward, but it is looked
+    up for that single day instead of building all days before it.  Always
+    three rows; rates of an empty group are NULL, and so is the z-score where
+    the pooled share is 0 or 1.
+    """
+    users = (
+        enrolment(flag_events, flag)
+        .groupBy("user_id")
+        .agg(F.min("experiment_start").alias("start"), F.min("experiment_group").alias("group"), F.count(F.lit(1)).alias("groups"))
+        .filter((F.col("groups") == 1) & (F.date_add("start", days) <= _as_of(as_of)))
+    )
+    reports = _permission_flags(permission_events).withColumn("day", day_of("event_at"))
+    in_time = F.col("day").between(F.col("start"), F.date_add("start", days))
+    states = (
+        users.join(reports, "user_id", "left")
+        .groupBy("user_id")
+        .agg(F.first("group").alias("group"), F.max(F.when(in_time, F.struct("event_at", *PERMISSIONS))).alias("last"))
+    )
+    control, test = F.col("group") == "Control", F.col("group") == "Test"
+    totals = states.agg(
+        F.count_if(control).alias("c"),
+        F.count_if(test).alias("t"),
+        *[F.count_if(who & (F.col(f"last.{p}") == 1)).alias(f"{g}_{p}") for p in PERMISSIONS for g, who in (("c", control), ("t", test))],
+    )
+    rows = F.array(*[F.struct(F.lit(p).alias("permission"), F.col(f"c_{p}").alias("cg"), F.col(f"t_{p}").alias("tg")) for p in PERMISSIONS])
+    control_rate, test_rate = F.try_divide("cg", "c"), F.try_divide("tg", "t")
+    pooled = F.try_divide(F.col("cg") + F.col("tg"), F.col("c") + F.col("t"))
+    spread = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "c") + F.try_divide(F.lit(1), "t")))
+    return totals.select("c", "t", F.inline(rows)).select(
+        "permission",
+        F.col("c").alias("control_users"),
+        F.col("t").alias("test_users"),
+        control_rate.alias("control_rate"),
+        test_rate.alias("test_rate"),
+        (test_rate - control_rate).alias("difference"),
+        F.try_divide(test_rate - control_rate, spread).alias("z_score"),
+    )
+
+
+EXPERIMENT_PERMISSION_EFFECT_SQL = """
+WITH f AS (SELECT user_id, TRY_CAST(trim(feature_flag_value) AS DECIMAL(38,10)) AS arm, event_at
+           FROM flag_events WHERE feature_flag_type = 'AB_PROMPT' AND user_id IS NOT NULL),
+u AS (SELECT user_id, CAST(min(event_at) AS DATE) AS s, min(arm = 1) AS is_control FROM f WHERE arm <> 0
+      GROUP BY 1 HAVING count(DISTINCT arm = 1) = 1 AND CAST(min(event_at) AS DATE) + 30 <= DATE '2024-12-31'),
+e AS (SELECT user_id, event_at, coalesce(ad_tracking_enabled = 'authorized', false) AS ad_tracking,
+             coalesce(contacts_permissions = 'granted', false) AS contacts_permission,
+             coalesce(notifications_permissions = 'granted', false) AS notifications_permission FROM permission_events),
+r AS (SELECT u.user_id, is_control, e.* EXCLUDE (user_id), row_number() OVER (PARTITION BY u.user_id
+        ORDER BY event_at DESC NULLS LAST, ad_tracking DESC, contacts_permission DESC, notifications_permission DESC) AS rn
+      FROM u LEFT JOIN e ON e.user_id = u.user_id AND CAST(e.event_at AS DATE) BETWEEN s AND s + 30),
+g AS (UNPIVOT (SELECT is_control, coalesce(ad_tracking, false)::INT AS ad_tracking, coalesce(contacts_permission, false)::INT AS contacts_permission,
+                      coalesce(notifications_permission, false)::INT AS notifications_permission FROM r WHERE rn = 1)
+      ON ad_tracking, contacts_permission, notifications_permission INTO NAME permission VALUE granted),
+n AS (SELECT permission, count(*) FILTER (WHERE is_control) AS c, count(*) FILTER (WHERE NOT is_control) AS t,
+             avg(granted) FILTER (WHERE is_control) AS cr, avg(granted) FILTER (WHERE NOT is_control) AS tr, avg(granted) AS p FROM g GROUP BY 1)
+SELECT permission, c AS control_users, t AS test_users, cr AS control_rate, tr AS test_rate, tr - cr AS difference,
+       (tr - cr) / nullif(sqrt(p * (1 - p) * (1 / c + 1 / t)), 0) AS z_score FROM n
+"""
+
+
+def experiment_permission_effect_job(
+    spark: SparkSession, data_dir: str, flag: str = DEFAULT_FLAG, days: int = 30, as_of: date | str = "2024-12-31"
+) -> DataFrame:
+    prepare(spark)
+    return experiment_permission_effect(
+        read_table(spark, data_dir, "flag_events"), read_table(spark, data_dir, "permission_events"), flag, days, as_of
+    )

@@ -9,7 +9,7 @@ map-side, so a ticket with a huge conversation never reaches one task raw.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import day_of, minutes_between, seconds_between
@@ -18,7 +18,7 @@ from tallyframe.operators.calendar import previous_in_time
 from tallyframe.operators.text import explode_matches
 from tallyframe.plans import rules
 from tallyframe.plans.support import is_agent_reply
-from tallyframe.session import prepare
+from tallyframe.session import checkpoint_dir, prepare
 from tallyframe.sources.tables import read_table
 
 MESSAGE_COLUMNS = ["message_id", "ticket_id", "author_id", "type", "message_body", "message_created_at"]
@@ -325,6 +325,70 @@ def approx_top_message_authors_job(spark: SparkSession, data_dir: str) -> DataFr
     return approx_top_message_authors(read_table(spark, data_dir, "ticket_messages"))
 
 
+def ticket_backlog_daily(tickets: DataFrame, ticket_messages: DataFrame) -> DataFrame:
+    """Tickets open at the end of every day, with those started, closed and reopened that day.
+
+    A ticket starts with its first message.  It is closed at the end of a day
+    if the last of its state-changing messages so far is a ``close``.  Every
+    day on which that changes becomes a step of +1 or -1, and the backlog is
+    the running total of the steps, so no ticket is expanded over the days
+    that it stays open.  Messages are reduced to one row for each ticket and
+    day before anything is sorted.
+    """
+    change = F.col("type").isin(*STATE_CHANGE_TYPES)
+    per_day = (
+        ticket_messages.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
+        .groupBy("ticket_id", day_of("message_created_at").alias("date_"))
+        .agg(F.max(F.when(change, F.struct("message_created_at", "message_id", "type"))).alias("__last"))
+    )
+    w = Window.partitionBy("ticket_id").orderBy("date_")
+    closed = F.last(F.col("__last.type") == "close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    states = per_day.select("ticket_id", "date_", F.coalesce(closed, F.lit(False)).alias("closed"))
+    before = F.lag("closed").over(w)  # NULL on the day the ticket starts
+    steps = states.select("date_", "closed", before.alias("before"))
+    daily = steps.groupBy("date_").agg(
+        F.count_if(F.col("before").isNull()).alias("started"),
+        F.count_if(F.col("closed") & ~F.coalesce("before", F.lit(False))).alias("closed"),
+        F.count_if(~F.col("closed") & F.col("before")).alias("reopened"),
+    )
+    # From here on there is one row for each day.
+    days = Window.orderBy("date_")
+    until = F.coalesce(F.date_sub(F.lead("date_").over(days), 1), F.col("date_"))
+    open_now = F.sum(F.col("started") + F.col("reopened") - F.col("closed")).over(days)
+    runs = daily.withColumns({"open_tickets": open_now, "until": until}).select(
+        "started", "closed", "reopened", "open_tickets", F.posexplode(F.sequence("date_", "until")).alias("at", "date_")
+    )
+
+    def that_day(name: str) -> Column:
+        return F.when(F.col("at") == 0, F.col(name)).otherwise(F.lit(0)).cast("bigint").alias(name)
+
+    return runs.select("date_", that_day("started"), that_day("closed"), that_day("reopened"), "open_tickets")
+
+
+TICKET_BACKLOG_DAILY_SQL = """
+WITH m AS (SELECT DISTINCT ticket_id, message_id, type, message_created_at AS t FROM ticket_messages
+           WHERE ticket_id IN (SELECT ticket_id FROM tickets)),
+d AS (SELECT CAST(unnest(generate_series(min(t)::DATE::TIMESTAMP, max(t)::DATE::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS date_ FROM m),
+s AS (SELECT ticket_id, CAST(min(t) AS DATE) AS first_day FROM m GROUP BY 1),
+c AS (SELECT ticket_id, t, type, row_number() OVER (PARTITION BY ticket_id, t::DATE ORDER BY t DESC, message_id DESC) AS rn
+      FROM m WHERE type IN ('close', 'open', 'note_and_reopen')),
+e AS (SELECT d.date_, s.ticket_id, s.first_day, coalesce(last_type = 'close', false) AS closed
+      FROM d JOIN s ON s.first_day <= d.date_
+      LEFT JOIN LATERAL (SELECT arg_max(type, t) AS last_type FROM c
+                         WHERE c.rn = 1 AND c.ticket_id = s.ticket_id AND c.t < d.date_ + INTERVAL 1 DAY) ON true),
+p AS (SELECT *, lag(closed) OVER (PARTITION BY ticket_id ORDER BY date_) AS before FROM e)
+SELECT date_, count(*) FILTER (WHERE date_ = first_day) AS started,
+       count(*) FILTER (WHERE closed AND NOT coalesce(before, false)) AS closed,
+       count(*) FILTER (WHERE NOT closed AND before) AS reopened, count(*) FILTER (WHERE NOT closed) AS open_tickets
+FROM p GROUP BY 1
+"""
+
+
+def ticket_backlog_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return ticket_backlog_daily(read_table(spark, data_dir, "tickets"), read_table(spark, data_dir, "ticket_messages"))
+
+
 # --------------------------------------------------------------------------- text
 
 
@@ -361,3 +425,61 @@ SELECT message_id, ticket_id, split_part(message_body, 'ID ', 2) AS extracted_id
 def description_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return description_ids(read_table(spark, data_dir, "ticket_messages"))
+
+
+# A run of letters of any script; digits, marks and everything else separate words.
+LETTERS = r"\p{L}+"
+
+
+def distinctive_ticket_terms(tickets: DataFrame, ticket_messages: DataFrame) -> DataFrame:
+    """Words that tickets of one source use more often than all other tickets, with a log-likelihood score.
+
+    The score compares how often a source has the word, and how often the
+    others do, with what the share of the source in all words would suggest;
+    twice the log of that likelihood ratio is large where chance hardly makes
+    such a difference.  Words are counted per source and term once, in
+    tasks; the four figures of the test then come from those counts, which
+    are kept in the checkpoint folder so that no text is read again.
+    """
+    words = distinct_messages(ticket_messages.filter(F.col("message_body").isNotNull()).select("message_id", "ticket_id", "message_body"))
+    sources = tickets.select("ticket_id", F.lower("source_delivered_as").alias("source"))
+    terms = explode_matches(words.join(sources, "ticket_id").select("source", "message_body"), "message_body", LETTERS, "term")
+    checkpoint_dir(terms.sparkSession)
+    counts = terms.groupBy("source", F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("a")).checkpoint(eager=True)
+
+    per_source = counts.groupBy("source").agg(F.sum("a").alias("c"))
+    total = per_source.agg(F.sum("c")).scalar()
+    per_term = counts.groupBy("term").agg(F.sum("a").alias("both"))
+    named = counts.join(per_source.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")))
+    figures = named.join(per_term, "term").select(
+        "source", "term", "a", (F.col("both") - F.col("a")).alias("b"), F.col("c"), (total - F.col("c")).alias("d")
+    )
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    expected = (a + b) / (c + d)
+    rest = F.when(F.col("b") > 0, b * F.ln(b / (d * expected))).otherwise(F.lit(0.0))
+    more_common = F.col("a").cast("decimal(19,0)") * F.col("d") > F.col("b").cast("decimal(19,0)") * F.col("c")
+    return figures.filter(more_common).select(
+        "source",
+        "term",
+        F.col("a").alias("term_count"),
+        F.col("b").alias("other_count"),
+        F.round(2 * (a * F.ln(a / (c * expected)) + rest), 2).alias("score"),
+    )
+
+
+DISTINCTIVE_TICKET_TERMS_SQL = r"""
+WITH m AS (SELECT DISTINCT message_id, ticket_id, message_body FROM ticket_messages WHERE message_body IS NOT NULL),
+w AS (SELECT lower(t.source_delivered_as) AS source, lower(unnest(regexp_extract_all(message_body, '\p{L}+'))) AS term
+      FROM m JOIN tickets t USING (ticket_id)),
+n AS (SELECT source, term, count(*) AS a FROM w GROUP BY 1, 2),
+f AS (SELECT source, term, a, sum(a) OVER (PARTITION BY term) - a AS b, sum(a) OVER (PARTITION BY source) AS c,
+             sum(a) OVER () - sum(a) OVER (PARTITION BY source) AS d FROM n)
+SELECT source, term, CAST(a AS BIGINT) AS term_count, CAST(b AS BIGINT) AS other_count,
+       round(2 * (a * ln(a / (c * (a + b) / (c + d))) + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END), 2) AS score
+FROM f WHERE a * d > b * c
+"""
+
+
+def distinctive_ticket_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return distinctive_ticket_terms(read_table(spark, data_dir, "tickets"), read_table(spark, data_dir, "ticket_messages"))
