@@ -94,19 +94,48 @@ def _encoder(path: str) -> SpacedEncoder:
     return SpacedEncoder(path)
 
 
-def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Positions of ``lengths`` (1 to ``capacity`` each) in bins whose sums are at most ``capacity``.
+def best_fit(lengths: list[int], capacity: int, items: list[int], bins: list[list[int]]) -> list[list[int]]:
+    """``bins`` with ``items`` added, the longest first, each where it leaves the least room.
+
+    Bit ``n`` of ``open_rooms`` says that some bin has room for exactly ``n``.
+    """
+    rooms: dict[int, list[int]] = defaultdict(list)
+    bins = [list(b) for b in bins]
+    for i, own in enumerate(bins):
+        rooms[capacity - sum(map(lengths.__getitem__, own))].append(i)
+    open_rooms = sum(1 << n for n in rooms)
+    for item in sorted(items, key=lambda i: -lengths[i]):
+        n = lengths[item]
+        if fitting := open_rooms >> n:
+            room = (fitting & -fitting).bit_length() - 1 + n
+            at = rooms[room].pop()
+            if not rooms[room]:
+                open_rooms ^= 1 << room
+        else:
+            room, at = capacity, len(bins)
+            bins.append([])
+        bins[at].append(item)
+        rooms[room - n].append(at)
+        open_rooms |= 1 << (room - n)
+    return bins
+
+
+def best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Bins filled greedily, whose smallest item then gives way to two that fill its place and the room better.
 
     A bin is filled with the longest item that fits, again and again.  As
-    long as room is left, its smallest item then gives way to the two unused
-    items that fill its place and the room best.  Bit ``n`` of ``free`` says
-    that an unused item of length ``n`` exists, bit ``capacity - n`` of
-    ``mirror`` the same, so that shifting one against the other shows all
-    pairs with a given sum at once.
+    long as room is left, its smallest item is exchanged for the two unused
+    items that fit best.  Items of up to a sixth of a bin wait until the end:
+    used up early, they would be missing where only they fit.  Bit ``n`` of
+    ``free`` says that an unused item of length ``n`` exists, bit ``capacity
+    - n`` of ``mirror`` the same, so that shifting one against the other
+    shows all pairs with a given sum at once.
     """
     unused: dict[int, list[int]] = defaultdict(list)
+    small = [i for i, n in enumerate(lengths) if 6 * n <= capacity]
     for i in range(len(lengths) - 1, -1, -1):
-        unused[lengths[i]].append(i)
+        if 6 * lengths[i] > capacity:
+            unused[lengths[i]].append(i)
     free = sum(1 << n for n in unused)
     mirror = sum(1 << (capacity - n) for n in unused)
 
@@ -148,7 +177,17 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
             unused[n].append(item)
             room += n - sum(better)
         bins.append([item for _, item in own])
-    return bins
+    return best_fit(lengths, capacity, small, bins)
+
+
+def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Positions of ``lengths`` (1 to ``capacity`` each) in bins whose sums are at most ``capacity``.
+
+    Bins come from :func:`best_two_fit`.  Exchanges can leave later bins
+    worse off than no exchange at all, so the lengths are also packed without
+    any, and the packing with fewer bins stands.
+    """
+    return min(best_two_fit(lengths, capacity), best_fit(lengths, capacity, list(range(len(lengths))), []), key=len)
 
 
 def tokenised_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, keep_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,9 +232,10 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         table = table.sort_by([("length", "descending"), ("id", "ascending"), ("piece", "ascending")])
         lengths = table["length"].to_numpy()
         bins = pack_lengths(lengths.tolist(), capacity)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from llm.conftest import ODD_TEXTS
 from tallyframe.llm.encoding import encode_texts
-from tallyframe.llm.packing import pack_documents, pack_lengths
+from tallyframe.llm.packing import best_fit, pack_documents, pack_lengths
 from tallyframe.llm.token_counts import count_tokens, merged_length
 
 ALPHABET = ["a", "b", "the", "ing", "É", "Σ", "σς", "İ", "'s", "7", "½", "漢", "😀", "́", "\x85", "\xa0", " ", " ", "  ", "\n", "\t", "<|endoftext|>", "<|start", "...", "#$"]
@@ -83,3 +83,13 @@ def test_two_items_replace_the_smallest():
     assert sorted(i for b in bins for i in b) == list(range(3000))
     assert max(sum(lengths[i] for i in b) for b in bins) <= 100
     assert len(bins) <= sum(lengths) / 100 * 1.01 + 1
+
+
+def test_no_more_bins_than_best_fit_needs():
+    draw = random.Random(8)
+    for n, length in ((3000, lambda: draw.gauss(900, 150)), (3000, lambda: draw.uniform(1, 2048)), (5000, lambda: draw.lognormvariate(6, 1)), (50, lambda: 2048)):
+        lengths = [min(2048, max(1, int(length()))) for _ in range(n)]
+        bins = pack_lengths(lengths, 2048)
+        assert sorted(i for b in bins for i in b) == list(range(n)) and all(sum(lengths[i] for i in b) <= 2048 for b in bins)
+        assert len(bins) <= len(best_fit(lengths, 2048, list(range(n)), []))
+    assert pack_lengths([], 2048) == []
