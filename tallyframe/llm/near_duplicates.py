@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 #: Two documents of similarity 0.8 share none of 24 bands of 5 registers once in 14,000 times.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+#: Leaders are tried again as long as more than one in this many of their comparisons finds a link.
+FEW = 100
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes | None]]:
@@ -172,7 +174,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Copies with equal words are one document from the start.  In each bucket
     of a band, documents are compared with a leader instead of with each
     other.  Where documents of a bucket stay apart, others take the lead in
-    the next round, until a round finds no new link; a large group of copies
+    the next round, until a round finds hardly any link; a large group of copies
     thus costs one comparison for each copy and band, not one for each pair.
     Of the documents in buckets that are still mixed then, all pairs of
     different classes are compared that no exact bound keeps apart.
@@ -207,16 +209,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         pairs = led.where("class <> leader.class").select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
         pairs = materialise(pairs.distinct(), "candidate-pairs")
         found = materialise(_linked(pairs, _of_pairs(bags, pairs) if turn else bags, least), "near-links")
-        if turn and found.isEmpty():
-            mixed = materialise(bags.join(led.select("id", "class").distinct(), "id"), "mixed-bags")
-            pairs = materialise(_possible_pairs(mixed, least), "candidate-pairs")
-            found = materialise(_linked(pairs, _of_pairs(mixed.select("id", "shingles"), pairs), least), "near-links")
-            if not found.isEmpty():
-                joined = connected_components(links.union(found))
+        links = links.union(found)
+        if turn and found.count() <= pairs.count() / FEW:
             break
-        joined = connected_components(links.union(found))
+        joined = connected_components(links)
         links = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))  # says the same in fewer links
         members = led.select("bucket", "id")  # buckets whose documents are all in one class are done
+    mixed = materialise(bags.join(led.select("id", "class").distinct(), "id"), "mixed-bags")
+    pairs = materialise(_possible_pairs(mixed, least), "candidate-pairs")
+    rest = materialise(_linked(pairs, _of_pairs(mixed.select("id", "shingles"), pairs), least), "near-links")
+    if not (found.isEmpty() and rest.isEmpty()):
+        joined = connected_components(links.union(rest))
     return signed.select("id").distinct().join(joined, "id", "left").select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id"))
 
 

@@ -32,6 +32,16 @@ SWEEPS = 10
 BLOCK = "block long, ids array<long>, held array<boolean>, sizes binary, codes binary, words binary, counts binary"
 
 
+def to_planes(codes: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then all second ones and so on; small numbers then compress to half."""
+    return np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def from_planes(planes: bytes) -> np.ndarray:
+    """The numbers that :func:`to_planes` took apart."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").reshape(-1)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokenised documents: codes into the block's distinct words, their hashes, and how often training text has them."""
     number = TaskContext.get().partitionId() << 32
@@ -39,12 +49,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, offsets, vocabulary = split_words(pc.ascii_lower(pc.fill_null(chunk["text"], "")))
         sizes, held = np.diff(offsets), chunk["held"].to_numpy(zero_copy_only=False).astype(bool)
         counts = np.bincount(codes[np.repeat(~held, sizes)], minlength=len(vocabulary))
-        packed = sizes.astype(np.int32), codes.astype(np.int32), word_hashes(vocabulary), counts.astype(np.int32)
+        packed = sizes.astype(np.int32).tobytes(), to_planes(codes), word_hashes(vocabulary).tobytes(), counts.astype(np.int32).tobytes()
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([number]),
                 *(pa.ListArray.from_arrays(pa.array([0, chunk.num_rows], pa.int32()), chunk[c]) for c in ("id", "held")),
-                *(pa.array([x.tobytes()], pa.binary()) for x in packed),
+                *(pa.array([x], pa.binary()) for x in packed),
             ],
             ["block", "ids", "held", "sizes", "codes", "words", "counts"],
         )
@@ -121,7 +131,7 @@ def _bigrams(frequent: np.ndarray):
         border, width = len(frequent) + 1, len(frequent) + 2
         total = np.zeros(width * width, np.int64)
         for row in single_rows(batches):
-            sizes, codes, train = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["codes"], np.int32), ~np.array(row["held"], bool)
+            sizes, codes, train = np.frombuffer(row["sizes"], np.int32), from_planes(row["codes"]), ~np.array(row["held"], bool)
             place = _indexed(np.frombuffer(row["words"], np.uint64), frequent)
             line = _sequences(sizes[train], place[codes[np.repeat(train, sizes)]], border)
             if len(line):
@@ -183,7 +193,7 @@ def _neighbours(frequent: np.ndarray, of: np.ndarray, parts: int):
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each part of the vocabulary the block's words, and how often which class stands before and after them."""
         for row in single_rows(batches):
-            sizes, codes, words = (np.frombuffer(row[c], t) for c, t in (("sizes", np.int32), ("codes", np.int32), ("words", np.uint64)))
+            sizes, codes, words = np.frombuffer(row["sizes"], np.int32), from_planes(row["codes"]), np.frombuffer(row["words"], np.uint64)
             train = ~np.array(row["held"], bool)
             order, cuts = _parts(words, parts)
             rank = np.empty(len(words), np.int64)
@@ -243,7 +253,7 @@ def _class_bigrams(width: int, parts: int):
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(width * width, np.int64)
         for row in single_rows(batches):
-            sizes, codes, train = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["codes"], np.int32), ~np.array(row["held"], bool)
+            sizes, codes, train = np.frombuffer(row["sizes"], np.int32), from_planes(row["codes"]), ~np.array(row["held"], bool)
             line = _sequences(sizes[train], _replies(row, "classes", np.int16, parts)[codes[np.repeat(train, sizes)]], width - 1)
             if len(line):
                 total += np.bincount(np.concatenate(([width - 1], line[:-1])) * width + line, minlength=width * width)
@@ -287,7 +297,7 @@ def _score(model: Model, parts: int):
         border = len(model.totals) - 1
         shift = np.log10(model.tokens + model.known + 1)
         for row in single_rows(batches):
-            sizes, codes = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["codes"], np.int32)
+            sizes, codes = np.frombuffer(row["sizes"], np.int32), from_planes(row["codes"])
             counts, classes = _replies(row, "counts", np.int64, parts), _replies(row, "classes", np.int16, parts)
             smoothed = np.log10(counts + 1)
             emission = np.where(classes == border - 1, smoothed, np.log10(np.maximum(counts, 1))) - model.totals[classes]
