@@ -92,7 +92,10 @@ class SuffixAutomaton:
         for symbol in string:
             following = edges[state].get(symbol)
             if following is None:
-                count += 1
-                following = start.get(symbol, 0)
+                if state:
+                    count += 1
+                    following = start.get(symbol)
+                if following is None:
+                    count, following = count + 1, 0
             state = following
-        return count + 1 if string else 0
+        return count + (state > 0)

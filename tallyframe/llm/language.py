@@ -18,67 +18,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.automaton import SuffixAutomaton
-from tallyframe.llm.storage import apart, materialise, read_documents, together
+from tallyframe.llm.storage import apart, read_documents, together
 from tallyframe.llm.words import split_words, strings, sums, text_chunks
 
 UNKNOWN = "und"
-#: Bounds of the labelled sample: words kept for each language, and languages.
-SAMPLE_WORDS = 3_000
-SAMPLE_LANGUAGES = 200
+#: Bounds of the labelled sample: pieces kept of each language, on average, and characters in a piece.
+PIECES, PIECE = 150, 250
 
 
-def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", words: int = SAMPLE_WORDS) -> dict[str, str]:
-    """For each language its most frequent words with letters, lower-case and joined by spaces.
+def _pieces(shares: dict[str, float]):
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pieces of running text, drawn at random but alike in every run; whole words, and a short text as it is."""
+        from xxhash import xxh3_64_intdigest
 
-    Counts cover all labelled rows; only the ``words`` first of each language
-    and at most :data:`SAMPLE_LANGUAGES` languages, those with most words,
-    reach the driver.  Rows whose text or language is NULL teach nothing.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            languages = chunk["lang"].dictionary_encode()
-            codes, offsets, vocabulary = split_words(chunk["text"])
-            owner = np.repeat(languages.indices.to_numpy().astype(np.int64), np.diff(offsets))
-            pairs, n = np.unique(owner * len(vocabulary) + codes, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [languages.dictionary.take(pa.array(pairs // max(len(vocabulary), 1))), vocabulary.take(pa.array(pairs % max(len(vocabulary), 1))), pa.array(n)],
-                ["lang", "word", "n"],
-            )
+            out = []
+            for lang, text in zip(chunk["lang"].to_pylist(), strings(chunk["text"])):
+                count = -(-len(text) // PIECE)
+                for at in np.flatnonzero(np.random.default_rng(xxh3_64_intdigest(text)).random(count) < shares[lang]).tolist():
+                    words = text[at * PIECE : (at + 1) * PIECE].lower().split()
+                    out.append((lang, " ".join(words[at > 0 : len(words) - (at < count - 1)])))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*out)], ["lang", "piece"])
 
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = (
-        rows.mapInArrow(count, "lang string, word string, n long")
-        .withColumn("word", F.regexp_replace(F.lower("word"), r"^[^\p{L}]+|[^\p{L}]+$", ""))
-        .where("word <> ''")
-        .groupBy("lang", "word")
-        .agg(F.sum("n").alias("n"))
-    )
-    return _most_frequent(counts, words)
+    return pieces
 
 
-def _most_frequent(counts: DataFrame, words: int) -> dict[str, str]:
-    """The ``words`` most frequent words of each language, ties by word.
+def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", pieces: int = PIECES) -> dict[str, str]:
+    """A sample of running text of every language, in lower case.
 
-    How many words occur 1, 2-3, 4-7 ... times tells from which count on a
-    word can be among them, so only those are sorted.
+    Each language gives about ``pieces`` pieces of :data:`PIECE` characters,
+    drawn from all of its labelled text, or all its text if there is no more.
+    Copies of a piece count once.  Rows whose text or language is NULL teach
+    nothing, and neither does text without words.
     """
-    counts = materialise(counts, "language-words")
-    sizes: dict[str, list[tuple[int, int]]] = {}
-    octaves = counts.groupBy("lang", F.floor(F.log2("n")).cast("int").alias("octave")).agg(F.count("*").alias("words"))
-    for lang, octave, n in octaves.collect():
-        sizes.setdefault(lang, []).append((octave, n))
-    largest = sorted(sizes, key=lambda lang: (-sum(n << o for o, n in sizes[lang]), lang))[:SAMPLE_LANGUAGES]
-    out = {}
-    for lang in sorted(largest):
-        enough, least = 0, 0
-        for octave, n in sorted(sizes[lang], reverse=True):
-            enough, least = enough + n, 1 << octave
-            if enough >= words:
-                break
-        top = counts.where((F.col("lang") == lang) & (F.col("n") >= least)).orderBy(F.desc("n"), "word").limit(words)
-        out[lang] = " ".join(word for (word,) in top.select("word").collect())
-    return out
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    sizes = rows.groupBy("lang").agg(F.sum(F.ceil(F.length("text") / PIECE)).alias("n")).collect()  # one row for each language
+    shares = {lang: pieces / max(n, 1) for lang, n in sizes}
+    out: dict[str, list[str]] = {}
+    for lang, piece in sorted(rows.mapInArrow(_pieces(shares), "lang string, piece string").where("piece <> ''").distinct().collect()):
+        out.setdefault(lang, []).append(piece)
+    return {lang: " ".join(own) for lang, own in out.items()}
 
 
 class Parser:

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.storage import read_documents, shared_path
+from tallyframe.llm.storage import apart, read_documents, shared_path, together
 from tallyframe.llm.words import text_chunks
 
 #: Raise it with every change of the patterns, so that old contents are scanned again.
@@ -40,7 +40,7 @@ PATTERNS = (
     ("private_key", re.compile(_PRIVATE_KEY), 0, 1),
     ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 30),
     ("prefixed_token", re.compile(r"(?:gh[opsur]_|github_pat_|xox[abprs]-|sk_live_|glpat-)[A-Za-z0-9_-]+"), 0, 20),
-    ("url_login", re.compile(r"[a-z]+://[^\s:/@]+:[^\s:/@]+@"), 0, 1),
+    ("url_login", re.compile(r"(?<![a-z])[a-z]+://[^\s:/@]+:[^\s:/@]+@"), 0, 1),
 )
 BASE = 3
 #: Every text with a finding matches this; it runs at the speed of a single automaton.
@@ -98,8 +98,10 @@ def scan_documents(docs: DataFrame, ledger_path: str | None = None, text_col: st
 
     ``ledger_path`` keeps the ledger between runs; by default this run has
     one of its own.  A NULL text is the empty content.  Repeated rows stay
-    repeated, and other columns keep their names, whatever they are.
-    A run that fails before the ledger is written leaves it as it was.
+    repeated.  Other columns keep their names, whatever they are, but one
+    named ``secrets`` gives way to the findings.  A very long text is scanned
+    in one piece, in time that grows with its length.  A run that fails
+    before the ledger is written leaves it as it was.
     """
     spark = docs.sparkSession
     path = ledger_path or shared_path(docs, "secret-ledger")
@@ -112,29 +114,34 @@ def scan_documents(docs: DataFrame, ledger_path: str | None = None, text_col: st
     findings = (
         read_ledger(spark, path)
         .where(F.col("rule_version") == RULE_VERSION)
-        .groupBy(F.col("blob").alias("_blob"))  # two runs at once may both have scanned a content
+        .groupBy("blob")  # two runs at once may both have scanned a content
         .agg(F.max(F.struct("n_assign", "n_access", "n_hex", "base_sha256", "spans")).alias("secrets"))
     )
-    return docs.withColumn("_blob", F.sha2(content, 256)).join(findings, "_blob").drop("_blob")
+    columns = [c for c in docs.columns if c != "secrets"]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.sha2(content, 256).alias("blob"))
+    return rows.join(findings, "blob").select(*(F.col(f"row.`{c}`").alias(c) for c in columns), "secrets")
 
 
 def redact(docs: DataFrame, ledger_path: str | None = None, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with the same columns, every finding in the text replaced by ``mask``; overlapping findings give one."""
-    columns, found = docs.columns, scan_documents(docs, ledger_path, text_col)
+    """``docs`` with the same columns, every finding in the text replaced by ``mask``; overlapping findings give one.
+
+    A NULL text stays NULL, and repeated rows stay repeated.
+    """
+    found = scan_documents(apart(docs, text_col), ledger_path)
     spans = F.transform(F.split("secrets.spans", ","), lambda s: F.split(s, ":"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(state, span):
         a, b = span[1].cast("int"), span[2].cast("int")
-        gap = F.substring(F.col(text_col), state["at"] + 1, F.greatest(a - state["at"], F.lit(0)))
+        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(a - state["at"], F.lit(0)))
         out = F.when(a < state["at"], state["out"]).otherwise(F.concat(state["out"], gap, F.lit(mask)))
         return F.struct(F.greatest(b, state["at"]).alias("at"), out.alias("out"))
 
     def finish(state):
-        return F.concat(state["out"], F.substring(F.col(text_col), state["at"] + 1, F.length(text_col)))
+        return F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
 
-    clean = F.when(F.col("secrets.spans") == "", F.col(text_col)).otherwise(F.aggregate(spans, start, cut, finish))
-    return found.withColumn(text_col, clean).select(*columns)
+    clean = F.when(F.col("secrets.spans") == "", F.col("text")).otherwise(F.aggregate(spans, start, cut, finish))
+    return together(found.withColumn("text", clean), docs.columns, text_col)
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -36,9 +38,26 @@ def test_odd_texts_have_a_defined_language(documents):
     assert language.keep_known(documents([])).count() == 0
 
 
-def test_words_seen_once_are_learned_however_many_there_are(documents, prose):
-    docs = documents([prose(1, 400), "salut monde"]).withColumn("lang", F.when(F.col("doc_id") == 1, "fr").otherwise("en"))
-    assert language.learn(docs, words=2)["fr"] == "monde salut"
+def test_every_language_is_learned_from_running_text(documents, prose):
+    texts = [*(prose(i, 400) for i in range(20)), "Salut  monde", "the rest", None]
+    docs = documents(texts).withColumn("lang", F.when(F.col("doc_id") == 20, "fr").when(F.col("doc_id") == 21, None).otherwise("en"))
+    sample = language.learn(docs, pieces=10)
+    assert sample["fr"] == "salut monde" and set(sample) == {"en", "fr"}
+    assert 500 < len(sample["en"]) < 6_000 and all(any(run in t for t in texts[:20]) for run in re.findall(r"\w+ \w+", sample["en"])[:3])
+    many = documents(["ab"] * 300).withColumn("lang", F.concat(F.lit("l"), F.col("doc_id")))
+    assert len(language.learn(many)) == 300
+
+
+def test_phrases_equal_a_plain_search(prose):
+    sample = (("a", prose(1, 150)), ("b", f"{prose(2, 150)} xyz"))
+    parser = language.Parser(sample)
+    for word in [*prose(3, 60).split(), *sample[0][1].split()[:9], "é", "xyzzy", "Abc"]:
+        for (_, text), found in zip(sample, parser.phrases(word)):
+            rest, count = f" {word.lower()} ", 0
+            while rest:
+                length = max((n for n in range(1, len(rest) + 1) if rest[:n] in f" {text} "), default=1)
+                rest, count = rest[length:], count + 1
+            assert found == count
 
 
 def brute_quality(text):
@@ -75,6 +94,33 @@ def test_findings_are_code_point_spans():
     assert [(k, TEXT[a:b]) for a, k, b in found] == [(0, 'password: "hunter22'), (0, "API_KEY=abcdef1"), (1, ACCESS), (2, "0af3" * 7)]
 
 
+def plain_findings(text):
+    """The base kinds by their patterns alone."""
+    kinds = (
+        (r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+))""", 2, 6),
+        (r"(AKIA[A-Z0-9]+)", 1, 20),
+        (r"([0-9a-f]+)", 1, 24),
+    )
+    found = [(m.start(), k, m.end()) for k, (p, group, least) in enumerate(kinds) for m in re.finditer(p, text or "") if len(m[group]) >= least]
+    listed = ",".join(f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, k, b in sorted(found))
+    return [sum(k == kind for _, k, _ in found) for kind in range(3)] + [sha256(listed.encode()).hexdigest()]
+
+
+def test_base_findings_equal_plain_patterns(documents):
+    draw = random.Random(6)
+    parts = ["token", "API_KEY", "secret", "=", ": ", '"', "abcdef0", ACCESS, "0af3" * 6, "é", " ", "\n", "AKIA", "x", "https://u:p@", "ſecret"]
+    texts = [*ODD_TEXTS, TEXT * 500, *("".join(draw.choice(parts) for _ in range(draw.randint(1, 40))) for _ in range(400))]
+    for r in scan_documents(documents(texts)).collect():
+        assert list(r.secrets)[:4] == plain_findings(texts[r.doc_id])
+
+
+def test_long_runs_of_letters_take_no_longer_than_other_text(documents):
+    long = "z" * 1_000_000 + "://x " + "http://me:made-up@host"  # invented for the test
+    begin = time.monotonic()
+    assert [(k, a) for a, k, _ in find_secrets(long)] == [(6, 1_000_005)]
+    assert time.monotonic() - begin < 5
+
+
 def test_private_keys_are_found_whole():
     body = "MIIEow+/IBAAKCAQEA\nq2Zt7w==\n"
     header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,3F17F5316E2BAC89\n\n"
@@ -105,3 +151,6 @@ def test_redaction_masks_only_the_findings(documents):
     out = {r.doc_id: r.text for r in redact(docs).collect()}
     assert out == {0: f'é [secret]" x\n[secret] token=abc [secret] [secret] {"f" * 23}', 1: "clean", 2: None}
     assert redact(docs).columns == docs.columns and redact(documents([])).count() == 0
+    named = docs.withColumns({"secrets": F.lit(7), "_blob": F.lit("b"), "blob": F.lit("c"), "row": F.lit(1)})
+    rows = redact(named).collect()
+    assert redact(named).columns == named.columns and {(r.secrets, r._blob, r.blob, r.row) for r in rows} == {(7, "b", "c", 1)}
