@@ -1,12 +1,10 @@
-"""Removal of passages that occur earlier in the corpus, by parsing documents relative to all earlier text.
-
-Each document is cut into factors: the longest stretches that occur earlier,
-and the words between them.  A factor of at least :data:`LEAST` words is a
-repeated span.  What occurs earlier is looked up in an index of the whole
-corpus: every run of ``LEAST`` words is sent, by its rarest-looking five words, to
-one block of the index, so equal runs meet in one block and neighbouring
-runs mostly travel together.  Inside a factor every run is known to the
-index; a factor ends at the first run that is not.
+"""Removal of passages that occur earlier in the corpus.
+
+Every run of :data:`LEAST` consecutive words is hashed and looked up in an
+index of the whole corpus.  A run is sent, by the smallest hash of five of its
+words, to one block of the index, so equal runs meet in one block and
+neighbouring runs mostly travel together.  Runs that stand earlier too are
+joined into spans, which are cut.
 """
 
 from __future__ import annotations
