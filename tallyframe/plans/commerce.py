@@ -22,7 +22,7 @@ from tallyframe.operators.metrics import assign_bins, exact_ratio, mean_duration
 from tallyframe.operators.nesting import nest_records
 from tallyframe.operators.ranking import dominant_value, first_per_group, rank_desc, top_n_per_group
 from tallyframe.session import fresh_run_dir, prepare
-from tallyframe.sources.sinks import read_back, replace_rows, save_new_table, write_quarantine, write_table
+from tallyframe.sources.sinks import read_keyed, replace_rows, save_new_table, with_bucket, write_quarantine
 from tallyframe.sources.tables import read_table
 
 # Order cost bands in cents, inclusive at both ends: (label, low, high).
@@ -835,8 +835,8 @@ def load_print_orders(spark: SparkSession, source_dir: str, target_dir: str) ->
     raises before anything is written).  Rejected rows go to
     ``<target>/quarantine`` with their reason; accepted rows to
     ``<target>/orders``, partitioned by ``order_month``.  Orders of earlier
-    loads stay, an order that comes again replaces its row of the same month,
-    and rerunning over the same files gives the same table.
+    loads stay, an order that comes again replaces its row whatever its month
+    was, and rerunning over the same files gives the same table.
     """
     prepare(spark)
     raw = read_table(spark, source_dir, "print_orders", strict=True)
@@ -845,7 +845,7 @@ def load_print_orders(spark: SparkSession, source_dir: str, target_dir: str) ->
     orders_path = f"{target_dir}/orders"
     by_month = accepted.withColumn("order_month", month_start("order_dt"))
     replace_rows(by_month, orders_path, "order_month", ["order_id"])
-    return read_back(by_month, orders_path).select(*raw.columns)
+    return read_keyed(by_month, orders_path, ["order_id"]).select(*raw.columns)
 
 
 LOAD_PRINT_ORDERS_SQL = """
@@ -862,6 +862,10 @@ def load_print_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_print_orders(spark, data_dir, fresh_run_dir(spark, "load_print_orders"))
 
 
+#: Partitions of a new table of line items; a load rewrites those of the orders that it holds.
+ITEM_BUCKETS = 64
+
+
 def split_print_items(print_items: DataFrame, print_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Items of known orders (provider 0 as NULL, repeats kept) and orphan items."""
     known = print_orders.select("order_id")
@@ -874,14 +878,20 @@ def split_print_items(print_items: DataFrame, print_orders: DataFrame) -> tuple[
 
 
 def load_print_items(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Load line items of known orders into ``<target>/items``; orphans to quarantine."""
+    """Load line items of known orders into ``<target>/items``; orphans to quarantine.
+
+    Items have no key, so an order is the unit: one whose items come again
+    gets them in place of its earlier ones, and all other orders keep theirs.
+    """
     prepare(spark)
     items = read_table(spark, source_dir, "print_items", strict=True)
     orders = read_table(spark, source_dir, "print_orders")
     accepted, orphans = split_print_items(items, orders)
     write_quarantine(orphans, f"{target_dir}/quarantine", F.lit("unknown_order"))
-    write_table(accepted, f"{target_dir}/items")
-    return read_back(accepted, f"{target_dir}/items").select(*items.columns)
+    path = f"{target_dir}/items"
+    dealt, bucket, _ = with_bucket(accepted, path, ["order_id"], ITEM_BUCKETS)
+    replace_rows(dealt, path, bucket, ["order_id"])
+    return read_keyed(dealt, path, ["order_id"]).select(*items.columns)
 
 
 LOAD_PRINT_ITEMS_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import day_of, month_start
 from tallyframe.functions.text import normalised_code
 from tallyframe.session import fresh_run_dir, prepare
-from tallyframe.sources.sinks import add_rows, merge_by_key, read_back, write_quarantine, write_table
+from tallyframe.sources.sinks import add_rows, merge_by_key, read_back, write_quarantine
 from tallyframe.sources.tables import read_table
 
 
@@ -48,13 +48,15 @@ def split_calendar_events(calendar_events: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def load_calendar_events(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Load distinct calendar entries into ``<target>/events``; reversed ones to quarantine."""
+    """Add the distinct calendar entries that are new to ``<target>/events`` by month; reversed ones to quarantine."""
     prepare(spark)
     raw = read_table(spark, source_dir, "calendar_events", strict=True)
     accepted, rejected = split_calendar_events(raw)
     write_quarantine(rejected, f"{target_dir}/quarantine", F.lit("ends_before_start"))
-    write_table(accepted, f"{target_dir}/events")
-    return read_back(accepted, f"{target_dir}/events")
+    path = f"{target_dir}/events"
+    by_month = accepted.withColumn("start_month", month_start("start_at"))
+    add_rows(by_month, path, "start_month", ["email"])
+    return read_back(by_month, path).select(*raw.columns)
 
 
 LOAD_CALENDAR_EVENTS_SQL = """
@@ -140,7 +142,7 @@ def merge_agents_directory(spark: SparkSession, agents: DataFrame, target: str)
     """Upsert the agent directory into the table at ``target``, one row per login."""
     prepare(spark)
     merge_by_key(agents.dropDuplicates(["login"]).select("login", "email", "end_date"), target, ["login"])
-    return spark.read.parquet(target).select("login", "email", "end_date")
+    return read_back(agents, target).select("login", "email", "end_date")
 
 
 MERGE_AGENTS_DIRECTORY_SQL = """
@@ -164,7 +166,7 @@ def upsert_support_tasks(spark: SparkSession, support_tasks: DataFrame, target:
     """Upsert a task snapshot into the task table at ``target`` keyed by id."""
     prepare(spark)
     merge_by_key(task_snapshot(support_tasks), target, ["id"])
-    return spark.read.parquet(target).select("id", "type", "state", "resolver_id", "resolved_at")
+    return read_back(task_snapshot(support_tasks), target).select("id", "type", "state", "resolver_id", "resolved_at")
 
 
 UPSERT_SUPPORT_TASKS_SQL = """

@@ -103,33 +103,42 @@ def add_rows(rows: DataFrame, path: str, partition_by: str, cluster_by: Sequence
     write_partitions(rows, path, [partition_by], cluster_by, mode="append")
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_quarantine(df: DataFrame, path: str, reason: object = None) -> None:
-    """Replace the quarantine table at ``path`` with the rejected rows of one load.
+    """Add the rejected rows of a load to the quarantine table at ``path``; rows it holds already are not added again.
 
     ``reason`` is a Column (or literal) stating why each row was set aside.
     """
     out = df if reason is None else df.withColumn("reason", reason if not isinstance(reason, str) else F.lit(reason))
-    write_table(out, path)
+    if path_exists(df.sparkSession, path):
+        out = rows_not_in(out, read_back(out, path), out.columns)
+    out.write.mode("append").parquet(path)
+
+
+def read_keyed(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table that :func:`replace_rows` writes."""
+    return read_back(rows, path).filter(F.col(keys[0]).isNotNull())
 
 
 def replace_rows(rows: DataFrame, path: str, partition_by: str, keys: Sequence[str]) -> None:
-    """Write ``rows``, one for each key, into the table at ``path``; other rows of the same partitions stay.
+    """Write ``rows`` into the table at ``path`` in place of those with the same ``keys``, whatever partition holds them.
 
-    A key that is delivered again replaces its row in the same partition, so
-    a repeated delivery gives the same table.
+    Rows of other keys stay, and a repeated delivery gives the same table.
+    Only the partitions that held or get one of the keys are rewritten.  One
+    that has lost all its rows is replaced by a row without a key;
+    :func:`read_keyed` leaves it out.  Keys must not be NULL.
     """
     from tallyframe.session import checkpoint_dir
 
     if path_exists(rows.sparkSession, path):
         checkpoint_dir(rows.sparkSession)
-        touched = [r[0] for r in rows.select(partition_by).distinct().collect()]
-        held = in_partitions(read_back(rows, path), partition_by, touched)
-        rows = rows_not_in(held, rows, keys).unionByName(rows).checkpoint(eager=True)
+        rows = rows.checkpoint()
+        table = read_keyed(rows, path, keys)
+        before = table.join(rows.select(*keys).distinct(), list(keys), "left_semi").select(partition_by)
+        touched = [r[0] for r in before.union(rows.select(partition_by)).distinct().collect()]
+        merged = rows_not_in(in_partitions(table, partition_by, touched), rows, keys).unionByName(rows).checkpoint()
+        filled = {r[0] for r in merged.select(partition_by).distinct().collect()}
+        emptied = rows.sparkSession.createDataFrame([(v,) for v in touched if v not in filled], rows.select(partition_by).schema)
+        rows = merged.unionByName(emptied, allowMissingColumns=True)
     write_partitions(rows, path, [partition_by], cluster_by=keys)
 
 

@@ -150,9 +150,8 @@ def stream_agent_message_counts(spark: SparkSession, source_dir: str, target_dir
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(counts).select(
-        "ticket_id", F.col("date_").cast("date"), "agent_messages", "customer_messages", "other_messages"
-    )
+    rows = daily_message_counts(classify_messages(spark.createDataFrame([], TICKET_MESSAGES)))
+    return read_back(rows, counts).select("ticket_id", "date_", "agent_messages", "customer_messages", "other_messages")
 
 
 STREAM_AGENT_MESSAGE_COUNTS_SQL = """

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,8 +19,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans import experiments, loads
-from tallyframe.plans.commerce import load_print_orders
-from tallyframe.sources.schemas import AGENTS, FLAG_EVENTS, PRINT_ORDERS
+from tallyframe.plans.commerce import load_print_items, load_print_orders
+from tallyframe.sources.schemas import AGENTS, CALENDAR_EVENTS, FLAG_EVENTS, PRINT_ITEMS, PRINT_ORDERS, SUPPORT_TASKS
 from tallyframe.sources.sinks import merge_by_key
 from tallyframe.sources.tables import SchemaMismatch, read_table
 from tallyframe.streaming.exposure import stream_experiment_first_exposure
@@ -127,6 +128,34 @@ def test_a_late_delivery_keeps_the_earlier_rows_of_its_month(spark, scratch):
         assert found == {1: 7, 2: 8, 3: 7}
 
 
+def test_an_order_stands_once_when_its_month_changes(spark, scratch):
+    target, early, late, last = (_fresh(scratch) for _ in range(4))
+    rest = (None, None, 1, None)
+    _deliver(spark, early, "print_orders", PRINT_ORDERS, [(1, 7, None, T(2024, 1, 3), *rest), (2, 7, None, T(2024, 2, 3), *rest), (9, 7, Decimal(-1), T(2024, 1, 1), *rest)])
+    _deliver(spark, late, "print_orders", PRINT_ORDERS, [(1, 7, None, T(2024, 2, 9), *rest), (8, 7, Decimal(-1), T(2024, 1, 1), *rest)])  # January is left without orders
+    _deliver(spark, last, "print_orders", PRINT_ORDERS, [(3, 7, None, T(2024, 1, 5), *rest)])
+    load_print_orders(spark, early, target)
+    for source, wanted in ((late, {1: 2, 2: 2}), (late, {1: 2, 2: 2}), (last, {1: 2, 2: 2, 3: 1})):
+        rows = load_print_orders(spark, source, target).collect()
+        assert {r.order_id: r.order_dt.month for r in rows} == wanted and len(rows) == len(wanted)
+    assert sorted(r.order_id for r in spark.read.parquet(f"{target}/quarantine").collect()) == [8, 9]
+
+
+def test_items_and_calendar_entries_of_two_deliveries_stay(spark, scratch):
+    target, early, late = (_fresh(scratch) for _ in range(3))
+    orders = [(i, 7, None, T(2024, 1, i), None, None, 1, None) for i in (1, 2, 3)]
+    for folder, items, day in ((early, [(1, 5, 1, None)] * 2 + [(2, 5, 1, None), (77, 5, 1, None)], 3), (late, [(2, 6, 4, None), (3, 5, 1, None), (78, 5, 1, None)], 4)):
+        _deliver(spark, folder, "print_orders", PRINT_ORDERS, orders)
+        _deliver(spark, folder, "print_items", PRINT_ITEMS, items)
+        _deliver(spark, folder, "calendar_events", CALENDAR_EVENTS, [("a@corp.test", "x", T(2024, 1, d), T(2024, 1, 3, 9), None, None) for d in (2, day)])
+    load_print_items(spark, early, target)
+    assert loads.load_calendar_events(spark, early, f"{target}/calendar").count() == 2
+    for _ in range(2):
+        assert sorted((r.order_id, r.quantity) for r in load_print_items(spark, late, target).collect()) == [(1, 1), (1, 1), (2, 4), (3, 1)]
+        assert loads.load_calendar_events(spark, late, f"{target}/calendar").count() == 2
+        assert spark.read.parquet(f"{target}/quarantine").count() == 2 and spark.read.parquet(f"{target}/calendar/quarantine").count() == 1
+
+
 def test_a_late_delivery_of_events_adds_only_new_rows(spark, scratch):
     target = _fresh(scratch)
     early, late = _fresh(scratch), _fresh(scratch)
@@ -146,6 +175,8 @@ def test_loads_of_empty_tables_are_empty(spark, scratch):
         _deliver(spark, source, name, schema, [])
     assert load_print_orders(spark, source, _fresh(scratch)).count() == 0
     assert loads.dedupe_flag_events(spark, source, _fresh(scratch)).count() == 0
+    for job, schema in ((loads.merge_agents_directory, AGENTS), (loads.upsert_support_tasks, SUPPORT_TASKS)):
+        assert job(spark, spark.createDataFrame([], schema), f"{_fresh(scratch)}/merged").count() == 0
 
 
 MESSAGE_ARROW = pa.schema([
