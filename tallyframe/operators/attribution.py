@@ -49,16 +49,18 @@ def allocate_proportionally(
     recipient: Sequence[str],
     weight: str,
     out: str = "share",
+    amount: Column | None = None,
 ) -> DataFrame:
     """Share each unit's ``weight`` among recipients by their share of its rows.
 
-    ``df`` holds one row per unit event with the unit's ``weight``.  Rows are
-    first counted per ``(unit, recipient)`` (a partial aggregate, so a unit
-    with many rows does not reach the window raw); each count is divided by
-    the unit's total and multiplied by the weight.
+    ``df`` holds one row per unit event with the unit's ``weight``, or rows
+    already counted, with the count in ``amount``.  Rows are first counted
+    per ``(unit, recipient)`` (a partial aggregate, so a unit with many rows
+    does not reach the window raw); each count is divided by the unit's total
+    and multiplied by the weight.
     """
     counts = df.groupBy(*unit, *recipient).agg(
-        F.count(F.lit(1)).alias("__n"), F.first(weight).alias(weight)
+        F.sum(F.lit(1) if amount is None else amount).alias("__n"), F.first(weight).alias(weight)
     )
     total = F.sum("__n").over(Window.partitionBy(*unit))
     return counts.withColumn(out, F.col("__n") / total * F.col(weight)).drop("__n")

@@ -82,14 +82,15 @@ def densify_periods(
     period: str,
     start: object,
     end: object,
+    entities: DataFrame | None = None,
 ) -> DataFrame:
     """Complete the ``keys`` x period grid between ``start`` and ``end``.
 
-    Every distinct key gets every period start; metrics of missing cells stay
-    NULL.  The grid is generated per key with ``sequence`` rather than a
+    Every distinct key of ``entities``, by default of ``df``, gets every
+    period start; metrics of missing cells stay NULL.  The grid is generated per key with ``sequence`` rather than a
     cross join, and joined back on the full key.
     """
-    entities = df.select(*keys).distinct()
+    entities = (df if entities is None else entities).select(*keys).distinct()
     grid = period_spine(entities, F.lit(start).cast("date"), F.lit(end).cast("date"), period, period_col)
     return grid.join(df, [*keys, period_col], "left")
 

@@ -7,35 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import whole_minutes_between
-
-
-def mean_duration_hours(
-    df: DataFrame,
-    keys: Sequence[str],
-    unit_id: str,
-    start: str,
-    end: str,
-    out: str = "avg_hours",
-    scale: int = 2,
-) -> DataFrame:
-    """Mean turnaround in hours per key, each finished unit counted once.
-
-    Units are distinct ``(keys, unit_id)`` with a non-NULL ``end``; each unit's
-    time is whole minutes truncated toward zero.  The mean of minutes is
-    divided by 60 and rounded half away from zero to ``scale`` places.
-    """
-    units = (
-        df.filter(F.col(end).isNotNull())
-        .select(*keys, unit_id, start, end)
-        .dropDuplicates([*keys, unit_id])
-        .withColumn("__minutes", whole_minutes_between(start, end))
-    )
-    return units.groupBy(*keys).agg(
-        mean_hours(F.sum("__minutes"), F.count("__minutes"), scale).alias(out),
-        F.count(F.lit(1)).alias("units_count"),
-    )
-
 
 def exact_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """``numerator / denominator`` of whole numbers, rounded half away from zero.

@@ -38,6 +38,16 @@ def first_per_group(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[C
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
 
+def most_frequent(value: str, count: str, *, count_null: bool = True) -> Column:
+    """Aggregate over counted values: the ``value`` with the largest ``count``, ties to the smallest.
+
+    NULL comes after every other value of the same count, and is left out
+    without ``count_null``.  Being an aggregate, it joins others in one pass.
+    """
+    best = F.struct(-F.col(count), F.col(value).isNull(), F.col(value).alias("value"))
+    return F.min(best if count_null else F.when(F.col(value).isNotNull(), best))["value"]
+
+
 def dominant_value(
     df: DataFrame,
     keys: Sequence[str],
@@ -52,14 +62,11 @@ def dominant_value(
     NULL counts as a value of its own; ties go to the smallest value, NULL after
     every other value.  Returns ``keys``, ``value`` and ``count_col``.  The
     counting is a partially aggregated ``groupBy``, so a hot key does not
-    funnel its raw rows into one task; only the small per-value counts reach
-    the window.
+    funnel its raw rows into one task.
     """
     counter = F.count_distinct(count_of) if distinct else F.count(count_of)
     counts = df.groupBy(*keys, value).agg(counter.alias(count_col))
-    return first_per_group(
-        counts, keys, [F.col(count_col).desc(), F.col(value).asc_nulls_last()]
-    )
+    return counts.groupBy(*keys).agg(most_frequent(value, count_col).alias(value), F.max(count_col).alias(count_col))
 
 
 def rank_desc(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import calendar_age, month_start, seconds_between, whole_minutes_between
 from tallyframe.functions.text import clean_lower, strip_space
 from tallyframe.operators.calendar import attach_prior_period
-from tallyframe.operators.metrics import assign_bins, exact_ratio, mean_duration_hours, mean_hours, share_of_total
+from tallyframe.operators.metrics import assign_bins, exact_ratio, mean_hours, share_of_total, weighted_rate
 from tallyframe.operators.nesting import nest_records
-from tallyframe.operators.ranking import dominant_value, first_per_group, rank_desc, top_n_per_group
+from tallyframe.operators.ranking import first_per_group, most_frequent, rank_desc, top_n_per_group
 from tallyframe.session import fresh_run_dir, prepare
 from tallyframe.sources.sinks import read_keyed, replace_rows, save_new_table, with_bucket, write_quarantine
 from tallyframe.sources.tables import read_table
@@ -273,25 +273,19 @@ def order_merchant_context(print_orders: DataFrame) -> DataFrame:
 
     The previous month's rank (by orders, ties share a rank) and primary
     channel (most orders, NULL counted as a channel, smallest id on ties,
-    NULL last) are computed once per merchant and month, then attached to
-    the orders by the shifted month.  The rank comes from a histogram of
+    NULL last) both come from one count of the orders per merchant, month and
+    channel, and are attached to the orders by the shifted month.  The rank comes from a histogram of
     order counts per month, so a month with many merchants is never sorted
     in one task.
     """
-    monthly = _merchant_months(print_orders)
-    ranked = rank_desc(monthly, ["month_"], "orders_count", "prev_month_merchant_rank")
-    channels = dominant_value(
-        print_orders.withColumn("month_", month_start("order_dt")),
-        ["merchant_id", "month_"],
-        "sales_channel_type_id",
-        "order_id",
-        distinct=False,
-    ).select(
-        "merchant_id", "month_", F.col("sales_channel_type_id").alias("prev_month_primary_channel")
-    )
-    metrics = ranked.join(channels, ["merchant_id", "month_"]).select(
-        "merchant_id", "month_", "prev_month_merchant_rank", "prev_month_primary_channel"
-    )
+    channels = print_orders.groupBy(
+        "merchant_id", month_start("order_dt").alias("month_"), "sales_channel_type_id"
+    ).agg(F.count("order_id").alias("orders_count"))
+    monthly = channels.groupBy("merchant_id", "month_").agg(
+        F.sum("orders_count").alias("orders_count"),
+        most_frequent("sales_channel_type_id", "orders_count").alias("prev_month_primary_channel"),
+    )
+    metrics = rank_desc(monthly, ["month_"], "orders_count", "prev_month_merchant_rank").drop("orders_count")
     facts = print_orders.select(
         "order_id",
         "merchant_id",
@@ -462,43 +456,49 @@ def _provider_units(print_orders: DataFrame, print_items: DataFrame) -> DataFram
     )
 
 
+def _provider_orders(print_orders: DataFrame, print_items: DataFrame, how: str) -> DataFrame:
+    """One row per real provider and order: the quantities of its items beside the columns of the order."""
+    per_pair = _valid_provider(print_items).groupBy("print_provider_id", "order_id").agg(
+        F.sum("quantity").alias("qty"),
+        F.sum(F.when(F.col("reprint_flag").eqNullSafe(True), F.col("quantity"))).alias("reprint_qty"),
+    )
+    orders = print_orders.select("order_id", "order_dt", "fulfilled_dt", "shipment_carrier", F.lit(1).alias("known"))
+    return per_pair.join(orders, "order_id", how)
+
+
+def _scorecard(provider_orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Production hours, reprint percentage, carrier and last order time per ``keys``.
+
+    Everything is summed per key and carrier first, so the joined orders are
+    read once and the carrier is chosen among a few counts.
+    """
+    minutes = F.when(F.col("fulfilled_dt").isNotNull(), whole_minutes_between("order_dt", "fulfilled_dt"))
+    per_carrier = provider_orders.groupBy(*keys, "shipment_carrier").agg(
+        F.count("known").alias("orders_count"),
+        F.sum(minutes).alias("minutes"),
+        F.count(minutes).alias("fulfilled"),
+        F.sum("qty").alias("qty"),
+        F.sum("reprint_qty").alias("reprint_qty"),
+        F.max("order_dt").alias("last_order_at"),
+    )
+    reprinted = F.coalesce(F.sum("reprint_qty"), F.lit(0)) * F.lit(100)
+    return per_carrier.groupBy(*keys).agg(
+        mean_hours(F.sum("minutes"), F.sum("fulfilled")).cast("decimal(20,2)").alias("avg_prod_time_hrs"),
+        exact_ratio(reprinted, F.sum("qty")).cast("decimal(20,2)").alias("reprint_percent"),
+        most_frequent("shipment_carrier", "orders_count", count_null=False).alias("primary_carrier"),
+        F.max("last_order_at").alias("last_order_at"),
+    )
+
+
 def provider_scorecard(print_orders: DataFrame, print_items: DataFrame) -> DataFrame:
     """Per real provider: mean production hours, reprint percentage, primary carrier.
 
     Production time is averaged over distinct fulfilled (provider, order)
     pairs; the reprint share is over the provider's item rows (repeats
-    count); the carrier is the stored value with the most distinct orders,
-    ties to the smallest string.
+    count, items of unknown orders too); the carrier is the stored value with
+    the most distinct orders, ties to the smallest string.
     """
-    items = _valid_provider(print_items)
-    reprint = items.groupBy("print_provider_id").agg(
-        exact_ratio(
-            F.coalesce(F.sum(F.when(F.col("reprint_flag").eqNullSafe(True), F.col("quantity"))), F.lit(0))
-            * F.lit(100),
-            F.sum("quantity"),
-        ).alias("reprint_percent")
-    )
-    units = _provider_units(print_orders, print_items)
-    production = mean_duration_hours(
-        units, ["print_provider_id"], "order_id", "order_dt", "fulfilled_dt", out="avg_prod_time_hrs"
-    ).drop("units_count")
-    carrier = dominant_value(
-        units.filter(F.col("shipment_carrier").isNotNull()),
-        ["print_provider_id"],
-        "shipment_carrier",
-        "order_id",
-        distinct=False,
-    ).select("print_provider_id", F.col("shipment_carrier").alias("primary_carrier"))
-    return (
-        reprint.join(production, "print_provider_id", "left")
-        .join(carrier, "print_provider_id", "left")
-        .select(
-            "print_provider_id",
-            F.col("avg_prod_time_hrs").cast("decimal(20,2)"),
-            F.col("reprint_percent").cast("decimal(20,2)"),
-            "primary_carrier",
-        )
-    )
+    return _scorecard(_provider_orders(print_orders, print_items, "left"), ["print_provider_id"]).drop("last_order_at")
 
 
 PROVIDER_SCORECARD_SQL = """
@@ -542,33 +542,8 @@ def provider_scorecard_job(
 
 def provider_monthly_scorecard(print_orders: DataFrame, print_items: DataFrame) -> DataFrame:
     """The provider scorecard per calendar month of the order, with the last order time."""
-    items = _valid_provider(print_items)
-    per_pair = items.groupBy("print_provider_id", "order_id").agg(
-        F.sum("quantity").alias("qty"),
-        F.sum(F.when(F.col("reprint_flag").eqNullSafe(True), F.col("quantity"))).alias("reprint_qty"),
-    )
-    joined = per_pair.join(
-        print_orders.select("order_id", "order_dt", "fulfilled_dt", "shipment_carrier"), "order_id"
-    ).withColumn("month_", month_start("order_dt"))
-    keys = ["print_provider_id", "month_"]
-    minutes = F.when(F.col("fulfilled_dt").isNotNull(), whole_minutes_between("order_dt", "fulfilled_dt"))
-    base = joined.groupBy(*keys).agg(
-        mean_hours(F.sum(minutes), F.count(minutes)).alias("avg_prod_time_hrs"),
-        exact_ratio(F.coalesce(F.sum("reprint_qty"), F.lit(0)) * F.lit(100), F.sum("qty")).alias(
-            "reprint_percent"
-        ),
-        F.max("order_dt").alias("last_order_at"),
-    )
-    carrier = dominant_value(
-        joined.filter(F.col("shipment_carrier").isNotNull()), keys, "shipment_carrier", "order_id", distinct=False
-    ).select(*keys, F.col("shipment_carrier").alias("primary_carrier"))
-    return base.join(carrier, keys, "left").select(
-        *keys,
-        F.col("avg_prod_time_hrs").cast("decimal(20,2)"),
-        F.col("reprint_percent").cast("decimal(20,2)"),
-        "primary_carrier",
-        "last_order_at",
-    )
+    units = _provider_orders(print_orders, print_items, "inner").withColumn("month_", month_start("order_dt"))
+    return _scorecard(units, ["print_provider_id", "month_"])
 
 
 PROVIDER_MONTHLY_SCORECARD_SQL = """
@@ -602,18 +577,16 @@ def provider_monthly_scorecard_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def provider_monthly_reprint_rate(print_orders: DataFrame, print_items: DataFrame) -> DataFrame:
-    """Reprint percentage of item quantity per real provider and month of the order."""
-    items = _valid_provider(print_items)
-    per_pair = items.groupBy("print_provider_id", "order_id").agg(
-        F.sum("quantity").alias("qty"),
-        F.sum(F.when(F.col("reprint_flag").eqNullSafe(True), F.col("quantity"))).alias("reprint_qty"),
+    """Reprint percentage of item quantity per real provider and month of the order.
+
+    Quantities are summed per order and flag before the join.
+    """
+    per_order = (
+        _valid_provider(print_items).groupBy("print_provider_id", "order_id", "reprint_flag").agg(F.sum("quantity").alias("qty"))
     )
-    joined = per_pair.join(print_orders.select("order_id", "order_dt"), "order_id")
+    joined = per_order.join(print_orders.select("order_id", "order_dt"), "order_id")
     out = joined.groupBy("print_provider_id", month_start("order_dt").alias("month_")).agg(
-        F.sum("qty").alias("quantity_total"),
-        exact_ratio(F.coalesce(F.sum("reprint_qty"), F.lit(0)) * F.lit(100), F.sum("qty")).alias(
-            "reprint_percent"
-        ),
+        F.sum("qty").alias("quantity_total"), weighted_rate(F.col("reprint_flag"), F.col("qty")).alias("reprint_percent")
     )
     return out.select(
         "print_provider_id",

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import day_of, minutes_between, period_start
 from tallyframe.functions.text import drop_suffix, normalised_code, starts_with, strip_domains, whole_number
-from tallyframe.operators.attribution import credit_events, weighted_score
-from tallyframe.operators.calendar import period_spine
+from tallyframe.operators.attribution import allocate_proportionally, credit_events, weighted_score
+from tallyframe.operators.calendar import densify_periods, period_spine
 from tallyframe.operators.text import classify_by_rules
 from tallyframe.operators.worktime import code_lookup, deduct_capped, hours_with_carry, remove_overlap, split_at_midnight, union_minutes
 from tallyframe.plans import rules
@@ -563,9 +563,9 @@ def ticket_credits(
     a row.  Messages of unknown tickets get a NULL weight.
 
     One partially aggregated pass counts agent messages per ticket, day and
-    author and notes customer authors; a window over those small groups
-    gives each ticket's total and whether a customer wrote, so the messages
-    are read once.
+    author and notes customer authors; windows over those small groups give
+    whether a customer wrote and each ticket's total, so the messages are
+    read once.
     """
     reply = is_agent_reply(F.col("author_id"), F.col("message_body"), F.col("type"))
     # Only replies keep their author in the grouping key; every other message of a
@@ -583,7 +583,6 @@ def ticket_credits(
         "author_id",
         "__n",
         F.max("__wrote").over(per_ticket).alias("__customer"),
-        F.sum("__n").over(per_ticket).alias("__total"),
     ).filter(F.col("__n") > 0)
     known = tickets.select("ticket_id", "source_delivered_as", F.lit(True).alias("__known"))
     weighted = groups.join(known, "ticket_id", "left").withColumn(
@@ -591,9 +590,9 @@ def ticket_credits(
         F.when(F.col("__known"), ticket_weight(F.col("source_delivered_as"), F.col("__customer"))),
     )
     team = admins.select(F.col("admin_id").alias("__admin"), drop_suffix("email", suffix_length).alias("login"))
-    credited = weighted.join(team, whole_number("author_id") == F.col("__admin"))
-    share = F.col("__n") / F.col("__total") * F.col("__weight")
-    return credited.select("date_", "ticket_id", "author_id", "login", share.cast("double").alias("productivity"))
+    shares = allocate_proportionally(weighted, ["ticket_id"], ["date_", "author_id"], "__weight", amount=F.col("__n"))
+    credited = shares.join(team, whole_number("author_id") == F.col("__admin"))
+    return credited.select("date_", "ticket_id", "author_id", "login", F.col("share").cast("double").alias("productivity"))
 
 
 TICKET_CREDITS_SQL = """
@@ -1023,9 +1022,6 @@ def agent_weekly_activity_grid(
     lo = F.lit(start_date).cast("date").cast("timestamp_ntz")
     hi = F.date_add(F.lit(end_date).cast("date"), 1).cast("timestamp_ntz")
     team = distinct_agents(agents).select("login", "email").dropDuplicates(["login"])
-    grid = period_spine(
-        team.select("login"), F.lit(start_date).cast("date"), F.lit(end_date).cast("date"), "week", "week_"
-    )
     sent = (
         ticket_messages.filter((F.col("message_created_at") >= lo) & (F.col("message_created_at") < hi))
         .join(admins.select(F.col("admin_id").alias("__admin"), F.col("email")), whole_number("author_id") == F.col("__admin"))
@@ -1041,7 +1037,7 @@ def agent_weekly_activity_grid(
         .agg(F.count(F.lit(1)).alias("task_logs"))
     )
     return (
-        grid.join(sent, ["login", "week_"], "left")
+        densify_periods(sent, ["login"], "week_", "week", start_date, end_date, entities=team)
         .join(logged, ["login", "week_"], "left")
         .select("login", "week_", "messages_sent", "task_logs")
     )
