@@ -1,10 +1,15 @@
 """Removal of passages that occur earlier in the corpus.
 
-Every run of :data:`LEAST` consecutive words is hashed and looked up in an
-index of the whole corpus.  A run is sent, by the smallest hash of five of its
-words, to one block of the index, so equal runs meet in one block and
-neighbouring runs mostly travel together.  Runs that stand earlier too are
-joined into spans, which are cut.
+Texts are parsed greedily against an index of the whole corpus, as in relative
+Lempel-Ziv compression.  Where a run of :data:`LEAST` words has an earlier
+place, the longest stretch that reads on alike from there becomes a factor,
+and the parse goes on with the first run that leaves it, so a passage that
+crosses the boundary of two factors is looked up too.  Factors are cut.
+
+The index is dealt into blocks.  A run is sent, by the smallest hash of five
+of its words, to the one block that holds all its equals, so it need not be
+compared with the others, and neighbouring runs mostly travel together.  Runs
+around five words that are common in the whole corpus are dealt one by one.
 """
 
 from __future__ import annotations
@@ -18,11 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.storage import apart, read_documents, together
+from tallyframe.llm.storage import apart, read_documents, remove_own, shared_path, together
 from tallyframe.llm.words import mix, split_words, strings, text_chunks, window_hashes, word_hashes
 
 LEAST = 20
 SEED = 5
+COMMON = 1e-4  # share of all runs from which on a seed's runs are dealt one by one
 SPANS = "id long, start int, runs int"
 
 
@@ -43,48 +49,111 @@ def _stretches(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which runs, given in the order of documents and positions, have an equal one at an earlier place."""
+def _agree(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values at the beginning of both, which are equally long, are the same."""
+    done, width = 0, 64
+    while done < len(a):
+        differ = a[done : done + width] != b[done : done + width]
+        first = int(differ.argmax())
+        if differ[first]:
+            return done + first
+        done, width = done + width, 2 * width
+    return len(a)
+
+
+def _parse(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(factors, lengths, new)``: where factors begin, how many runs they have, and the runs outside them.
+
+    The runs are given in the order of documents and positions.  The source of
+    a factor is the earliest place of its first run; a later one might give a
+    longer factor, but the same words are covered in the end.
+    """
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     first = np.ones(len(order), bool)
     first[1:] = ordered[1:] != ordered[:-1]
-    source = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-    later = np.zeros(len(order), bool)
-    later[order] = (ids[order] != ids[source]) | (starts[order] != starts[source])
-    return later
+    source = np.empty(len(order), np.int64)
+    source[order] = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    repeated = (ids != ids[source]) | (starts != starts[source])
+
+    pieces = np.append(_stretches(ids, starts), len(ids))
+    piece = np.repeat(np.arange(len(pieces) - 1), np.diff(pieces))
+    room = pieces[piece[source] + 1] - source
+    at = np.flatnonzero(repeated)
+    heads = _stretches(piece[at], at)
+    begin, lengths = at[heads], np.diff(np.append(heads, len(at)))
+    factors = []
+    for now, stop in zip(begin.tolist(), (begin + lengths).tolist()):
+        while now < stop:
+            origin, size = int(source[now]), min(stop - now, int(room[now]))
+            size = _agree(source[now : now + size], source[origin : origin + size])
+            factors.append((now, size))
+            now += size
+    found = np.array(factors, np.int64).reshape(-1, 2)
+    return found[:, 0], found[:, 1], np.flatnonzero(~repeated)
+
+
+def _runs(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(owner, start, run, seed)`` of every run of :data:`LEAST` words: row, first word, hash, and smallest hash of five words."""
+    codes, offsets, vocabulary = split_words(chunk["text"])
+    words = word_hashes(vocabulary)[codes]
+    runs = window_hashes(words, LEAST)
+    if not len(runs):
+        return np.zeros(0, np.int64), np.zeros(0, np.int32), runs, runs
+    seeds = _smallest(window_hashes(words, SEED), LEAST - SEED + 1)
+    owner = np.repeat(np.arange(chunk.num_rows), np.diff(offsets))
+    inside = np.flatnonzero(owner[: len(runs)] == owner[LEAST - 1 :])
+    owner = owner[inside]
+    return owner, (inside - offsets[owner]).astype(np.int32), runs[inside], seeds[inside]
+
+
+def _seed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many runs each chunk has (seed NULL), and how many of them have each of its frequent seeds."""
+    for chunk in text_chunks(batches):
+        seeds = np.sort(_runs(chunk)[3])
+        begin = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1])) if len(seeds) else np.zeros(0, np.int64)
+        counts = np.diff(np.append(begin, len(seeds)))
+        often = counts >= COMMON / 2 * len(seeds)
+        found = pa.array(np.append(seeds[begin[often]].view(np.int64), 0), mask=np.append(np.zeros(often.sum(), bool), True))
+        yield pa.RecordBatch.from_arrays([found, pa.array(np.append(counts[often], len(seeds)))], ["seed", "runs"])
+
+
+def common_seeds(rows: DataFrame) -> np.ndarray:
+    """The seeds that at least :data:`COMMON` of all runs have, in order.
+
+    A chunk leaves out seeds below half that share of its own runs, so at
+    least half of a common seed's runs are counted, and no more than
+    ``2 / COMMON`` seeds can be returned, however large the corpus is.
+    """
+    path = shared_path(rows, "seeds")
+    rows.select("text").mapInArrow(_seed_counts, "seed long, runs long").groupBy("seed").agg(F.sum("runs").alias("runs")).write.parquet(path)
+    counts = rows.sparkSession.read.schema("seed long, runs long").parquet(path)
+    total = counts.where("seed IS NULL").agg(F.sum("runs")).first()[0] or 0
+    found = counts.where(F.col("seed").isNotNull() & (F.col("runs") >= COMMON / 2 * total)).select("seed").collect()
+    remove_own(rows.sparkSession, path)
+    return np.sort(np.array([r.seed for r in found], np.int64).view(np.uint64))
 
 
-def _index_rows(blocks: int):
+def _index_rows(blocks: int, common: np.ndarray):
     """Rows for the index: of each block the runs that it gets, packed as arrays.
 
-    Runs that occur earlier in the same chunk are settled here and travel
-    only as spans, so a passage copied many times adds one run for each chunk.
+    Every chunk is first parsed against itself, and runs inside its factors
+    travel only as spans, so a passage copied many times adds one run for
+    each chunk.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             chunk = chunk.take(pa.array(np.argsort(chunk["id"].to_numpy(), kind="stable")))
-            codes, offsets, vocabulary = split_words(chunk["text"])
-            words = word_hashes(vocabulary)[codes]
-            runs = window_hashes(words, LEAST)
+            owner, starts, runs, seeds = _runs(chunk)
             if not len(runs):
                 continue
-            seeds = _smallest(window_hashes(words, SEED), LEAST - SEED + 1)
-            owner = np.repeat(np.arange(chunk.num_rows), np.diff(offsets))
-            inside = np.flatnonzero(owner[: len(runs)] == owner[LEAST - 1 :])
-            owner, runs, seeds = owner[inside], runs[inside], seeds[inside]
-            starts = (inside - offsets[owner]).astype(np.int32)
             ids = chunk["id"].to_numpy()[owner]
-            block = (mix(seeds) % np.uint64(blocks)).astype(np.int32)
+            block = (mix(np.where(np.isin(seeds, common), runs, seeds)) % np.uint64(blocks)).astype(np.int32)
 
-            later = _later(runs, ids, starts)
-            at = np.flatnonzero(later)
-            begin = _stretches(ids[at], starts[at])
-            spans = pa.array(np.diff(np.append(begin, len(at))).astype(np.int32))
-            settled = [ids[at][begin], starts[at][begin], spans.to_numpy()]
+            begin, sizes, at = _parse(runs, ids, starts)
+            settled = [ids[begin], starts[begin], sizes.astype(np.int32)]
 
-            at = np.flatnonzero(~later)
             at = at[np.argsort(block[at], kind="stable")]
             begin = _stretches(block[at], ids[at], starts[at])
             sizes = np.diff(np.append(begin, len(at))).astype(np.int32)
@@ -106,7 +175,7 @@ def _index_rows(blocks: int):
 
 
 def _resolve(block: pa.Table) -> pa.Table:
-    """The spans of one block of the index: runs that occur earlier, and those settled before."""
+    """The factors of the texts in one block of the index, and those found before."""
 
     def joined(table: pa.Table, column: str, kind) -> np.ndarray:
         return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_py(), kind) for x in table[column])])
@@ -121,14 +190,12 @@ def _resolve(block: pa.Table) -> pa.Table:
     within = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes, dtype=np.int64) - sizes, sizes)
     hashes = hashes[np.repeat(before, sizes) + within]
     ids, starts = np.repeat(ids[order], sizes), np.repeat(starts[order], sizes) + within.astype(np.int32)
-    later = np.flatnonzero(_later(hashes, ids, starts))
-    begin = _stretches(ids[later], starts[later])
-    runs = np.diff(np.append(begin, len(later))).astype(np.int32)
+    begin, runs, _ = _parse(hashes, ids, starts)
     return pa.table(
         {
-            "id": np.concatenate([ids[later][begin], joined(known, "ids", np.int64)]),
-            "start": np.concatenate([starts[later][begin], joined(known, "starts", np.int32)]),
-            "runs": np.concatenate([runs, joined(known, "sizes", np.int32)]),
+            "id": np.concatenate([ids[begin], joined(known, "ids", np.int64)]),
+            "start": np.concatenate([starts[begin], joined(known, "starts", np.int32)]),
+            "runs": np.concatenate([runs.astype(np.int32), joined(known, "sizes", np.int32)]),
         }
     )
 
@@ -142,7 +209,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     blocks = blocks or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    index = rows.mapInArrow(_index_rows(blocks), "block int, ids binary, starts binary, sizes binary, hashes binary")
+    index = rows.mapInArrow(_index_rows(blocks, common_seeds(rows)), "block int, ids binary, starts binary, sizes binary, hashes binary")
     return index.groupBy("block").applyInArrow(_resolve, SPANS)
 
 

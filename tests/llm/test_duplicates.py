@@ -13,7 +13,7 @@ from llm.conftest import ODD_TEXTS
 from tallyframe.llm import vectors
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.near_duplicates import keep_first_of_class, near_duplicate_classes, shingle_sets, signatures
-from tallyframe.llm.repeats import remove_repeats, without_repeats
+from tallyframe.llm.repeats import _index_rows, _parse, common_seeds, remove_repeats, without_repeats
 from tallyframe.llm.vectors import close_pairs, linked_vectors
 
 
@@ -49,6 +49,35 @@ def test_rows_with_one_id_or_none_do_not_remove_each_other(documents, prose):
     assert [r.n_removed for r in remove_repeats(documents([(1, a), (1, a), (None, a)])).collect()] == [0, 0, 0]
 
 
+def test_factors_cover_what_occurs_earlier_and_reach_as_far_as_their_source():
+    draw = np.random.default_rng(5)
+    for letters in (2, 5, 40):
+        runs = draw.integers(0, letters, 400).astype(np.uint64)
+        ids = np.sort(draw.integers(0, 12, 400))
+        starts = (np.arange(400) - np.searchsorted(ids, ids)).astype(np.int32)
+        begin, lengths, new = _parse(runs, ids, starts)
+        first = {}
+        for i, run in enumerate(runs.tolist()):
+            first.setdefault(run, i)
+        covered = np.concatenate([np.arange(a, a + n) for a, n in zip(begin, lengths)])
+        assert sorted(covered) == [i for i in range(400) if first[int(runs[i])] < i]
+        assert sorted([*covered, *new]) == list(range(400))
+        for a, n in zip(begin, lengths):
+            source = first[int(runs[a])]
+            assert (runs[a : a + n] == runs[source : source + n]).all() and ids[a] == ids[a + n - 1] and ids[source] == ids[source + n - 1]
+            last = a + n == 400 or source + n == 400 or ids[a + n] != ids[a] or ids[source + n] != ids[source]
+            assert last or runs[a + n] != runs[source + n]
+
+
+def test_a_line_in_a_third_of_all_texts_spreads_over_the_index(documents, prose):
+    line = " ".join(prose(9, 19).split()[:19])
+    texts = [f"{prose(2 * i, 40)} {line if i % 3 == 0 else ''} {prose(2 * i + 1, 40)}" for i in range(3000)]
+    rows = documents(texts).selectExpr("doc_id AS id", "text")
+    index = rows.mapInArrow(_index_rows(400, common_seeds(rows)), "block int, ids binary, starts binary, sizes binary, hashes binary")
+    sizes = sorted(r.n for r in index.groupBy("block").agg((F.sum(F.length("hashes")) / 8).alias("n")).collect())
+    assert len(sizes) == 400 and sizes[-1] < 10 * sizes[200]
+
+
 def test_near_duplicates_share_a_class(documents, prose):
     a, b = prose(1, 200).split(), prose(2, 200).split()
     edited = [" ".join(a[:i] + ["new"] + a[i + 1 :]) for i in range(5, 60, 5)]
