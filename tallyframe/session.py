@@ -29,9 +29,9 @@ def _warehouse(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when neither that
-    setting nor the context carries one does this fall back to a folder under
-    the warehouse directory, which is shared storage on a cluster.
+    The cluster names it in ``spark.checkpoint.dir``.  A local session without
+    that setting gets a folder under its warehouse directory; on a cluster
+    that directory may lie on one machine only, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     target = configured or f"{_warehouse(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
