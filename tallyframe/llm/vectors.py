@@ -5,7 +5,8 @@ It is also compared with every other cell that can hold a vector close enough
 to it; an exact bound rules out the rest, so no pair is missed.  Vectors are
 compared in tiles of 8-bit products.  The quantisation error of each vector is known, so a product tells for most pairs
 for certain whether the cosine reaches the threshold; the others are computed
-again in double precision.
+again in double precision.  Tiles are large, as each vector is sent once for
+every tile that it is part of.
 """
 
 from __future__ import annotations
@@ -17,29 +18,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.storage import materialise
 
 COSINE = 0.9
-#: Vectors on each side of a tile, those compared at once, and the most pivots; larger cells take more tiles.
-TILE, STRIP, PIVOTS = 2048, 256, 1024
+#: The fewest vectors worth a side of a tile, those compared at once, and the most pivots; larger cells take more tiles.
+TILE, STRIP, PIVOTS = 2048, 2048, 1024
+#: Sides that all vectors make at least, so that there are tiles for many tasks, and the most bytes of vectors in one.
+SIDES, SIDE_BYTES = 8, 32 << 20
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Valid vectors as unit vectors in 8-byte floats, and a key that equal vectors share."""
-    from xxhash import xxh3_128_digest
+def _read(kind: str):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Valid vectors as bytes of ``kind``, and a key that equal vectors share."""
+        from xxhash import xxh3_128_digest
 
-    for batch in batches:
-        out = []
-        for i, values in zip(batch["id"].to_pylist(), batch["vector"].to_numpy(zero_copy_only=False)):
-            x = np.asarray([] if values is None else values, np.float64)
-            largest = np.abs(x).max(initial=0.0)
-            if 0 < largest < np.inf:  # neither zero nor with a NULL, NaN or infinite component
-                y = x / largest
-                out.append((i, xxh3_128_digest(x.tobytes()), (y / np.linalg.norm(y)).tobytes()))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.binary(), pa.binary()])], ["id", "key", "unit"])
+        for batch in batches:
+            out = []
+            for i, values in zip(batch["id"].to_pylist(), batch["vector"].to_numpy(zero_copy_only=False)):
+                x = np.asarray([] if values is None else values, np.float64)
+                if 0 < np.abs(x).max(initial=0.0) < np.inf:  # neither zero nor with a NULL, NaN or infinite component
+                    out.append((i, xxh3_128_digest(x.tobytes()), x.astype(kind).tobytes()))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.binary(), pa.binary()])], ["id", "key", "vector"])
+
+    return read
+
+
+def unit_vectors(vectors: list[bytes], kind: str) -> np.ndarray:
+    """Vectors of one length, scaled to length 1 in double precision."""
+    x = np.frombuffer(b"".join(vectors), kind).reshape(len(vectors), -1).astype(np.float64)
+    x /= np.abs(x).max(axis=1)[:, None]
+    return x / np.linalg.norm(x, axis=1)[:, None]
 
 
 def cells_in_reach(units: np.ndarray, pivots: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -57,21 +69,21 @@ def cells_in_reach(units: np.ndarray, pivots: np.ndarray, least: float) -> tuple
     return home, ahead <= sqrt(max(2 - 2 * least, 0)) * apart[home] + 1e-7
 
 
-def _cells(pivots: list[bytes], least: float):
+def _cells(pivots: list[bytes], kind: str, least: float):
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The cells of each vector, its own first; of two cells in reach of each other the later one visits the earlier."""
-        of_size: dict[int, np.ndarray] = {n: np.stack([np.frombuffer(p) for p in pivots if len(p) == n]) for n in set(map(len, pivots))}
+        of_size: dict[int, np.ndarray] = {n: unit_vectors([p for p in pivots if len(p) == n], kind) for n in set(map(len, pivots))}
         for whole in batches:
             for start in range(0, whole.num_rows, STRIP):
                 batch = whole.slice(start, STRIP)
-                units = batch["unit"].to_numpy(zero_copy_only=False)
-                sizes, cells = np.array(list(map(len, units))), [[0]] * len(units)
+                vectors = batch["vector"].to_pylist()
+                sizes, cells = np.array(list(map(len, vectors))), [[0]] * len(vectors)
                 for n in set(sizes.tolist()) & set(of_size):
                     at = np.flatnonzero(sizes == n)
-                    home, reach = cells_in_reach(np.stack([np.frombuffer(units[i]) for i in at]), of_size[n], least)
+                    home, reach = cells_in_reach(unit_vectors([vectors[i] for i in at], kind), of_size[n], least)
                     for i, h, near in zip(at.tolist(), home.tolist(), reach):
                         cells[i] = [h, *np.flatnonzero(near[:h]).tolist()]
-                yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["unit"], pa.array(cells, pa.list_(pa.int32()))], ["id", "copies", "unit", "cells"])
+                yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["vector"], pa.array(cells, pa.list_(pa.int32()))], ["id", "copies", "vector", "cells"])
 
     return cells
 
@@ -87,47 +99,54 @@ def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.n
     """Positions of all pairs of unit vectors whose cosine is at least ``least``.
 
     With ``x'`` the quantised ``x``: ``|<x,y> - <x',y'>| <= |x-x'| + |x'| |y-y'|``.
-    Products of 8-bit integers are whole and exact in single precision up to
-    1,040 dimensions, beyond that in double precision.
+    Two more components add that bound to the product, which then is the most
+    that the cosine can be.  ``slack`` covers rounding in single precision.
     """
     (q, s, e), (r, t, f) = quantise(left), quantise(right)
-    exact = np.float32 if left.shape[1] <= 1040 else np.float64
-    product = (q.astype(exact) @ r.astype(exact).T).astype(np.float64) * s[:, None] * t
-    bound = e[:, None] + (1 + e[:, None]) * f + 1e-9
-    i, j = np.nonzero(product + bound >= least)
-    unsure = np.flatnonzero(product[i, j] - bound[i, j] < least)
+    rows = np.column_stack([q * s[:, None], e, 1 + e]).astype(np.float32)
+    columns = np.column_stack([r * t[:, None], np.ones(len(f)), f]).astype(np.float32)
+    slack = 2e-7 * (left.shape[1] + 4)
+    most = rows @ columns.T
+    i, j = np.divmod(np.flatnonzero(most >= np.float32(least - slack)), len(right))
+    unsure = np.flatnonzero(most[i, j] - 2 * (e[i] + (1 + e[i]) * f[j]) < least + slack)
     good = np.ones(len(i), bool)
-    good[unsure] = np.einsum("ij,ij->i", left[i[unsure]], right[j[unsure]]) >= least
+    for k in range(0, len(unsure), 1 << 16):
+        some = unsure[k : k + (1 << 16)]
+        good[some] = np.einsum("ij,ij->i", left[i[some]], right[j[some]]) >= least
     return i[good], j[good]
 
 
-def _compare(least: float):
+def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root``, the smallest position known to be linked with each, after the links between ``i`` and ``j``."""
+    while len(apart := np.flatnonzero(root[i] != root[j])):
+        i, j = i[apart], j[apart]
+        np.minimum.at(root, np.maximum(root[i], root[j]), np.minimum(root[i], root[j]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _compare(kind: str, least: float):
     def compare(tile: pa.Table) -> pa.Table:
         """For each vector its links in this tile, and the smallest vector that links lead to."""
         tile = tile.sort_by("id")
-        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-        units = np.stack([np.frombuffer(x) for x in tile["unit"].to_numpy()])
+        ids, copies, vectors = tile["id"].to_numpy(), tile["copies"].to_numpy(), tile["vector"]
         part, (a, b) = tile["part"].to_numpy(), (tile["low"][0].as_py(), tile["high"][0].as_py())
         rows, columns = np.flatnonzero(part == a), np.flatnonzero(part == b)
-        found = []
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for start in range(0, len(rows), STRIP):
             own = rows[start : start + STRIP]
-            i, j = close_pairs(units[own], units[columns], least)
-            i, j = own[i], columns[j]
-            new = i < j if a == b else np.ones(len(i), bool)
-            found.append(np.stack([i[new], j[new]]).astype(np.int32))
-        i, j = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int32)
-        links = np.zeros(len(ids), np.int64)
-        for k in range(0, len(i), 1 << 18):
-            x, y = i[k : k + (1 << 18)], j[k : k + (1 << 18)]
-            np.add.at(links, x, copies[y])
-            np.add.at(links, y, copies[x])
-        root = np.arange(len(ids))
-        while (root[i] != root[j]).any():
-            low = np.minimum(root[i], root[j])
-            np.minimum.at(root, i, low)
-            np.minimum.at(root, j, low)
-        linked = np.unique(np.concatenate([i, j]))
+            left = unit_vectors(vectors.take(own).to_pylist(), kind)
+            for first in range(start if a == b else 0, len(columns), STRIP):
+                other = columns[first : first + STRIP]
+                i, j = close_pairs(left, unit_vectors(vectors.take(other).to_pylist(), kind), least)
+                i, j = own[i], other[j]
+                if a == b:
+                    i, j = i[i < j], j[i < j]
+                if len(i):
+                    links += (np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))).astype(np.int64)
+                    root = join_roots(root, i, j)
+        linked = np.flatnonzero(links)
         return pa.table({"id": ids[linked], "links": links[linked], "root": ids[root[linked]]})
 
     return compare
@@ -139,8 +158,8 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     ``n_links`` counts the other vectors with a cosine of at least ``least``,
     ``component_id`` is the smallest id that links lead to.  Equal vectors are
     compared once and counted as often as they occur.  A cell's own vectors
-    and its visitors are cut into parts of about :data:`TILE`, and each pair
-    of parts is a task of its own.  Vectors without any closeness among them
+    and its visitors are cut into parts of an eighth of all vectors, or of
+    :data:`SIDE_BYTES` if that is less, and each pair of parts is a tile.  Vectors without any closeness among them
     are all compared with each other.
 
     Vectors that are NULL, empty or zero, or that have a NULL or non-finite
@@ -149,29 +168,35 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     integers.
     """
     rows = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    valid = rows.mapInArrow(_read, "id long, key binary, unit binary").groupBy("id").agg(F.min(F.struct("key", "unit")).alias("v"))
-    valid = materialise(valid.select("id", "v.key", "v.unit"), "unit-vectors")
-    groups = materialise(valid.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "equal-vectors")
-    distinct = materialise(valid.join(groups.select(F.col("first").alias("id"), "copies"), "id").select("id", "copies", "unit"), "distinct-vectors")
-    wanted = min(ceil(groups.count() / TILE), PIVOTS)
-    pivots = [bytes(unit) for (unit,) in distinct.orderBy(F.xxhash64("id"), "id").limit(wanted).select("unit").collect()]
-    placed = materialise(distinct.mapInArrow(_cells(pivots, least), "id long, copies long, unit binary, cells array<int>"), "vector-cells")
+    kind = "<f4" if isinstance(vectors.schema[vector_col].dataType.elementType, FloatType) else "<f8"
+    valid = rows.mapInArrow(_read(kind), "id long, key binary, vector binary").groupBy("id").agg(F.min(F.struct("key", "vector")).alias("v"))
+    valid = materialise(valid.select("id", "v.key", "v.vector"), "valid-vectors")
+    groups = valid.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first(F.length("vector")).alias("size"))
+    groups = materialise(groups, "equal-vectors")
+    number, volume = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    side = max(TILE, ceil(number / SIDES))
+    wanted = min(max(ceil(number / side), ceil(volume / SIDE_BYTES)), PIVOTS)
+    chosen = groups.orderBy(F.xxhash64("first"), "first").limit(wanted).select(F.col("first").alias("id"))
+    pivots = [bytes(vector) for (vector,) in valid.join(chosen, "id").select("vector").collect()]
+    distinct = valid.join(groups.select(F.col("first").alias("id"), "copies"), "id").select("id", "copies", "vector")
+    placed = materialise(distinct.mapInArrow(_cells(pivots, kind, least), "id long, copies long, vector binary, cells array<int>"), "vector-cells")
 
     cell = ["size", "cell"]
-    entries = placed.select("id", F.length("unit").alias("size"), F.posexplode("cells").alias("at", "cell")).withColumn("own", F.col("at") == 0)
+    entries = placed.select("id", "copies", "vector", F.length("vector").alias("size"), F.posexplode("cells").alias("at", "cell")).withColumn("own", F.col("at") == 0)
     counts = entries.groupBy(*cell).agg(F.count_if("own").alias("owners"), F.count_if(~F.col("own")).alias("visitors"))
     crowded = materialise(counts.where("owners > 0 AND owners + visitors > 1"), "cells")
     # A cell's own parts count from 0 up, those of its visitors from -1 down.
-    parts, visits = (F.ceil(F.col(c) / TILE).cast("int") for c in ("owners", "visitors"))
+    most = F.least(F.lit(side), F.ceil(F.lit(SIDE_BYTES) / F.col("size")))
+    parts, visits = (F.ceil(F.col(c) / most).cast("int") for c in ("owners", "visitors"))
     part = F.when(F.col("own"), F.pmod(F.xxhash64("id"), parts)).otherwise(-1 - F.pmod(F.xxhash64("id"), visits)).cast("int")
     tiles = (
         entries.join(crowded, cell)
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.when(F.col("own"), -visits).otherwise(0), parts - 1)))
-        .select("id", *cell, "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .select("id", "copies", "vector", *cell, "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
     compared = materialise(
-        tiles.join(placed, "id").groupBy(*cell, "low", "high").applyInArrow(_compare(least), "id long, links long, root long"), "vector-links"
+        tiles.groupBy(*cell, "low", "high").applyInArrow(_compare(kind, least), "id long, links long, root long"), "vector-links"
     )
     copies = valid.join(groups, "key").select("id", "first", "copies")
     links = compared.select(F.col("id").alias("a"), F.col("root").alias("b")).union(copies.select("id", "first"))

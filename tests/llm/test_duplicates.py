@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from llm.conftest import ODD_TEXTS
-from tallyframe.llm import vectors
+from tallyframe.llm import storage, vectors
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.near_duplicates import keep_first_of_class, near_duplicate_classes, shingle_sets, signatures
 from tallyframe.llm.repeats import _index_rows, _parse, common_seeds, remove_repeats, without_repeats
@@ -150,3 +150,19 @@ def test_no_pair_at_the_threshold_is_missed(spark, monkeypatch):
     table = spark.createDataFrame(list(enumerate(both.tolist())), "vec_id long, embedding array<double>")
     found = {r.vec_id: r.n_links for r in linked_vectors(table).collect()}
     assert [found[i] for i in range(3000)] == (near.sum(axis=1) - 1).tolist()
+
+
+def test_vectors_are_sent_a_few_times_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE", 50)
+    written = {}
+
+    def materialise(df, name):
+        written[name] = storage.materialise(df, name)
+        return written[name]
+
+    sizes = lambda tile: pa.table({"id": [0], "links": [tile.num_rows], "root": [0]})
+    monkeypatch.setattr(vectors, "_compare", lambda *settings: sizes)
+    monkeypatch.setattr(vectors, "materialise", materialise)
+    x = np.random.default_rng(4).standard_normal((4000, 32))
+    linked_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<float>"))
+    assert written["vector-links"].agg(F.sum("links")).first()[0] <= 16 * len(x)
