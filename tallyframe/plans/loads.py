@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import day_of, month_start
 from tallyframe.functions.text import normalised_code
-from tallyframe.session import fresh_run_dir, prepare
+from tallyframe.session import distinct_rows, fresh_run_dir, prepare
 from tallyframe.sources.sinks import add_rows, merge_by_key, read_back, write_quarantine
 from tallyframe.sources.tables import read_table
 
 
 def clean_agent_shifts(agent_shifts: DataFrame) -> DataFrame:
     """Roster rows with lower-cased emails and trimmed, upper-cased codes, repeats collapsed."""
-    return agent_shifts.select(
-        "date", F.lower("agent_email").alias("agent_email"), normalised_code("shift_type").alias("shift_type")
-    ).distinct()
+    return distinct_rows(
+        agent_shifts.select("date", F.lower("agent_email").alias("agent_email"), normalised_code("shift_type").alias("shift_type"))
+    )
 
 
 def load_agent_shifts(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def load_agent_shifts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_calendar_events(calendar_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct calendar entries, split into accepted ones and those ending before they start."""
-    distinct = calendar_events.distinct()
+    distinct = distinct_rows(calendar_events)
     reversed_ = F.col("end_at") < F.col("start_at")
     return distinct.filter(~reversed_), distinct.filter(reversed_)
 
@@ -74,12 +74,13 @@ def split_task_logs(task_logs: DataFrame, support_tasks: DataFrame) -> tuple[Dat
     Whether a task is known depends only on ``task_id``, which is part of
     every duplicate's key, so each side is split off first and deduplicated
     after: the quarantine side only deduplicates the (few) unknown logs
-    instead of a second full pass over every log.
+    instead of a second full pass over every log.  Tasks grow with their
+    logs, so their ids are merged with them and never held whole in memory.
     """
-    known = support_tasks.select(F.col("id").alias("task_id"))
+    known = support_tasks.select(F.col("id").alias("task_id")).hint("merge")
 
     def deduped(df: DataFrame) -> DataFrame:
-        return df.distinct().withColumn("action", F.lower("action"))
+        return distinct_rows(df).withColumn("action", F.lower("action"))
 
     return (
         deduped(task_logs.join(known, "task_id", "left_semi")),
@@ -112,7 +113,7 @@ def load_task_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_flag_events(flag_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct flag events with a user, and the rows without one."""
     return (
-        flag_events.filter(F.col("user_id").isNotNull()).distinct(),
+        distinct_rows(flag_events.filter(F.col("user_id").isNotNull())),
         flag_events.filter(F.col("user_id").isNull()),
     )
 
