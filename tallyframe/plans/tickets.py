@@ -18,7 +18,7 @@ from tallyframe.operators.calendar import previous_in_time
 from tallyframe.operators.text import explode_matches
 from tallyframe.plans import rules
 from tallyframe.plans.support import is_agent_reply
-from tallyframe.session import checkpoint_dir, prepare
+from tallyframe.session import checkpoint_dir, prepare, spread
 from tallyframe.sources.tables import read_table
 
 MESSAGE_COLUMNS = ["message_id", "ticket_id", "author_id", "type", "message_body", "message_created_at"]
@@ -333,14 +333,13 @@ def ticket_backlog_daily(tickets: DataFrame, ticket_messages: DataFrame) -> Data
     day on which that changes becomes a step of +1 or -1, and the backlog is
     the running total of the steps, so no ticket is expanded over the days
     that it stays open.  Messages are reduced to one row for each ticket and
-    day before anything is sorted.
+    day before they meet the tickets, whose ids are never held whole in memory.
     """
     change = F.col("type").isin(*STATE_CHANGE_TYPES)
-    per_day = (
-        ticket_messages.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
-        .groupBy("ticket_id", day_of("message_created_at").alias("date_"))
-        .agg(F.max(F.when(change, F.struct("message_created_at", "message_id", "type"))).alias("__last"))
+    per_day = ticket_messages.groupBy("ticket_id", day_of("message_created_at").alias("date_")).agg(
+        F.max(F.when(change, F.struct("message_created_at", "message_id", "type"))).alias("__last")
     )
+    per_day = spread(per_day, "ticket_id").join(tickets.select("ticket_id").distinct().hint("merge"), "ticket_id")
     w = Window.partitionBy("ticket_id").orderBy("date_")
     closed = F.last(F.col("__last.type") == "close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     states = per_day.select("ticket_id", "date_", F.coalesce(closed, F.lit(False)).alias("closed"))

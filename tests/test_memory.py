@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from tallyframe.plans.loads import split_task_logs
+from tallyframe.plans.support import ticket_credits
+from tallyframe.plans.tickets import ticket_backlog_daily
 from tallyframe.sources.tables import read_table
 
 
@@ -15,3 +17,13 @@ def test_task_logs_meet_tasks_without_a_broadcast_and_are_dealt_before_repeats_g
         plan = plan_of(rows)
         assert "Broadcast" not in plan
         assert "Aggregate" not in plan[plan.index("REPARTITION_BY_NUM") :]
+
+
+def test_ticket_days_are_dealt_by_ticket_and_meet_tickets_without_a_broadcast(spark, small_dir):
+    plan = plan_of(ticket_backlog_daily(read_table(spark, small_dir, "tickets"), read_table(spark, small_dir, "ticket_messages")))
+    assert "Broadcast" not in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_ticket_credits_are_shared_in_small_partitions(spark, small_dir):
+    plan = plan_of(ticket_credits(*(read_table(spark, small_dir, t) for t in ("tickets", "ticket_messages", "admins"))))
+    assert "REPARTITION_BY_NUM" in plan
