@@ -14,6 +14,7 @@ the corpus counts of their words; the answers travel back to the blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,8 @@ from tallyframe.llm.words import single_rows, split_words, sums, text_chunks, wo
 #: Words that the classes are made from, the classes, and how often any other word must occur to join one.
 FREQUENT, CLASSES, OFTEN = 500, 32, 20
 SWEEPS = 10
+#: Parts of a block's vocabulary that are handed to Spark at once.
+ROWS = 16
 BLOCK = "block long, ids array<long>, held array<boolean>, sizes binary, codes binary, words binary, counts binary"
 
 
@@ -75,9 +78,9 @@ def _ask(parts: int):
             order, cuts = _parts(words, parts)
             words, counts = words[order], counts[order]
             out = [(p, row["block"], words[a:b].tobytes(), counts[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            if out:
+            for few in batched(out, ROWS):
                 kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["part", "block", "words", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*few), kinds)], ["part", "block", "words", "counts"])
 
     return ask
 
@@ -191,7 +194,10 @@ def _neighbours(frequent: np.ndarray, of: np.ndarray, parts: int):
     width = 2 * (int(of.max()) + 1)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each part of the vocabulary the block's words, and how often which class stands before and after them."""
+        """For each part of the vocabulary the block's words, and how often which class stands before and after them.
+
+        Of each word ``met`` has the number of its ``slots``; frequent words have their class already and so no slots.
+        """
         for row in single_rows(batches):
             sizes, codes, words = np.frombuffer(row["sizes"], np.int32), from_planes(row["codes"]), np.frombuffer(row["words"], np.uint64)
             train = ~np.array(row["held"], bool)
@@ -199,19 +205,21 @@ def _neighbours(frequent: np.ndarray, of: np.ndarray, parts: int):
             rank = np.empty(len(words), np.int64)
             rank[order] = np.arange(len(words))
             own = codes[np.repeat(train, sizes)]
-            line = of[_sequences(sizes[train], _indexed(words, frequent)[own], len(frequent) + 1)]
-            at = np.flatnonzero(_sequences(sizes[train], own, -1) >= 0)
-            first = rank[own] * width
+            places = _sequences(sizes[train], _indexed(words, frequent)[own], len(frequent) + 1)
+            line, at = of[places], np.flatnonzero(places == len(frequent))
+            first = _sequences(sizes[train], rank[own], 0)[at] * width
             keys, n = np.unique(np.concatenate([first + line[at - 1], first + width // 2 + line[at + 1]]), return_counts=True)
-            edges, words = np.searchsorted(keys, np.array(cuts) * width).tolist(), words[order]
+            word, slots = np.divmod(keys, width)
+            met, slots, n = np.bincount(word, minlength=len(words)).astype(np.int32), slots.astype(np.int16), n.astype(np.int32)
+            edges, words = np.searchsorted(word, cuts).tolist(), words[order]
             out = [
-                (p, row["block"], words[a:b].tobytes(), (keys[c:d] - a * width).tobytes(), n[c:d].tobytes())
+                (p, row["block"], words[a:b].tobytes(), met[a:b].tobytes(), slots[c:d].tobytes(), n[c:d].tobytes())
                 for p, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], edges, edges[1:]))
                 if b > a
             ]
-            if out:
-                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["part", "block", "words", "places", "n"])
+            for few in batched(out, ROWS):
+                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*few), kinds)], ["part", "block", "words", "met", "slots", "n"])
 
     return neighbours
 
@@ -226,9 +234,9 @@ def _assign(frequent: np.ndarray, of: np.ndarray, joint: np.ndarray):
         words = [np.frombuffer(x, np.uint64) for x in asked["words"].to_pylist()]
         distinct, place = np.unique(np.concatenate(words), return_inverse=True)
         seen, begin = np.zeros(len(distinct) * 2 * width), 0
-        for own, places, n in zip(words, asked["places"], asked["n"]):
-            word, slot = np.divmod(np.frombuffer(places.as_py(), np.int64), 2 * width)
-            np.add.at(seen, place[begin + word] * 2 * width + slot, np.frombuffer(n.as_py(), np.int64))
+        for own, met, slots, n in zip(words, asked["met"], asked["slots"], asked["n"]):
+            word = np.repeat(place[begin : begin + len(own)], np.frombuffer(met.as_py(), np.int32))
+            np.add.at(seen, word * 2 * width + np.frombuffer(slots.as_py(), np.int16), np.frombuffer(n.as_py(), np.int32))
             begin += len(own)
         seen = seen.reshape(-1, 2 * width)
         best = (seen[:, :width] @ before + seen[:, width:] @ after).argmax(axis=1)
@@ -345,7 +353,7 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
     of = exchange(bigrams, len(frequent), min(CLASSES, max(len(frequent), 1)))
     member = np.eye(int(of.max()) + 1)[of]
     met = blocks.select("block", "held", "sizes", "codes", "words").mapInArrow(
-        _neighbours(frequent, of, parts), "part int, block long, words binary, places binary, n binary"
+        _neighbours(frequent, of, parts), "part int, block long, words binary, met binary, slots binary, n binary"
     )
     assign = _assign(frequent, of, member.T @ bigrams @ member)
     classes = materialise(met.groupBy("part").applyInArrow(assign, "block long, part int, classes binary, named long"), "word-classes")

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tallyframe.session import checkpoint_dir
 
 
+#: Parquet looks at a page's size after 100 rows only, by then hundreds of MB if rows hold large arrays, and compresses a page as a whole.
+PAGES = {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1"}
+
+
 def shared_path(df: DataFrame, name: str) -> str:
     """A new path under the session's checkpoint folder."""
     return f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
@@ -24,7 +28,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """The rows written once as Parquet and read back: later steps neither recompute them nor depend on an executor's disk."""
     path = shared_path(df, name)
-    df.write.parquet(path)
+    df.write.options(**PAGES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from llm.conftest import ODD_TEXTS
@@ -52,3 +53,14 @@ def test_words_beyond_the_most_frequent_have_classes(documents, monkeypatch):
     texts = ["a b " * 20 + f"a{i % 10} b a b{i % 10} a b " * 5 for i in range(60)]
     rows = {r.doc_id: r.score for r in score_documents(documents([*texts, "a1 b2 a3 b4 a5 b6", "a1 a3 a5 b2 b4 b6"]), F.col("doc_id") >= 60).collect()}
     assert rows[60] > rows[61] + 1
+
+
+def test_neighbours_are_sent_for_words_without_a_class_only():
+    # "a b x a b y" as a block; a and b are frequent, of classes 0 and 1, class 2 is that of rare words and 3 that of text boundaries.
+    words, codes = np.array([10, 20, 30, 40], np.uint64), np.array([0, 1, 2, 0, 1, 3])
+    block = {"block": 7, "held": [False], "sizes": np.array([6], np.int32).tobytes(), "codes": scoring.to_planes(codes), "words": words.tobytes()}
+    (sent,) = scoring._neighbours(words[:2], np.arange(4), 1)([pa.RecordBatch.from_pylist([block])])
+    row = sent.to_pylist()[0]
+    assert np.frombuffer(row["words"], np.uint64).tolist() == [10, 20, 30, 40]
+    assert np.frombuffer(row["met"], np.int32).tolist() == [0, 0, 2, 2]
+    assert np.frombuffer(row["slots"], np.int16).tolist() == [1, 4 + 0, 1, 4 + 3] and np.frombuffer(row["n"], np.int32).tolist() == [1] * 4
