@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import distinct_rows, spread
+
 
 def credit_events(
     primary: DataFrame,
@@ -20,22 +22,19 @@ def credit_events(
     A secondary row (only those where ``suppressible`` holds, all by default)
     is dropped when a primary row shares its ``suppress_on`` columns; rows
     with a NULL key never match.  The primary keys are reduced to a distinct
-    set first (a partially aggregated hash aggregate, so a hot key collapses
-    before the shuffle) and left-joined to the secondary rows with a flag:
-    the secondary source is read once, Spark broadcasts the key set when its
-    measured size allows, and otherwise adaptive skew handling splits a hot
-    key of the secondary side across tasks, which a window partitioned by the
-    key could not.
+    set first and left-joined to the secondary rows with a flag, so the
+    secondary source is read once.  Both sides are dealt over all shuffle
+    partitions, so a task holds few of their rows.
     """
     may_drop, earned = "__suppressible", "__earned"
     keys = list(suppress_on)
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
-    earned_keys = primary.filter(keyed).select(*keys).distinct().withColumn(earned, F.lit(True))
+    earned_keys = distinct_rows(primary.filter(keyed).select(*keys)).withColumn(earned, F.lit(True))
     flag = F.lit(True) if suppressible is None else F.coalesce(suppressible, F.lit(False))
     kept = (
-        secondary.withColumn(may_drop, flag)
+        spread(secondary.withColumn(may_drop, flag), *keys)
         .join(earned_keys, keys, "left")
         .filter(~F.col(may_drop) | F.col(earned).isNull())
         .select(*primary.columns)

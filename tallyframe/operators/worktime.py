@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import minutes_between
+from tallyframe.session import spread
 
 
 def code_lookup(code: Column, table: Mapping[str, Decimal], default: Decimal, dtype: str) -> Column:
@@ -38,15 +39,15 @@ def hours_with_carry(
     A row meets every row of the same ``entity`` on the previous day (one
     output row per pair, or the row alone when there is none); codes map
     through the small literal tables, unknown codes giving 0.  The previous
-    day is found by an equi-join on the entity and the shifted date, which
-    Spark partitions by both keys.
+    day is found by an equi-join on the entity and the shifted date, with
+    both sides dealt by these over all shuffle partitions.
     """
     zero = Decimal("0")
     today = roster.withColumn("__same", code_lookup(code, same_day, zero, dtype))
     yesterday = roster.select(
         F.date_add(F.col(date), 1).alias(date), F.col(entity), code_lookup(code, carry, zero, dtype).alias("__carry")
     )
-    joined = today.join(yesterday, [date, entity], "left")
+    joined = spread(today, date, entity).join(spread(yesterday, date, entity), [date, entity], "left")
     hours = (F.col("__same") + F.coalesce(F.col("__carry"), F.lit(zero))).cast(dtype)
     return joined.withColumn("hours", hours).drop("__same", "__carry")
 
