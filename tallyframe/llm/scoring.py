@@ -8,7 +8,8 @@ the word within its class.
 
 Word counts are exact and cover every training document.  Documents are
 tokenised once, in blocks that hold each distinct word once.  Blocks ask for
-the corpus counts of their words; the answers travel back to the blocks.
+the corpus counts and classes of their words.  The answers travel back to the
+blocks once, which then keep a byte for each word, its class.
 """
 
 from __future__ import annotations
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 from tallyframe.llm.storage import materialise, read_documents
 from tallyframe.llm.words import single_rows, split_words, sums, text_chunks, word_hashes
 
-#: Words that the classes are made from, the classes, and how often any other word must occur to join one.
+#: Words that the classes are made from, the classes (a byte holds one), and how often any other word must occur to join one.
 FREQUENT, CLASSES, OFTEN = 500, 32, 20
 SWEEPS = 10
 #: Parts of a block's vocabulary that are handed to Spark at once.
 ROWS = 16
 BLOCK = "block long, ids array<long>, held array<boolean>, sizes binary, codes binary, words binary, counts binary"
+LINE = "ids array<long>, held array<boolean>, known array<long>, smoothed array<double>, inside array<double>, sizes binary, classes binary"
 
 
 def to_planes(codes: np.ndarray) -> bytes:
@@ -257,12 +259,32 @@ def _replies(row: dict, column: str, kind, parts: int) -> np.ndarray:
     return out
 
 
-def _class_bigrams(width: int, parts: int):
+def _lines(rare: int, parts: int):
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The classes of each text's words, and what its scores need of the word counts."""
+        for row in single_rows(batches):
+            sizes, codes = np.frombuffer(row["sizes"], np.int32), from_planes(row["codes"])
+            counts, classes = _replies(row, "counts", np.int64, parts), _replies(row, "classes", np.int16, parts)
+            smoothed, offsets = np.log10(counts + 1), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+            inside = np.where(classes == rare, smoothed, np.log10(np.maximum(counts, 1)))
+            known = (counts > 0).astype(np.int64)
+            columns = [row["ids"], row["held"], *(sums(x[codes], offsets) for x in (known, smoothed, inside))]
+            packed = row["sizes"], classes.astype(np.uint8)[codes].tobytes()
+            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array([x], pa.list_(t)) for x, t in zip(columns, kinds)), *(pa.array([x], pa.binary()) for x in packed)],
+                ["ids", "held", "known", "smoothed", "inside", "sizes", "classes"],
+            )
+
+    return lines
+
+
+def _class_bigrams(width: int):
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(width * width, np.int64)
         for row in single_rows(batches):
-            sizes, codes, train = np.frombuffer(row["sizes"], np.int32), from_planes(row["codes"]), ~np.array(row["held"], bool)
-            line = _sequences(sizes[train], _replies(row, "classes", np.int16, parts)[codes[np.repeat(train, sizes)]], width - 1)
+            sizes, train = np.frombuffer(row["sizes"], np.int32), ~np.array(row["held"], bool)
+            line = _sequences(sizes[train], np.frombuffer(row["classes"], np.uint8)[np.repeat(train, sizes)], width - 1)
             if len(line):
                 total += np.bincount(np.concatenate(([width - 1], line[:-1])) * width + line, minlength=width * width)
         pairs = np.flatnonzero(total)
@@ -300,22 +322,18 @@ def fit(joint: np.ndarray, tokens: int, known: int, named: int) -> Model:
     return Model(transitions, np.log10(np.maximum(totals, 1)), tokens + texts, known + (texts > 0), texts)
 
 
-def _score(model: Model, parts: int):
+def _score(model: Model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         border = len(model.totals) - 1
         shift = np.log10(model.tokens + model.known + 1)
         for row in single_rows(batches):
-            sizes, codes = np.frombuffer(row["sizes"], np.int32), from_planes(row["codes"])
-            counts, classes = _replies(row, "counts", np.int64, parts), _replies(row, "classes", np.int16, parts)
-            smoothed = np.log10(counts + 1)
-            emission = np.where(classes == border - 1, smoothed, np.log10(np.maximum(counts, 1))) - model.totals[classes]
-
+            sizes, classes = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["classes"], np.uint8)
             offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-            line = _sequences(sizes, classes[codes], border)
+            line = _sequences(sizes, classes, border)
             steps = model.transitions[np.concatenate(([border], line[:-1])), line]
-            total = sums(steps, offsets + np.arange(len(offsets))) + sums(emission[codes], offsets)
-            base = sums(smoothed[codes], offsets) + np.log10(model.texts + 1) - (sizes + 1) * shift
-            n_known = sums((counts > 0).astype(np.int64)[codes], offsets) + (model.texts > 0)
+            total = sums(steps, offsets + np.arange(len(offsets))) + np.array(row["inside"]) - sums(model.totals[classes], offsets)
+            base = np.array(row["smoothed"]) + np.log10(model.texts + 1) - (sizes + 1) * shift
+            n_known = np.array(row["known"]) + (model.texts > 0)
             columns = [row["ids"], row["held"], sizes.astype(np.int64) + 1, n_known, np.full(len(sizes), model.tokens), base, total]
             kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
@@ -358,17 +376,14 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
     assign = _assign(frequent, of, member.T @ bigrams @ member)
     classes = materialise(met.groupBy("part").applyInArrow(assign, "block long, part int, classes binary, named long"), "word-classes")
     named = classes.agg(F.coalesce(F.sum("named"), F.lit(0))).first()[0]
-    replies = classes.groupBy("block").agg(F.collect_list(F.struct("part", "classes")).alias("answers"))
-    lines = blocks.select("block", "held", "sizes", "codes", "words").join(replies, "block", "left")
-    joint = _summed(lines.mapInArrow(_class_bigrams(len(member.T), parts), "pair long, n long"), len(member.T))
-    model = fit(joint, tokens, known, named)
-
     both = answers.select("block", "part", "counts").join(classes.select("block", "part", "classes"), ["block", "part"])
     replies = both.groupBy("block").agg(F.collect_list(F.struct("part", "counts", "classes")).alias("answers"))
-    scored = (
-        blocks.select("block", "ids", "held", "sizes", "codes", "words")
-        .join(replies, "block", "left")
-        .mapInArrow(_score(model, parts), "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    asking = blocks.select("block", "ids", "held", "sizes", "codes", "words").join(replies, "block", "left")
+    lines = materialise(asking.mapInArrow(_lines(int(of[len(frequent)]), parts), LINE), "class-lines")
+    joint = _summed(lines.select("held", "sizes", "classes").mapInArrow(_class_bigrams(len(member.T)), "pair long, n long"), len(member.T))
+    scored = lines.mapInArrow(
+        _score(fit(joint, tokens, known, named)),
+        "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
     return scored.withColumnRenamed("id", id_col)
 
