@@ -2,21 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import materialise
 
 
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    """For each ``a`` the smallest ``b``; written, so that a join with it can split a node that has very many links."""
-    return materialise(links.groupBy("a").agg(F.min("b").alias("m")), "smallest-neighbour")
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of each batch replaced by one link from each node to the smallest that it reaches within the batch."""
+    for batch in batches:
+        above: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (up := above.setdefault(node, node)) != node:
+                above[node] = node = above[up]
+            return node
+
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+        nodes = [node for node, up in above.items() if node != up]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(top, nodes), pa.int64())], ["a", "b"])
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one link down to a node that has none itself."""
-    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(links.select("b", F.lit(0), F.lit(1)))
-    return ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1 AND down > 0").count() == 0
+def _drawn_together(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes: each ``a`` and all its ``b`` with the smallest ``b``.
+
+    A node has one link from each batch at most, so its list stays short
+    however many links it had.
+    """
+    lists = links.mapInArrow(_stars, "a long, b long").groupBy("a").agg(F.collect_set("b").alias("all"))
+    drawn = lists.select(F.explode(F.concat("all", F.array("a"))).alias("a"), F.array_min("all").alias("b"))
+    return materialise(drawn.where("a <> b"), "links")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,14 +48,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     path.  Links to itself and repeated links change nothing; NULL ends are
     left out.
     """
-    now = materialise(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
-    )
-    while not _are_stars(now):
-        both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        closer = both.join(_smallest_neighbour(both), "a").where("b > a")
-        large = materialise(closer.select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct(), "links")
-        least = _smallest_neighbour(large)
-        small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        now = materialise(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-    return now.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    ends = links.where("a <> b").select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"))
+    while True:
+        now = _drawn_together(ends)
+        both = now.select(F.col("a").alias("id"), F.col("b").alias("next")).union(now.select("b", "a"))
+        # Written, so that the join with it can split a node that has very many links.
+        reach = materialise(both.groupBy("id").agg(F.min("next").alias("least"), F.max("next").alias("most")), "neighbours")
+        below = reach.where("least < id")
+        if below.where("most > least").isEmpty():
+            return below.select("id", F.col("least").alias("component"))
+        ends = now.join(below.select(F.col("id").alias("b"), "least"), "b", "left").select("a", F.coalesce("least", "b").alias("b"))

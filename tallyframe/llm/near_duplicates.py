@@ -111,21 +111,20 @@ def _verify(least: float):
         for batch in batches:
             of_a, of_b = ([np.frombuffer(x, np.uint32) for x in batch[c].to_numpy(zero_copy_only=False)] for c in ("of_a", "of_b"))
             near = [similarity(a, b) >= least for a, b in zip(of_a, of_b)]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch["class_a"], batch["class_b"], pa.array(near, pa.bool_())], ["a", "b", "near"])
 
     return verify
 
 
-def _linked(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+def _compared(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """For each of the ``pairs`` of documents their two classes, and whether the documents are ``near``.
+
+    Many documents may share one ``b``.  Its shingles join first, so that all
+    shingles that move with a pair are dealt by ``a``.
+    """
     of_a = bags.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     of_b = bags.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(_verify(least), "a long, b long")
-
-
-def _of_pairs(bags: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The bags of the documents in ``pairs``: after the first round few are left, and only those need to move."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    return materialise(bags.join(wanted, "id", "left_semi"), "candidate-bags")
+    return pairs.join(of_b, "b").join(of_a, "a").select("class_a", "class_b", "of_a", "of_b").mapInArrow(_verify(least), "a long, b long, near boolean")
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +164,15 @@ def _possible_pairs(bags: DataFrame, least: float) -> DataFrame:
     common = F.least("x.rest", "y.rest")
     close = common >= least * (F.col("x.size") + F.col("y.size") - common) - 1e-6
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class")) & close)
-    return pairs.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+    ends = F.struct("x.id", "x.class"), F.struct("y.id", "y.class")
+    pairs = pairs.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b")).distinct()
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b"))
+
+
+def _renamed(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """``rows`` with the class that each ``class`` is now part of."""
+    now = joined.select(F.col("id").alias("class"), "component")
+    return rows.join(now, "class", "left").withColumn("class", F.coalesce("component", "class")).select(*rows.columns)
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -189,38 +196,35 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     firsts = materialise(worded.groupBy("key").agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "first-copies")
     copies = worded.select("id", "key").join(firsts.select("key", "first"), "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
-    entries = firsts.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialise(entries.join(shared, "bucket").select("bucket", "id"), "bucket-members")
-    # The merge join leaves the texts dealt and sorted by id, so repeated ids are dropped without moving anything again.
-    candidates = texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
-    bags = materialise(candidates.mapInArrow(_bags, "id long, shingles binary"), "shingle-bags")
-
-    links, joined = copies, None
+    # Each document is a class of its own at first.
+    known = firsts.select(F.explode("bands").alias("bucket"), F.col("first").alias("id"), F.col("first").alias("class"))
+    leader = F.struct(F.min("id").alias("id"), F.min("class").alias("class"))
+    classes, bags = signed.select("id", F.col("id").alias("class")).distinct(), None
     for turn in count():
-        if joined is None:
-            known = members.withColumn("class", F.col("id"))
-        else:
-            known = members.join(joined.withColumnRenamed("component", "class"), "id", "left")
-            known = materialise(known.select("bucket", "id", F.coalesce("class", "id").alias("class")), "member-classes")
-        leader = F.min_by(F.struct("id", "class"), F.xxhash64("id", F.lit(turn))) if turn else F.min(F.struct("id", "class"))
         apart = known.groupBy("bucket").agg(leader.alias("leader"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         led = materialise(known.join(apart.select("bucket", "leader"), "bucket"), "led-members")
-        pairs = led.where("class <> leader.class").select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
-        pairs = materialise(pairs.distinct(), "candidate-pairs")
-        found = materialise(_linked(pairs, _of_pairs(bags, pairs) if turn else bags, least), "near-links")
-        links = links.union(found)
-        if turn and found.count() <= pairs.count() / FEW:
+        if bags is None:
+            # The merge join leaves the texts dealt and sorted by id, so repeated ids are dropped without moving anything again.
+            candidates = texts.join(led.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+            bags = materialise(candidates.mapInArrow(_bags, "id long, shingles binary"), "shingle-bags")
+        pairs = led.where("class <> leader.class").selectExpr("id AS a", "leader.id AS b", "class AS class_a", "leader.class AS class_b").distinct()
+        compared = _compared(pairs, bags, least)
+        if turn:
+            compared = materialise(compared, "compared-pairs")
+            tried, found = compared.agg(F.count("*"), F.count_if("near")).first()
+        links = compared.where("near").select("a", "b")
+        if turn and found <= tried / FEW:
             break
-        joined = connected_components(links)
-        links = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))  # says the same in fewer links
-        members = led.select("bucket", "id")  # buckets whose documents are all in one class are done
+        joined = connected_components(links if turn else links.union(copies))
+        classes = _renamed(classes, joined)
+        # Buckets whose documents are all in one class are done.
+        known = materialise(_renamed(led.select("bucket", "id", "class"), joined), "member-classes")
+        leader = F.min_by(F.struct("id", "class"), F.xxhash64("id", F.lit(turn + 1)))
     mixed = materialise(bags.join(led.select("id", "class").distinct(), "id"), "mixed-bags")
-    pairs = materialise(_possible_pairs(mixed, least), "candidate-pairs")
-    rest = materialise(_linked(pairs, _of_pairs(mixed.select("id", "shingles"), pairs), least), "near-links")
-    if not (found.isEmpty() and rest.isEmpty()):
-        joined = connected_components(links.union(rest))
-    return signed.select("id").distinct().join(joined, "id", "left").select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id"))
+    rest = materialise(_compared(_possible_pairs(mixed, least), mixed.select("id", "shingles"), least).where("near").select("a", "b"), "near-links")
+    if found or not rest.isEmpty():
+        classes = _renamed(classes, connected_components(links.union(rest)))
+    return classes.select(F.col("id").alias(id_col), F.col("class").alias("class_id"))
 
 
 def keep_first_of_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from llm.conftest import ODD_TEXTS
-from tallyframe.llm import storage, vectors
+from tallyframe.llm import components, near_duplicates, storage, vectors
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.near_duplicates import keep_first_of_class, near_duplicate_classes, shingle_sets, signatures
 from tallyframe.llm.repeats import _index_rows, _parse, common_seeds, remove_repeats, without_repeats
@@ -113,6 +113,34 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 0 for i in range(1, 41)} | {100: 90}
 
 
+def test_components_do_not_depend_on_which_links_arrive_together(spark):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1")
+    try:
+        links = [(i, i + 1) for i in range(12)] + [(99, i) for i in range(20, 40)] + [(i, 50) for i in range(51, 70)]
+        found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert found == {i: 0 for i in range(1, 13)} | {i: 20 for i in [*range(21, 40), 99]} | {i: 50 for i in range(51, 70)}
+
+
+def test_near_copies_are_joined_with_few_intermediate_tables(documents, prose, monkeypatch):
+    written = []
+
+    def materialise(df, name):
+        written.append(name)
+        return storage.materialise(df, name)
+
+    monkeypatch.setattr(near_duplicates, "materialise", materialise)
+    monkeypatch.setattr(components, "materialise", materialise)
+    a = prose(1, 100).split()
+    copies = [" ".join(a[:i] + [f"new{i}"] + a[i + 1 :]) for i in range(60)]
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(documents([*copies, *copies, prose(2, 100)])).collect()}
+    assert classes == {i: 0 for i in range(120)} | {120: 120}
+    assert len(written) <= 16
+
+
 def test_error_bounds_lose_no_pair():
     draw = np.random.default_rng(1)
     x = draw.standard_normal((300, 16))
