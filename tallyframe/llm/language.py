@@ -9,7 +9,6 @@ labelled text.  The language with the lowest cost per character wins.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from math import log2
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.automaton import SuffixAutomaton
 from tallyframe.llm.storage import apart, read_documents, together
-from tallyframe.llm.words import split_words, strings, sums, text_chunks
+from tallyframe.llm.words import frees_memory, split_words, strings, sums, text_chunks
 
 UNKNOWN = "und"
 #: Bounds of the labelled sample: pieces kept of each language, on average, and characters in a piece.
@@ -27,6 +26,7 @@ PIECES, PIECE = 150, 250
 
 
 def _pieces(shares: dict[str, float]):
+    @frees_memory
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces of running text, drawn at random but alike in every run; whole words, and a short text as it is."""
         from xxhash import xxh3_64_intdigest
@@ -75,17 +75,12 @@ class Parser:
         return [*(a.phrases(text) for a in self.automata), len(word) + 1, any(map(str.isalpha, word))]
 
 
-@lru_cache(maxsize=1)
-def _parser(sample: tuple[tuple[str, str], ...]) -> Parser:
-    """One for each Python process, kept from task to task."""
-    return Parser(sample)
-
-
 def _predict(sample: dict[str, str], with_text: bool):
-    frozen = tuple(sorted(sample.items()))
+    languages = tuple(sorted(sample.items()))
 
+    @frees_memory
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = _parser(frozen)
+        parser = Parser(languages)  # built in a fraction of a second; kept, it would fill idle Python processes
         names, width = np.array([*parser.languages, UNKNOWN], object), len(parser.languages)
         for chunk in text_chunks(batches):
             codes, offsets, words = split_words(chunk["text"])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.storage import materialise, read_documents
-from tallyframe.llm.words import mix, split_words, text_chunks, window_hashes, word_hashes
+from tallyframe.llm.words import frees_memory, mix, split_words, text_chunks, window_hashes, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -79,6 +79,7 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, documents: int) -> np.nd
         owner, shingles, times, low = (x[going] for x in (owner, shingles, times, low))
 
 
+@frees_memory
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         owner, shingles, keys = shingle_sets(chunk["text"])
@@ -90,6 +91,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([chunk["id"], pa.array(keys, pa.binary()), lists], ["id", "key", "bands"])
 
 
+@frees_memory
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's distinct shingles as an array of 32-bit hashes, enough to tell the shingles of two documents apart."""
     for chunk in text_chunks(batches):
@@ -107,6 +109,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _verify(least: float):
+    @frees_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             of_a, of_b = ([np.frombuffer(x, np.uint32) for x in batch[c].to_numpy(zero_copy_only=False)] for c in ("of_a", "of_b"))

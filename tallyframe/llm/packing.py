@@ -6,7 +6,6 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tallyframe.llm import bpe
 from tallyframe.llm.storage import read_documents
-from tallyframe.llm.words import strings, text_chunks
+from tallyframe.llm.words import frees_memory, strings, text_chunks
 
 REMEMBERED = 500_000
 SEPARATOR = b"\0\0\0\0"
@@ -88,12 +87,6 @@ class SpacedEncoder:
         return out
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> SpacedEncoder:
-    """One for each Python process, kept from task to task."""
-    return SpacedEncoder(path)
-
-
 def best_fit(lengths: list[int], capacity: int, items: list[int], bins: list[list[int]]) -> list[list[int]]:
     """``bins`` with ``items`` added, the longest first, each where it leaves the least room.
 
@@ -196,8 +189,9 @@ def tokenised_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, keep_
     All pieces but the first of a cut document are full.
     """
 
+    @frees_memory
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary_path)
+        encoder = SpacedEncoder(vocabulary_path)  # built in a fraction of a second; kept, it would fill idle Python processes
         for chunk in text_chunks(batches):
             owner, rows = [], []
             for i, ids in enumerate(encoder(chunk["text"])):
@@ -231,6 +225,7 @@ def pack_documents(
     as they occur.
     """
 
+    @frees_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if not batches:

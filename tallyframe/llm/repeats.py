@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import apart, read_documents, remove_own, shared_path, together
-from tallyframe.llm.words import mix, split_words, strings, text_chunks, window_hashes, word_hashes
+from tallyframe.llm.words import frees_memory, mix, split_words, strings, text_chunks, window_hashes, word_hashes
 
 LEAST = 20
 SEED = 5
@@ -107,6 +107,7 @@ def _runs(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return owner, (inside - offsets[owner]).astype(np.int32), runs[inside], seeds[inside]
 
 
+@frees_memory
 def _seed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many runs each chunk has (seed NULL), and how many of them have each of its frequent seeds."""
     for chunk in text_chunks(batches):
@@ -142,6 +143,7 @@ def _index_rows(blocks: int, common: np.ndarray):
     each chunk.
     """
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             chunk = chunk.take(pa.array(np.argsort(chunk["id"].to_numpy(), kind="stable")))
@@ -214,6 +216,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def _cut(digest: bool):
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             codes, offsets, vocabulary = split_words(chunk["text"])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import apart, read_documents, shared_path, together
-from tallyframe.llm.words import text_chunks
+from tallyframe.llm.words import frees_memory, text_chunks
 
 #: Raise it with every change of the patterns, so that old contents are scanned again.
 RULE_VERSION = 2
@@ -66,6 +66,7 @@ def describe(found: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{PATTERNS[kind][0]}:{start}:{end}" for start, kind, end in found)
 
 
+@frees_memory
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nothing = (0, 0, 0, sha256(b"").hexdigest(), "")
     for chunk in text_chunks(batches):

@@ -8,7 +8,8 @@ once for each distinct word and spreads it over the texts with numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,27 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 4 << 20
 
 
+def free_memory() -> None:
+    """Give unused memory back to the system.
+
+    Spark keeps Python processes for later tasks, several for each core, and
+    their allocators would hold what the largest chunk so far needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # numpy's arrays and Python's large objects lie there too
+
+
+def frees_memory(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``task``, a function for ``mapInArrow``, giving back what it used when it is done."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        free_memory()
+
+    return run
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut by whole rows so that the texts of each have about ``max_bytes`` (a longer text stands alone)."""
     for batch in batches:
@@ -29,6 +51,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", max_byt
             stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+            free_memory()
 
 
 def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
