@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -35,3 +36,15 @@ def test_pipeline_of_no_documents(documents, scratch):
     folder = os.path.join(scratch, "pipeline-nothing")
     documents([]).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(documents([]).sparkSession, folder).count() == 0
+
+
+def test_every_stage_sends_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    docs = spark.range(0, 4_000, 1, 1).selectExpr("id AS doc_id", "repeat(sha2(cast(id AS string), 256), 50) AS text", "'en' AS lang")
+    for name, stage in corpus_pipeline.STAGES:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        stage(spark, docs, "")
+        assert max(r["size"] for r in docs.mapInArrow(sizes, "size long").collect()) < 5_000_000, name
